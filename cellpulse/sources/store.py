@@ -85,3 +85,19 @@ def read_all(spark: SparkSession, table_dir: str, fmt: str = "parquet", schema=N
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load([f"{table_dir}/v={v}" for v in marked])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _hadoop(spark, path)
+    return bool(fs.exists(p))
+
+
+def begin_run(table_dir: str) -> tuple[str, str]:
+    """A new version of a multi-table run: (version, folder to write into)."""
+    version = new_version()
+    return version, f"{table_dir}/v={version}"
+
+
+def finish_run(spark: SparkSession, table_dir: str, version: str) -> None:
+    """Mark a run complete; readers then see all of its tables together."""
+    _mark(spark, table_dir, version)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ..config import MEASUREMENT_COLUMNS, RULE_LABELS, Settings
 from .features import FEATURE_COLUMNS, add_features
 from .rules import add_rules, rule_column
-from .series import POS, canonical_rows, drop_context, slice_window, with_context
-from .states import add_warning_state, resolve_states
+from .series import CONTEXT, POS, canonical_rows, slice_window, with_context
+from .states import add_warning_state, first_anomalies, resolve_states
 
 ANALYZED_COLUMNS = (
     *MEASUREMENT_COLUMNS,
@@ -35,14 +35,29 @@ def lookback_rows(settings: Settings) -> int:
 
 def flag_rows(series_rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Baselines, rule booleans, ``anomaly_flag``, ``anomaly_reason`` and
-    ``warning_state`` for canonical rows that carry ``pos``."""
+    ``warning_state`` for canonical rows that carry ``pos``; the position
+    slice column stays, as the rows are partitioned by it."""
     layout = settings.layout
     w = slice_window(layout)
     ctx = with_context(series_rows, lookback_rows(settings), layout)
     feats = add_features(ctx, w, settings.features)
     flagged = add_rules(feats, settings.rules)
     staged = add_warning_state(flagged, w, settings.states)
-    return drop_context(staged)
+    return staged.where(~F.col(CONTEXT)).drop(CONTEXT)
+
+
+def long_series_keys(delivered: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Keys of the series with more rows than one position slice holds.
+
+    Reads only the key and order columns: distinct order values per key.
+    """
+    layout = settings.layout
+    keys = list(layout.keys)
+    rows = delivered.select(*keys, layout.order)
+    for c in [*keys, layout.order]:
+        rows = rows.where(F.col(c).isNotNull())
+    sizes = rows.groupBy(*keys).agg(F.count_distinct(layout.order).alias("_rows"))
+    return sizes.where(F.col("_rows") > layout.window_chunk).select(*keys)
 
 
 def analyze(delivered: DataFrame, settings: Settings = Settings(), keep_rules: bool = False) -> DataFrame:
@@ -50,14 +65,29 @@ def analyze(delivered: DataFrame, settings: Settings = Settings(), keep_rules: b
 
     With ``keep_rules`` the nine ``r_<label>`` booleans are kept too, for
     aggregates that need per-rule hits without parsing the reason text.
+    Only series longer than one slice are analysed a second time (for their
+    first anomalous position); they are picked by a two-column scan.
     """
-    return analyze_rows(canonical_rows(delivered, settings.layout), settings, keep_rules)
+    keys = list(settings.layout.keys)
+    long_keys = long_series_keys(delivered, settings)
+    long_rows = canonical_rows(delivered.join(long_keys, keys, "left_semi"), settings.layout)
+    return analyze_rows(canonical_rows(delivered, settings.layout), settings, keep_rules, long_rows)
+
 
+def analyze_rows(
+    rows: DataFrame, settings: Settings = Settings(), keep_rules: bool = False, long_rows: DataFrame | None = None
+) -> DataFrame:
+    """The analyzed table from canonical rows that already carry ``pos``.
 
-def analyze_rows(rows: DataFrame, settings: Settings = Settings(), keep_rules: bool = False) -> DataFrame:
-    """The analyzed table from canonical rows that already carry ``pos``."""
-    staged = flag_rows(rows, settings)
-    states = resolve_states(staged, settings.layout)
+    ``long_rows`` are the rows of the series longer than one slice; when not
+    given they are picked from ``rows``.
+    """
+    layout = settings.layout
+    if long_rows is None:
+        long_keys = rows.where(F.col(POS) >= layout.window_chunk).select(*layout.keys).distinct()
+        long_rows = rows.join(long_keys, list(layout.keys), "left_semi")
+    first = first_anomalies(flag_rows(long_rows, settings), layout)
+    states = resolve_states(flag_rows(rows, settings), first, layout)
     present = [c for c in ANALYZED_COLUMNS if c in states.columns]
     extra = list(RULE_COLUMNS) if keep_rules else []
     return states.select(*present, *extra, F.col(POS))

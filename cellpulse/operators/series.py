@@ -78,7 +78,10 @@ def canonical_rows(
     )
     if not positions:
         return picked.drop(_ORDER_SLICE)
-    return _attach_positions(picked, keys, order, part)
+    # Slice sizes come from a two-column branch (distinct order values per
+    # slice), so the offsets never re-run the full-row sort above.
+    sizes = df.select(*part, order).groupBy(*part).agg(F.count_distinct(order).alias("_n"))
+    return _attach_positions(picked, keys, order, part, sizes=sizes)
 
 
 def floor_div(c: Column, n: int) -> Column:
@@ -86,15 +89,18 @@ def floor_div(c: Column, n: int) -> Column:
     return ((c - F.pmod(c, F.lit(n))) / F.lit(n)).cast("long")
 
 
-def _attach_positions(df: DataFrame, keys: list[str], order: str, part: list[str], out: str = POS) -> DataFrame:
+def _attach_positions(
+    df: DataFrame, keys: list[str], order: str, part: list[str], out: str = POS, sizes: DataFrame | None = None
+) -> DataFrame:
     """Add ``out`` from per-slice row counts and in-slice row numbers.
 
     ``part`` is ``keys`` plus a slice column; the counts table has one row
-    per slice, so the running offsets are a small window per key.
+    per slice, so the running offsets are a small window per key.  ``sizes``
+    (``part`` plus ``_n``) may supply the counts from a cheaper plan.
     """
     slice_col = part[-1]
     numbered = df.withColumn("_rn", F.row_number().over(Window.partitionBy(*part).orderBy(order)) - 1)
-    counts = numbered.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+    counts = sizes if sizes is not None else numbered.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*part, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from ..config import BLACKOUT, GREEN, RECOVERING, RED, WARNING_STATES, YELLOW, SeriesLayout, StateSettings
 from .rules import rule_column
-from .series import CONTEXT, POS, SLICE, count_true, slice_window, trailing, with_context
+from .series import CONTEXT, POS, SLICE, count_true, floor_div, slice_window, trailing, with_context
 
 _OTHER = "_"
+EARLIER_IN_SLICE = "_earlier_in_slice"
+FIRST_ANOMALY = "_first_anomaly"
 
 
 def severe_expr() -> Column:
@@ -43,31 +45,63 @@ def add_warning_state(df: DataFrame, w: Window, settings: StateSettings = StateS
     run = settings.blackout_run
     df = df.withColumn("_severe", severe)
     full_run = count_true(F.col("_severe"), trailing(w, run)) == F.lit(run)
-    return df.withColumn(
-        "warning_state",
-        F.when(F.col(rule_column("measurement_loss")) | full_run, F.lit(BLACKOUT))
-        .when(F.col("_severe"), F.lit(RED))
-        .when(F.col("anomaly_flag") == 1, F.lit(YELLOW)),
-    ).drop("_severe")
+    earlier = F.max(F.col("anomaly_flag")).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        df.withColumn(
+            "warning_state",
+            F.when(F.col(rule_column("measurement_loss")) | full_run, F.lit(BLACKOUT))
+            .when(F.col("_severe"), F.lit(RED))
+            .when(F.col("anomaly_flag") == 1, F.lit(YELLOW)),
+        )
+        .withColumn(EARLIER_IN_SLICE, F.coalesce(earlier == 1, F.lit(False)))
+        .drop("_severe")
+    )
+
 
+def first_anomalies(flagged: DataFrame, layout: SeriesLayout = SeriesLayout()) -> DataFrame:
+    """Per (series, position slice after the first): the series' first
+    anomalous position.
 
-def resolve_states(df: DataFrame, layout: SeriesLayout = SeriesLayout()) -> DataFrame:
-    """Turn ``warning_state`` into ``state`` using each series' first anomaly."""
+    ``flagged`` holds the flagged rows of the series that span more than one
+    slice (usually a small share of series); the result has one row per
+    such slice.
+    """
     keys = list(layout.keys)
-    first = df.where(F.col("anomaly_flag") == 1).groupBy(*keys).agg(F.min(POS).alias("_first_anomaly"))
-    return (
-        df.join(first, keys, "left")
-        .withColumn(
-            "state",
-            F.coalesce(
-                F.col("warning_state"),
-                F.when(F.col(POS) > F.col("_first_anomaly"), F.lit(RECOVERING)).otherwise(F.lit(GREEN)),
-            ),
-        )
-        .drop("_first_anomaly", "warning_state")
+    size = layout.window_chunk
+    per_series = flagged.groupBy(*keys).agg(
+        F.min(F.when(F.col("anomaly_flag") == 1, F.col(POS))).alias(FIRST_ANOMALY),
+        F.max(POS).alias("_last_pos"),
+    )
+    slices = F.sequence(F.lit(1).cast("long"), floor_div(F.col("_last_pos"), size))
+    return per_series.where(F.col(FIRST_ANOMALY).isNotNull() & (F.col("_last_pos") >= size)).select(
+        *keys, F.explode(slices).alias(SLICE), FIRST_ANOMALY
     )
 
 
+def resolve_states(
+    df: DataFrame, first: DataFrame | None = None, layout: SeriesLayout = SeriesLayout()
+) -> DataFrame:
+    """Turn ``warning_state`` into ``state``.
+
+    A row without a warning state is RECOVERING when an earlier row of the
+    series was anomalous, else GREEN.  The first slice holds no context
+    rows, so a running maximum over it decides; later slices consult
+    ``first`` (see ``first_anomalies``), joined on the series key and
+    slice, which is how the rows are already partitioned.
+    """
+    keys = list(layout.keys)
+    pending = F.when(F.col(SLICE) == 0, F.when(F.col(EARLIER_IN_SLICE), F.lit(RECOVERING)).otherwise(F.lit(GREEN)))
+    if first is not None:
+        df = df.join(first, [*keys, SLICE], "left")
+        later = F.when(F.col(POS) > F.col(FIRST_ANOMALY), F.lit(RECOVERING)).otherwise(F.lit(GREEN))
+        drop = [FIRST_ANOMALY]
+    else:
+        later = F.lit(GREEN)
+        drop = []
+    state = F.coalesce(F.col("warning_state"), pending, later)
+    return df.withColumn("state", state).drop("warning_state", EARLIER_IN_SLICE, SLICE, *drop)
+
+
 def final_states(states: DataFrame, layout: SeriesLayout = SeriesLayout()) -> DataFrame:
     """State at the largest order value of each series."""
     keys = list(layout.keys)

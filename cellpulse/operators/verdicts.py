@@ -97,6 +97,33 @@ def profile_series(analyzed: DataFrame, layout: SeriesLayout = SeriesLayout()) -
     )
 
 
+def profile_from_counts(counts: DataFrame, layout: SeriesLayout = SeriesLayout()) -> DataFrame:
+    """The profile of ``profile_series`` from kept counts per series.
+
+    ``counts`` has ``total_count``, ``fail_count``, ``critical_count``,
+    ``warning_count`` and ``hits_<label>`` per rule, as maintained by an
+    incremental (streaming) run.
+    """
+    keys = list(layout.keys)
+
+    def f(label: str) -> Column:
+        return F.col(f"hits_{label}") > 0
+
+    return counts.select(
+        *keys,
+        *[F.col(c).cast("long").alias(c) for c in ("total_count", "fail_count", "critical_count", "warning_count")],
+        safe_ratio(F.col("fail_count"), F.col("total_count")).alias("fail_ratio"),
+        safe_ratio(F.col("critical_count"), F.col("total_count")).alias("critical_ratio"),
+        safe_ratio(F.col("warning_count"), F.col("total_count")).alias("warning_ratio"),
+        (f("latency_high") | f("latency_spike")).alias("has_latency"),
+        (f("packet_loss_high") | f("packet_loss_jump")).alias("has_loss"),
+        f("alarm_detected").alias("has_alarm"),
+        f("measurement_loss").alias("has_measurement_loss"),
+        f("interference_event").alias("has_interference"),
+        *[f(label).alias(fired(label)) for label in RULE_LABELS],
+    )
+
+
 def _verdict_and_reason(s: VerdictSettings) -> tuple[Column, Column]:
     lat, loss, alarm = F.col("has_latency"), F.col("has_loss"), F.col("has_alarm")
     mloss, intf = F.col("has_measurement_loss"), F.col("has_interference")

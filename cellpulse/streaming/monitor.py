@@ -1,43 +1,70 @@
 """Streaming health states, anomaly alerts and verdicts.
 
 Measurements arrive as a stream (for example files landing in a folder, in
-``received_at`` order).  Late rows and corrected re-sends can change the
-baselines, rules and states of later rows of their series, so each
-micro-batch:
-
-1. appends its rows to the delivery table (a new marked version);
-2. re-analyses every series the batch touched, from all of that series'
-   delivered rows, with the same batch jobs as the whole-table run;
-3. publishes the touched series' states, alerts and verdicts as a new
-   version, plus the list of series the version covers, and appends the
-   states that changed.
-
-Readers take, per series, its newest covering version, so the current
-tables always equal the batch results over everything delivered so far.
-A micro-batch replayed after a stop appends rows already seen; the
-canonical-row choice counts exact duplicates once, so nothing is counted
-twice, and Spark's checkpoint keeps the source progress.  Work per batch
-grows with the size of the touched series, not of the whole table.
+``received_at`` order).  Late rows and corrected re-sends change the
+baselines, rules and states of the rows after them, so each micro-batch
+recomputes, per series it touches, only the *suffix* of the series from
+the earliest timestamp the batch delivers:
+
+1. the stored current rows of the series from that timestamp on (the old
+   suffix) are merged with the batch's rows by the canonical-row choice;
+2. the suffix gets positions after the rows kept before it, and is analysed
+   together with the last ``lookback`` kept rows as read-only context, which
+   is all the look-back the baselines and the 30-row severe run need;
+3. RECOVERING needs only the series' first anomalous timestamp, kept in a
+   per-series profile;
+4. the profile holds subtractable counts (rows, BLACKOUT, RED, YELLOW and
+   hits per rule), so it is updated by removing the old suffix's counts and
+   adding the new suffix's, and verdicts are a projection of it.
+
+In-order deliveries therefore cost the batch plus ``lookback`` rows per
+touched series, whatever the history; a late row costs the rows after it.
+
+Storage is versioned (see ``cellpulse.sources.store``): a batch writes its
+suffix rows, profiles and state changes as one version, then a coverage
+record (series, first covered timestamp, version, epoch).  A row of a
+version is current when no newer covering version of its series starts at
+or before its timestamp.  Coverage is written last, so a batch that stops
+part-way is invisible, and a batch whose epoch is already covered is
+skipped when replayed after a restart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..config import DEFAULT, Settings
+from ..config import BLACKOUT, GREEN, RECOVERING, RED, RULE_LABELS, YELLOW, Settings, DEFAULT
 from ..operators import verdicts
-from ..operators.analysis import analyze
+from ..operators.analysis import flag_rows, lookback_rows
+from ..operators.features import FEATURE_COLUMNS
+from ..operators.rules import rule_column
+from ..operators.series import POS, SLICE, canonical_rows, number_within
+from ..operators.states import EARLIER_IN_SLICE
 from ..session import work_dir
 from ..sources import store, tables
 
 VERSION = "_version"
+T_FROM = "_t_from"
+DELIVERY_COLUMNS = [f.name for f in tables.DELIVERY_SCHEMA.fields]
+RULE_COLUMNS = [rule_column(label) for label in RULE_LABELS]
+ROW_COLUMNS = [*DELIVERY_COLUMNS, *FEATURE_COLUMNS, "anomaly_flag", "anomaly_reason", "state", *RULE_COLUMNS, POS]
+COUNT_COLUMNS = ["total_count", "fail_count", "critical_count", "warning_count", *[f"hits_{x}" for x in RULE_LABELS]]
+ROWS_SCHEMA = (
+    tables.DELIVERY_SCHEMA.simpleString()[len("struct<") : -1].replace(":", " ")
+    + ", "
+    + ", ".join(f"{c} double" for c in FEATURE_COLUMNS)
+    + ", anomaly_flag int, anomaly_reason string, state string, "
+    + ", ".join(f"{c} boolean" for c in RULE_COLUMNS)
+    + f", {POS} bigint, {VERSION} string"
+)
 SCHEMAS = {
-    "covered": "scenario_id string, _version string",
-    "states": "scenario_id string, timestamp bigint, state string, _version string",
-    "alerts": "scenario_id string, timestamp bigint, anomaly_reason string, _version string",
-    "verdicts": "scenario_id string, final_result string, recommended_action_actual string, _version string",
+    "covered": f"scenario_id string, {T_FROM} bigint, {VERSION} string, epoch bigint",
+    "rows": ROWS_SCHEMA,
+    "profiles": "scenario_id string, "
+    + ", ".join(f"{c} bigint" for c in COUNT_COLUMNS)
+    + f", first_anomaly bigint, {VERSION} string",
     "state_changes": "scenario_id string, timestamp bigint, previous_state string, state string, epoch bigint",
 }
 
@@ -46,63 +73,195 @@ def _dir(state_dir: str, name: str) -> str:
     return f"{state_dir}/{name}"
 
 
-def current(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
-    """Current rows of ``states``, ``alerts`` or ``verdicts``: per series, the
-    rows of the newest version that covers it."""
-    covered = store.read_all(spark, _dir(state_dir, "covered"), schema=SCHEMAS["covered"])
-    rows = store.read_all(spark, _dir(state_dir, name), schema=SCHEMAS[name])
-    if covered is None or rows is None:
+def _read(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
+    return store.read_all(spark, _dir(state_dir, name), schema=SCHEMAS[name])
+
+
+def _coverage(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Coverage records with ``_until``: the first timestamp a newer version
+    of the same series takes over (NULL when none does)."""
+    covered = _read(spark, state_dir, "covered")
+    if covered is None:
+        return None
+    newer = Window.partitionBy("scenario_id").orderBy(F.col(VERSION).desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    return covered.withColumn("_until", F.min(T_FROM).over(newer))
+
+
+def current_rows(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Current analyzed rows of every series seen so far."""
+    cov = _coverage(spark, state_dir)
+    rows = _read(spark, state_dir, "rows")
+    if cov is None or rows is None:
+        return None
+    live = rows.join(cov.select("scenario_id", VERSION, T_FROM, "_until"), ["scenario_id", VERSION], "inner")
+    valid = (F.col("timestamp") >= F.col(T_FROM)) & (F.col("_until").isNull() | (F.col("timestamp") < F.col("_until")))
+    return live.where(valid).drop(T_FROM, "_until", VERSION)
+
+
+def current_profiles(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Newest covered profile per series."""
+    cov = _read(spark, state_dir, "covered")
+    prof = _read(spark, state_dir, "profiles")
+    if cov is None or prof is None:
         return None
-    newest = covered.groupBy("scenario_id").agg(F.max(VERSION).alias(VERSION))
-    return rows.join(newest, ["scenario_id", VERSION], "inner").drop(VERSION)
+    newest = cov.groupBy("scenario_id").agg(F.max(VERSION).alias(VERSION))
+    return prof.join(newest, ["scenario_id", VERSION], "inner").drop(VERSION)
+
+
+def _counts() -> list[Column]:
+    def n(pred: Column) -> Column:
+        return F.count_if(pred).cast("long")
+
+    return [
+        F.count(F.lit(1)).cast("long").alias("total_count"),
+        n(F.col("state") == BLACKOUT).alias("fail_count"),
+        n(F.col("state") == RED).alias("critical_count"),
+        n(F.col("state") == YELLOW).alias("warning_count"),
+        *[n(F.col(rule_column(x))).alias(f"hits_{x}") for x in RULE_LABELS],
+    ]
 
 
-def process_batch(
-    batch: DataFrame, epoch_id: int, state_dir: str, settings: Settings = DEFAULT
-) -> None:
+def _empty(spark: SparkSession, name: str) -> DataFrame:
+    return spark.createDataFrame([], SCHEMAS[name]).drop(VERSION)
+
+
+def process_batch(batch: DataFrame, epoch_id: int, state_dir: str, settings: Settings = DEFAULT) -> None:
     """Handle one micro-batch (the ``foreachBatch`` body)."""
     spark = batch.sparkSession
-    delivered_dir = _dir(state_dir, "delivered")
-    batch_rows = tables.conform(batch, tables.DELIVERY_SCHEMA)
-    store.publish(batch_rows, delivered_dir)
+    layout = settings.layout
+    keys, order = list(layout.keys), layout.order
+    covered = _read(spark, state_dir, "covered")
+    if covered is not None and not covered.where(F.col("epoch") == epoch_id).isEmpty():
+        return
+
+    with _Held() as held:
+        _process(batch, epoch_id, state_dir, settings, held)
+
 
-    touched = batch_rows.where(F.col("scenario_id").isNotNull()).select("scenario_id").distinct()
-    touched = touched.checkpoint(eager=True)
-    if touched.isEmpty():
+class _Held:
+    """Frames a micro-batch persists; released when the batch ends.  A lost
+    executor recomputes them from their short lineage (the batch and the
+    stored versions)."""
+
+    def __init__(self) -> None:
+        self._frames: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        df = df.persist()
+        self._frames.append(df)
+        return df
+
+    def __enter__(self) -> "_Held":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        for df in self._frames:
+            df.unpersist()
+
+
+def _process(batch: DataFrame, epoch_id: int, state_dir: str, settings: Settings, held: _Held) -> None:
+    spark = batch.sparkSession
+    layout = settings.layout
+    keys, order = list(layout.keys), layout.order
+    incoming = tables.conform(batch, tables.DELIVERY_SCHEMA)
+    incoming = incoming.where(F.col("scenario_id").isNotNull() & F.col(order).isNotNull())
+    starts = held.keep(incoming.groupBy(*keys).agg(F.min(order).alias(T_FROM)))
+    if starts.isEmpty():
         return
-    history = store.read_all(spark, delivered_dir, schema=tables.DELIVERY_SCHEMA).join(touched, "scenario_id", "left_semi")
-    analyzed = analyze(history, settings, keep_rules=True).checkpoint(eager=True)
+
+    rows = current_rows(spark, state_dir)
+    rows = _empty(spark, "rows") if rows is None else rows
+    profiles = current_profiles(spark, state_dir)
+    profiles = _empty(spark, "profiles") if profiles is None else profiles
+
+    touched = rows.join(starts, keys, "inner")
+    old_suffix = held.keep(touched.where(F.col(order) >= F.col(T_FROM)).drop(T_FROM))
+    old_counts = old_suffix.groupBy(*keys).agg(*_counts())
+    # Rows kept before each series' suffix, and the series' first anomaly among them.
+    kept = (
+        starts.join(profiles.select(*keys, "total_count", "first_anomaly"), keys, "left")
+        .join(old_counts.select(*keys, F.col("total_count").alias("_old")), keys, "left")
+        .select(
+            *keys,
+            T_FROM,
+            (F.coalesce(F.col("total_count"), F.lit(0)) - F.coalesce(F.col("_old"), F.lit(0))).alias("_kept"),
+            F.when(F.col("first_anomaly") < F.col(T_FROM), F.col("first_anomaly")).alias("_first_kept"),
+        )
+    )
+    kept = held.keep(kept)
+    lookback = lookback_rows(settings)
+    context = (
+        touched.where(F.col(order) < F.col(T_FROM))
+        .drop(T_FROM)
+        .join(kept.select(*keys, "_kept"), keys)
+        .where(F.col(POS) >= F.col("_kept") - lookback)
+        .select(*DELIVERY_COLUMNS, POS, F.lit(True).alias("_lookback_row"))
+    )
+    merged = canonical_rows(
+        old_suffix.select(*DELIVERY_COLUMNS).unionByName(incoming.select(*DELIVERY_COLUMNS)), layout, positions=False
+    )
+    suffix = (
+        number_within(merged, keys, order, "_rank", layout.order_chunk)
+        .join(kept.select(*keys, "_kept"), keys)
+        .select(*DELIVERY_COLUMNS, (F.col("_kept") + F.col("_rank")).alias(POS), F.lit(False).alias("_lookback_row"))
+    )
+    flagged = flag_rows(context.unionByName(suffix), settings).where(~F.col("_lookback_row"))
+    flagged = flagged.drop("_lookback_row", EARLIER_IN_SLICE, SLICE)
+    first_new = flagged.where(F.col("anomaly_flag") == 1).groupBy(*keys).agg(F.min(order).alias("_first_new"))
+    first = kept.join(first_new, keys, "left").select(
+        *keys, F.coalesce(F.col("_first_kept"), F.col("_first_new")).alias("first_anomaly")
+    )
+    recovering = F.when(F.col(order) > F.col("first_anomaly"), F.lit(RECOVERING)).otherwise(F.lit(GREEN))
+    analyzed = (
+        flagged.join(first, keys, "left")
+        .withColumn("state", F.coalesce(F.col("warning_state"), recovering))
+        .select(*ROW_COLUMNS)
+    )
 
     version = store.new_version()
     tag = F.lit(version).alias(VERSION)
-    new_states = analyzed.select("scenario_id", "timestamp", "state", tag)
-    alerts = analyzed.where(F.col("anomaly_flag") == 1).select("scenario_id", "timestamp", "anomaly_reason", tag)
-    judged = verdicts.judge(verdicts.profile_series(analyzed, settings.layout), settings.verdicts)
-    verdict_rows = judged.select("scenario_id", "final_result", "recommended_action_actual", tag)
-
-    previous = current(spark, state_dir, "states")
-    if previous is not None:
-        changed = new_states.join(
-            previous.select("scenario_id", "timestamp", F.col("state").alias("_before")),
-            ["scenario_id", "timestamp"],
-            "left",
-        ).where(F.col("_before").isNull() | (F.col("_before") != F.col("state")))
-    else:
-        changed = new_states.withColumn("_before", F.lit(None).cast("string"))
-    changes = changed.select(
-        "scenario_id",
-        "timestamp",
-        F.col("_before").alias("previous_state"),
-        "state",
-        F.lit(epoch_id).cast("long").alias("epoch"),
+    new_rows = spark.read.parquet(store.publish(analyzed.select(*ROW_COLUMNS, tag), _dir(state_dir, "rows"), version=version))
+
+    new_counts = new_rows.groupBy(*keys).agg(*_counts())
+    base = profiles.select(*keys, *[F.col(c).alias(f"_p_{c}") for c in COUNT_COLUMNS])
+    old = old_counts.select(*keys, *[F.col(c).alias(f"_o_{c}") for c in COUNT_COLUMNS])
+    profile = (
+        first.join(base, keys, "left")
+        .join(old, keys, "left")
+        .join(new_counts, keys, "left")
+        .select(
+            *keys,
+            *[
+                (
+                    F.coalesce(F.col(f"_p_{c}"), F.lit(0))
+                    - F.coalesce(F.col(f"_o_{c}"), F.lit(0))
+                    + F.coalesce(F.col(c), F.lit(0))
+                ).cast("long").alias(c)
+                for c in COUNT_COLUMNS
+            ],
+            "first_anomaly",
+            tag,
+        )
     )
+    store.publish(profile, _dir(state_dir, "profiles"), version=version)
 
-    store.publish(new_states, _dir(state_dir, "states"), version=version)
-    store.publish(alerts, _dir(state_dir, "alerts"), version=version)
-    store.publish(verdict_rows, _dir(state_dir, "verdicts"), version=version)
+    changes = (
+        new_rows.select(*keys, order, "state")
+        .join(old_suffix.select(*keys, order, F.col("state").alias("_before")), [*keys, order], "left")
+        .where(F.col("_before").isNull() | (F.col("_before") != F.col("state")))
+        .select(
+            *keys, order, F.col("_before").alias("previous_state"), "state", F.lit(epoch_id).cast("long").alias("epoch")
+        )
+    )
     store.publish(changes, _dir(state_dir, "state_changes"), version=version)
-    # Marking coverage last makes the version visible to readers at once.
-    store.publish(touched.select("scenario_id", tag), _dir(state_dir, "covered"), version=version)
+    # Coverage last: it makes the version visible to readers at once.
+    store.publish(
+        starts.select(*keys, T_FROM, tag, F.lit(epoch_id).cast("long").alias("epoch")),
+        _dir(state_dir, "covered"),
+        version=version,
+    )
 
 
 def start(
@@ -134,12 +293,30 @@ def read_deliveries(spark: SparkSession, landing_dir: str, files_per_batch: int
 
 
 def health_states(spark: SparkSession, state_dir: str) -> DataFrame:
-    return current(spark, state_dir, "states")
+    """Current state of every series row delivered so far."""
+    rows = current_rows(spark, state_dir)
+    if rows is None:
+        return _empty(spark, "rows").select("scenario_id", "timestamp", "state")
+    return rows.select("scenario_id", "timestamp", "state")
 
 
 def anomaly_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
-    return current(spark, state_dir, "alerts")
+    """Current anomalous rows: an alert whose row no longer qualifies is gone."""
+    rows = current_rows(spark, state_dir)
+    if rows is None:
+        return _empty(spark, "rows").select("scenario_id", "timestamp", "anomaly_reason")
+    return rows.where(F.col("anomaly_flag") == 1).select("scenario_id", "timestamp", "anomaly_reason")
+
+
+def state_changes(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Every state change emitted so far, with the micro-batch that made it."""
+    return _read(spark, state_dir, "state_changes")
 
 
-def series_verdicts(spark: SparkSession, state_dir: str) -> DataFrame:
-    return current(spark, state_dir, "verdicts")
+def series_verdicts(spark: SparkSession, state_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Verdict and action of every series from its current profile."""
+    prof = current_profiles(spark, state_dir)
+    if prof is None:
+        prof = _empty(spark, "profiles")
+    judged = verdicts.judge(verdicts.profile_from_counts(prof), settings.verdicts)
+    return judged.select("scenario_id", "final_result", "recommended_action_actual")

@@ -7,7 +7,8 @@ latency), ``set`` writes the amount, ``noise`` adds zero-mean normal noise
 of deviation ``amount``.  k is the 0-based rank of a row among the rows
 the fault selects.  Faults apply in ``seq`` order, then ``fault_id``.
 
-Rows meet faults by an equi-join on the series key followed by the
+Rows meet faults by an equi-join on the series key and a position bucket
+(a fault is listed once per bucket its row range reaches), followed by the
 selection filter; only selected (row, fault) pairs survive.  Each row's
 faults are gathered into a short sorted list and folded with ``aggregate``.
 Noise comes from a hash of (fault_id, series, order value), so it does not
@@ -105,12 +106,40 @@ def _folder(target: str):
     return step
 
 
-def fault_overlay(series_rows: DataFrame, plan: DataFrame) -> DataFrame:
+def series_sizes(series_rows: DataFrame) -> DataFrame:
+    """Rows per series (``_rows``), from rows carrying ``pos``."""
+    return series_rows.groupBy("scenario_id").agg((F.max(POS) + 1).alias("_rows"))
+
+
+def _fault_buckets(faults: DataFrame, sizes: DataFrame, bucket_rows: int) -> DataFrame:
+    """Each fault once per position bucket its row range can touch.
+
+    A fault without a row range spans its whole series.  Buckets hold
+    ``bucket_rows`` consecutive positions, so rows meet only the faults
+    whose range reaches their bucket, and one long series is spread over
+    many join tasks instead of one.
+    """
+    last = F.col("_rows") - 1
+    lo = F.greatest(F.coalesce(F.col("row_from"), F.lit(0)), F.lit(0))
+    hi = F.least(F.coalesce(F.col("row_to"), last), last)
+    b = F.lit(bucket_rows)
+    spans = faults.join(sizes, "scenario_id", "inner").where(lo <= hi)
+    return spans.withColumn("_bucket", F.explode(F.sequence(F.floor(lo / b), F.floor(hi / b)))).drop("_rows")
+
+
+def fault_overlay(
+    series_rows: DataFrame, plan: DataFrame, sizes: DataFrame | None = None, bucket_rows: int = 1 << 12
+) -> DataFrame:
     """Series rows (with ``pos``) after the plan's faults; ``faults_applied``
-    counts the faults that selected each row."""
+    counts the faults that selected each row.  ``sizes`` (``scenario_id``,
+    ``_rows``) may come from a cheaper plan than ``series_rows``."""
     faults = usable_faults(plan)
-    rows = series_rows.select("scenario_id", "timestamp", POS, "cell_id", "sector_id")
-    hits = rows.join(faults, "scenario_id", "inner").where(_selects())
+    sizes = sizes if sizes is not None else series_sizes(series_rows)
+    rows = series_rows.select(
+        "scenario_id", "timestamp", POS, "cell_id", "sector_id", F.floor(F.col(POS) / bucket_rows).alias("_bucket")
+    )
+    buckets = _fault_buckets(faults, sizes, bucket_rows)
+    hits = rows.join(buckets, ["scenario_id", "_bucket"], "inner").where(_selects()).drop("_bucket")
     ranked = number_within(hits, ["fault_id"], POS, "k")
     ranked = ranked.withColumn(
         "noise", gaussian(F.col("fault_id"), F.col("scenario_id"), F.col("timestamp"))

@@ -477,9 +477,15 @@ def ingest_kpi_csv(spark: SparkSession, data_dir: str, target: str | None = None
 # ---------------------------------------------------------------- back-tests
 
 
+def _series_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per series from a two-column scan (distinct order values)."""
+    d = _delivered(spark, data_dir).where(F.col("scenario_id").isNotNull() & F.col("timestamp").isNotNull())
+    return d.groupBy("scenario_id").agg(F.count_distinct("timestamp").alias("_rows"))
+
+
 def fault_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _positioned_rows(spark, data_dir)
-    out = bt.fault_overlay(rows, tables.read_fault_plan(spark, data_dir))
+    out = bt.fault_overlay(rows, tables.read_fault_plan(spark, data_dir), _series_sizes(spark, data_dir))
     return out.select("scenario_id", "timestamp", *bt.OVERLAY_TARGETS, "faults_applied")
 
 
@@ -489,7 +495,7 @@ def backtest_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = tables.read_fault_plan(spark, data_dir)
     targeted = plan.select("scenario_id").distinct()
     rows = rows.join(targeted, "scenario_id", "left_semi")
-    overlaid = bt.fault_overlay(rows, plan)
+    overlaid = bt.fault_overlay(rows, plan, _series_sizes(spark, data_dir))
     before = _judged(analyze_rows(rows, DEFAULT, keep_rules=True)).select(
         "scenario_id", F.col("final_result").alias("final_result_before"), F.col("recommended_action_actual").alias("action_before")
     )

@@ -134,3 +134,66 @@ def streaks(analyzed: list[dict], min_length: int = 3) -> list[tuple]:
                 res.append((sid, rs[i]["state"], rs[i]["timestamp"], j - i + 1, rs[i]["cell_id"]))
             i = j + 1
     return sorted(res, key=lambda t: (t[0], t[2]))
+
+
+RUN_RULE_NAMES = (
+    "rule1_beyond_3sigma",
+    "rule2_nine_same_side",
+    "rule3_six_monotone",
+    "rule4_fourteen_alternating",
+    "rule5_two_of_three_beyond_2sigma",
+    "rule6_four_of_five_beyond_1sigma",
+    "rule7_fifteen_within_1sigma",
+    "rule8_eight_beyond_1sigma_both",
+)
+
+
+def round_even(x: float, digits: int) -> float:
+    """Ties-to-even rounding of the binary value, as numpy does."""
+    import numpy as np
+
+    return float(np.round(x, digits))
+
+
+def run_rules(values: list) -> list[dict]:
+    """The eight run-rule flags of one series' points (None keeps its slot)."""
+    present = [v for v in values if v is not None]
+    if not present:
+        return [{k: 0 for k in RUN_RULE_NAMES} for _ in values]
+    mean = sum(present) / len(present)
+    sigma = statistics.stdev(present) if len(present) > 1 else 0.0
+    m, s = round_even(mean, 4), round_even(sigma, 4)
+    s = s if s != 0 else 1e-9
+    z = [None if v is None else (v - m) / s for v in values]
+    up = [False] + [values[i] is not None and values[i - 1] is not None and values[i] > values[i - 1] for i in range(1, len(values))]
+    down = [False] + [values[i] is not None and values[i - 1] is not None and values[i] < values[i - 1] for i in range(1, len(values))]
+    flip = [False] + [up[i] != up[i - 1] for i in range(1, len(values))]
+
+    def last(i, k, pred):
+        if i + 1 < k:
+            return []
+        return [pred(j) for j in range(i - k + 1, i + 1)]
+
+    def zt(j, f):
+        return z[j] is not None and f(z[j])
+
+    out = []
+    for i in range(len(values)):
+        n = i + 1
+        w9p, w9n = last(i, 9, lambda j: zt(j, lambda x: x > 0)), last(i, 9, lambda j: zt(j, lambda x: x < 0))
+        r = {
+            "rule1_beyond_3sigma": zt(i, lambda x: abs(x) > 3),
+            "rule2_nine_same_side": (bool(w9p) and all(w9p)) or (bool(w9n) and all(w9n)),
+            "rule3_six_monotone": (lambda a, b: (bool(a) and all(a)) or (bool(b) and all(b)))(
+                last(i, 5, lambda j: up[j]), last(i, 5, lambda j: down[j])
+            ),
+            "rule4_fourteen_alternating": n >= 14 and all(last(i, 12, lambda j: flip[j])),
+            "rule5_two_of_three_beyond_2sigma": n >= 3
+            and (sum(last(i, 3, lambda j: zt(j, lambda x: x > 2))) >= 2 or sum(last(i, 3, lambda j: zt(j, lambda x: x < -2))) >= 2),
+            "rule6_four_of_five_beyond_1sigma": n >= 5
+            and (sum(last(i, 5, lambda j: zt(j, lambda x: x > 1))) >= 4 or sum(last(i, 5, lambda j: zt(j, lambda x: x < -1))) >= 4),
+            "rule7_fifteen_within_1sigma": (lambda a: bool(a) and all(a))(last(i, 15, lambda j: zt(j, lambda x: abs(x) < 1))),
+            "rule8_eight_beyond_1sigma_both": (lambda a: bool(a) and all(a))(last(i, 8, lambda j: zt(j, lambda x: abs(x) > 1))),
+        }
+        out.append({k: int(v) for k, v in r.items()})
+    return out

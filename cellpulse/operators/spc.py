@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import KPI_COLUMNS, SeriesLayout
 from ..functions.exprs import round_half_even
-from .series import POS, count_true, drop_context, slice_window, trailing, with_context
+from .series import POS, SLICE, count_true, drop_context, floor_div, slice_window, trailing, with_context
 
 RUN_RULES = (
     "rule1_beyond_3sigma",
@@ -98,15 +98,19 @@ def run_rules(points: DataFrame, limits_table: DataFrame, layout: SeriesLayout =
     ``limits_table`` is the control-limits table; its rounded mean and sigma
     are the baseline (sigma 0 becomes 1e-9).
     """
-    base = limits_table.select(
-        "scenario_id",
-        "param",
+    keys = ["scenario_id", "param"]
+    # The baseline is listed once per position slice of its series, so the
+    # join key includes the slice: a long series meets its baseline in many
+    # tasks, and the join's partitioning is the one the windows need.
+    base = per_slice(limits_table, points, keys, layout.window_chunk).select(
+        *keys,
+        SLICE,
         F.col("mean").alias("_m"),
         F.when(F.col("sigma") == 0, F.lit(ZERO_SIGMA)).otherwise(F.col("sigma")).alias("_sd"),
     )
     z = (F.col("value") - F.col("_m")) / F.col("_sd")
-    scored = points.join(base, ["scenario_id", "param"], "left").withColumn("z", z).drop("_m", "_sd")
-    ctx = with_context(scored, RUN_RULE_LOOKBACK, layout)
+    ctx = with_context(points, RUN_RULE_LOOKBACK, layout)
+    ctx = ctx.join(base, [*keys, SLICE], "left").withColumn("z", z).drop("_m", "_sd")
     w = slice_window(layout, extra_keys=("param",))
     prev = F.lag("value").over(w)
     df = ctx.withColumn("_up", F.coalesce(F.col("value") > prev, F.lit(False))).withColumn(
@@ -179,10 +183,23 @@ def risk_summary(analysis: DataFrame) -> DataFrame:
     return analysis.select("scenario_id", "param", "cpk", "ppk", "ooc_count", capability_class.alias("capability"))
 
 
-def control_chart_series(points: DataFrame, limits: DataFrame) -> DataFrame:
-    cl = control_limits(points).select("scenario_id", "param", "mean", "ucl", "lcl")
+def per_slice(per_series: DataFrame, points: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """``per_series`` rows repeated for each position slice of their series
+    (``SLICE``), so a join with points can key on the slice as well."""
+    spans = points.groupBy(*keys).agg(F.max(POS).alias("_last"))
+    slices = F.sequence(F.lit(0).cast("long"), floor_div(F.col("_last"), size))
+    return per_series.join(spans, keys, "inner").withColumn(SLICE, F.explode(slices)).drop("_last")
+
+
+def control_chart_series(points: DataFrame, limits: DataFrame, layout: SeriesLayout = SeriesLayout()) -> DataFrame:
+    """Every point with its series' centre line and limits.  The limits join
+    on the series and the point's position slice, so no task receives a
+    whole long series."""
+    keys = ["scenario_id", "param"]
+    cl = control_limits(points).select(*keys, "mean", "ucl", "lcl")
+    sliced = points.withColumn(SLICE, floor_div(F.col(POS), layout.window_chunk))
     return (
-        points.join(cl, ["scenario_id", "param"], "left")
+        sliced.join(per_slice(cl, points, keys, layout.window_chunk), [*keys, SLICE], "left")
         .join(F.broadcast(limits.select("param", "usl", "lsl")), "param", "inner")
         .select("scenario_id", "param", "timestamp", "value", "mean", "ucl", "lcl", "usl", "lsl")
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from ..session import work_dir
 from ..sources import store, tables
 from ..sources.csv_lines import parse_lines
 
+log = logging.getLogger(__name__)
+
 # ---------------------------------------------------------------- helpers
 
 
@@ -161,6 +164,12 @@ def root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_scenario_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed expectations.  Rows whose keyword text is not a JSON array are
+    counted (one aggregate over the specs) and reported: they require no
+    keywords, which engineers usually did not mean."""
+    unparsed = validation.count_unparsed_keywords(tables.read_raw_specs(spark, data_dir)).first()[0]
+    if unparsed:
+        log.warning("%d expectation rows have keyword text that is not a JSON array; they require no keywords", unparsed)
     return _specs(spark, data_dir)
 
 

@@ -92,6 +92,24 @@ def escalation_candidates(
         rule_spread.cast("long").alias("unique_rule_violations"),
         F.count_distinct("cell_id").alias("affected_cells"),
     )
+    return _rank_candidates(per_series, verdicts, s)
+
+
+def escalation_from_judged(judged: DataFrame, s: EscalationSettings = EscalationSettings()) -> DataFrame:
+    """Candidates from verdicts judged with ``profile_series(escalation=True)``
+    and ``keep_profile``: the counts come from the same aggregate pass as the
+    verdicts, so the analyzed rows are read once."""
+    rule_spread = sum((F.when(F.col(f"fired_{label}"), 1).otherwise(0) for label in RULE_LABELS), F.lit(0))
+    per_series = judged.where(F.col("anomaly_count") > 0).select(
+        "scenario_id",
+        "anomaly_count",
+        rule_spread.cast("long").alias("unique_rule_violations"),
+        "affected_cells",
+    )
+    return _rank_candidates(per_series, judged, s)
+
+
+def _rank_candidates(per_series: DataFrame, verdicts: DataFrame, s: EscalationSettings) -> DataFrame:
     v = verdicts.select(
         "scenario_id",
         F.col("final_result").alias("_verdict"),

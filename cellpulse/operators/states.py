@@ -150,23 +150,24 @@ def warning_streaks(
         F.max(F.col("_start_pos").isNull()).alias("_continues"),
         F.max("_slice_last").alias("_open"),
     )
-    cols = [*keys, "state", "streak_start", "streak_length", "cell_id"]
-    inner = pieces.where(~F.col("_continues") & ~F.col("_open")).select(*cols)
-    edge = pieces.where(F.col("_continues") | F.col("_open"))
-    by_series = Window.partitionBy(*keys).orderBy("_first_pos")
-    stitched = (
-        edge.withColumn("_run", F.sum(F.when(F.col("_continues"), 0).otherwise(1)).over(by_series))
-        .groupBy(*keys, "_run")
+    # Pieces touching a slice edge (at most two per slice) share one window
+    # partition per series and are numbered into runs there; every other
+    # piece is a whole run and stays in its own slice's partition.  One pass,
+    # so the analysis under the pieces is computed once.
+    edge = F.col("_continues") | F.col("_open")
+    group = F.when(edge, F.lit(-1)).otherwise(F.col(SLICE)).cast("long")
+    staged = pieces.withColumn("_group", group)
+    in_group = Window.partitionBy(*keys, "_group").orderBy("_first_pos")
+    run = F.when(edge, F.sum(F.when(F.col("_continues"), 0).otherwise(1)).over(in_group)).otherwise(F.col("_first_pos"))
+    return (
+        staged.withColumn("_run", run)
+        .groupBy(*keys, "_group", "_run")
         .agg(
             F.min_by("state", "_first_pos").alias("state"),
             F.min_by("streak_start", "_first_pos").alias("streak_start"),
             F.sum("streak_length").alias("streak_length"),
             F.min_by("cell_id", "_first_pos").alias("cell_id"),
         )
-        .select(*cols)
-    )
-    return (
-        inner.unionByName(stitched)
         .where(F.col("streak_length") >= min_length)
         .select(*keys, "state", "streak_start", F.col("streak_length").cast("long"), "cell_id")
     )

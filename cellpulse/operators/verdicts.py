@@ -61,19 +61,34 @@ def fired(label: str) -> str:
     return f"fired_{label}"
 
 
-def profile_series(analyzed: DataFrame, layout: SeriesLayout = SeriesLayout()) -> DataFrame:
+ESCALATION_COUNTS = ("anomaly_count", "affected_cells")
+
+
+def profile_series(
+    analyzed: DataFrame, layout: SeriesLayout = SeriesLayout(), escalation: bool = False
+) -> DataFrame:
     """Per series: state counts, exact ratios, rule families that fired.
 
     Needs ``state`` and the ``r_<label>`` rule booleans.  Also keeps one
     ``fired_<label>`` boolean per rule for the reason list and root cause.
+    With ``escalation`` the same pass also counts anomalous rows and the
+    distinct cells they touch (``ESCALATION_COUNTS``).
     """
     keys = list(layout.keys)
+    extra = []
+    if escalation:
+        anomalous = F.col("anomaly_flag") == 1
+        extra = [
+            count_where(anomalous).alias("anomaly_count"),
+            F.count_distinct(F.when(anomalous, F.col("cell_id"))).cast("long").alias("affected_cells"),
+        ]
     agg = analyzed.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_count"),
         count_where(F.col("state") == BLACKOUT).alias("fail_count"),
         count_where(F.col("state") == RED).alias("critical_count"),
         count_where(F.col("state") == YELLOW).alias("warning_count"),
         *[F.bool_or(F.col(rule_column(label))).alias(fired(label)) for label in RULE_LABELS],
+        *extra,
     )
 
     def f(label: str) -> Column:
@@ -94,6 +109,7 @@ def profile_series(analyzed: DataFrame, layout: SeriesLayout = SeriesLayout()) -
         f("measurement_loss").alias("has_measurement_loss"),
         f("interference_event").alias("has_interference"),
         *[fired(label) for label in RULE_LABELS],
+        *[c for c in ESCALATION_COUNTS if c in agg.columns],
     )
 
 
@@ -210,6 +226,7 @@ def judge(profile: DataFrame, settings: VerdictSettings = VerdictSettings(), kee
         extra = [F.col(c).alias(f"exact_{c}") for c in ("fail_ratio", "critical_ratio", "warning_ratio")]
         extra += [c for c in PROFILE_COLUMNS if c.startswith("has_")]
         extra += [fired(label) for label in RULE_LABELS]
+        extra += [c for c in ESCALATION_COUNTS if c in profile.columns]
         return out.select(*base, *extra)
     return out.select(*base)
 

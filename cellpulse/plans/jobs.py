@@ -197,15 +197,19 @@ def release_gate_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.release_gate_board(validation.validate(_specs(spark, data_dir), judged), judged)
 
 
+def _judged_for_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts plus escalation counts from one aggregate pass."""
+    profile = verdicts.profile_series(_analyzed(spark, data_dir), DEFAULT.layout, escalation=True)
+    return verdicts.judge(profile, DEFAULT.verdicts, keep_profile=True)
+
+
 def escalation_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    analyzed = _analyzed(spark, data_dir)
-    return health_checks.escalation_candidates(analyzed, _judged(analyzed))
+    return health_checks.escalation_from_judged(_judged_for_escalation(spark, data_dir))
 
 
 def escalation_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    analyzed = _analyzed(spark, data_dir)
-    judged = _judged(analyzed)
-    return health_checks.escalation_status(health_checks.escalation_candidates(analyzed, judged), judged)
+    judged = _judged_for_escalation(spark, data_dir)
+    return health_checks.escalation_status(health_checks.escalation_from_judged(judged), judged)
 
 
 # ---------------------------------------------------------------- views
@@ -398,11 +402,10 @@ def batch_health_checks(
     run_time = run_time or _dt.datetime.now().replace(microsecond=0)
     target = target or f"{output_dir(spark, data_dir)}/batch"
     rows = canonical_rows(_delivered(spark, data_dir), DEFAULT.layout, health_checks.CELL_SUMMARY_INPUT, positions=False)
-    analyzed = _analyzed(spark, data_dir)
     summary = _publish_and_read(health_checks.cell_kpi_summary(rows), f"{target}/cell_kpi_summary")
     violations = _publish_and_read(health_checks.sla_violations(summary), f"{target}/sla_violations")
     candidates = _publish_and_read(
-        health_checks.escalation_candidates(analyzed, _judged(analyzed)), f"{target}/escalation_candidates"
+        health_checks.escalation_from_judged(_judged_for_escalation(spark, data_dir)), f"{target}/escalation_candidates"
     )
     recon = _publish_and_read(health_checks.reconciliation(rows, summary), f"{target}/reconciliation")
     return health_checks.batch_summary(run_time, summary, violations, candidates, recon)

@@ -57,3 +57,16 @@ def test_verdicts_do_not_depend_on_slicing(delivered):
 
     bad = diff(_pd(judged(SMALL)), _pd(judged(DEFAULT)))
     assert not bad, bad[:3]
+
+
+def test_escalation_from_one_pass_equals_two_passes(delivered):
+    from cellpulse.operators import health_checks
+
+    analyzed = analyze(delivered, DEFAULT, keep_rules=True)
+    two = health_checks.escalation_candidates(analyzed, verdicts.judge(verdicts.profile_series(analyzed)))
+    one = health_checks.escalation_from_judged(
+        verdicts.judge(verdicts.profile_series(analyzed, escalation=True), keep_profile=True)
+    )
+    bad = diff(_pd(one), _pd(two))
+    assert not bad, bad[:3]
+    assert one.count() > 0

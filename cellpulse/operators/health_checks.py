@@ -99,14 +99,36 @@ def escalation_from_judged(judged: DataFrame, s: EscalationSettings = Escalation
     """Candidates from verdicts judged with ``profile_series(escalation=True)``
     and ``keep_profile``: the counts come from the same aggregate pass as the
     verdicts, so the analyzed rows are read once."""
+    return _candidates_with_reason(judged, s).drop("final_reason")
+
+
+def escalation_status_from_judged(judged: DataFrame, s: EscalationSettings = EscalationSettings()) -> DataFrame:
+    """``escalation_status`` in the same single pass (no join back to verdicts)."""
+    return _candidates_with_reason(judged, s).select(
+        "scenario_id",
+        "priority_score",
+        "priority",
+        "anomaly_count",
+        "affected_cells",
+        "escalation_status",
+        "final_result",
+        "final_reason",
+        F.col("recommended_action").alias("recommended_action_actual"),
+    )
+
+
+def _candidates_with_reason(judged: DataFrame, s: EscalationSettings) -> DataFrame:
     rule_spread = sum((F.when(F.col(f"fired_{label}"), 1).otherwise(0) for label in RULE_LABELS), F.lit(0))
     per_series = judged.where(F.col("anomaly_count") > 0).select(
         "scenario_id",
         "anomaly_count",
         rule_spread.cast("long").alias("unique_rule_violations"),
         "affected_cells",
+        F.col("final_result").alias("_verdict"),
+        F.col("recommended_action_actual").alias("_action"),
+        "final_reason",
     )
-    return _rank_candidates(per_series, judged, s)
+    return _scored(per_series, s)
 
 
 def _rank_candidates(per_series: DataFrame, verdicts: DataFrame, s: EscalationSettings) -> DataFrame:
@@ -115,13 +137,19 @@ def _rank_candidates(per_series: DataFrame, verdicts: DataFrame, s: EscalationSe
         F.col("final_result").alias("_verdict"),
         F.col("recommended_action_actual").alias("_action"),
     )
-    joined = per_series.join(v, "scenario_id", "left").select(
+    return _scored(per_series.join(v, "scenario_id", "left"), s).drop("final_reason")
+
+
+def _scored(per_series: DataFrame, s: EscalationSettings) -> DataFrame:
+    carried = ["final_reason"] if "final_reason" in per_series.columns else []
+    joined = per_series.select(
         "scenario_id",
         "anomaly_count",
         "unique_rule_violations",
         F.col("affected_cells").cast("long").alias("affected_cells"),
         F.coalesce(F.col("_verdict"), F.lit("UNKNOWN")).alias("final_result"),
         F.coalesce(F.col("_action"), F.lit("UNKNOWN")).alias("recommended_action"),
+        *carried,
     )
     kept = joined.where((F.col("anomaly_count") >= s.min_anomalies) | (F.col("final_result") == FAIL))
     score = (

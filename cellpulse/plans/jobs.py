@@ -208,8 +208,7 @@ def escalation_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def escalation_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    judged = _judged_for_escalation(spark, data_dir)
-    return health_checks.escalation_status(health_checks.escalation_from_judged(judged), judged)
+    return health_checks.escalation_status_from_judged(_judged_for_escalation(spark, data_dir))
 
 
 # ---------------------------------------------------------------- views

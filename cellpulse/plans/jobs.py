@@ -85,8 +85,7 @@ def upsert_measurements(spark: SparkSession, data_dir: str, target: str | None =
     merged_input = incoming if earlier is None else incoming.unionByName(tables.conform(earlier, tables.DELIVERY_SCHEMA))
     merged = canonical_rows(merged_input, DEFAULT.layout, positions=False)
     columns = [f.name for f in tables.DELIVERY_SCHEMA.fields]
-    path = store.publish(merged.select(*columns), target)
-    return spark.read.parquet(path)
+    return store.publish_and_read(merged.select(*columns), target)
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +111,7 @@ def warning_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def analyze_measurements(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the analyzed table (replacing the previous one whole)."""
     target = target or f"{output_dir(spark, data_dir)}/analyzed"
-    path = store.publish(_analyzed(spark, data_dir).select(*ANALYZED_COLUMNS, POS), target)
-    return analyzed_view(spark.read.parquet(path))
+    return analyzed_view(store.publish_and_read(_analyzed(spark, data_dir).select(*ANALYZED_COLUMNS, POS), target))
 
 
 def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,8 +182,7 @@ def _validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_expectations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     target = target or f"{output_dir(spark, data_dir)}/validation"
-    path = store.publish(_validation(spark, data_dir), target)
-    return spark.read.parquet(path)
+    return store.publish_and_read(_validation(spark, data_dir), target)
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,8 +306,7 @@ def _spc_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spc_analysis(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     target = target or f"{output_dir(spark, data_dir)}/spc_analysis"
-    path = store.publish(_spc_analysis(spark, data_dir), target)
-    return spark.read.parquet(path)
+    return store.publish_and_read(_spc_analysis(spark, data_dir), target)
 
 
 def spc_summary(
@@ -357,11 +353,11 @@ def dq_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_assessment(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Scorecard; the four detail tables and the scorecard are published.
 
-    The one-row counts are computed once and checkpointed to the shared
-    checkpoint folder, so the five tables cost one scan of the input.
+    The one-row counts are computed once and stored with the results, so
+    the five tables cost one scan of the input.
     """
     target = target or f"{output_dir(spark, data_dir)}/dq"
-    counts = _dq_counts(spark, data_dir).checkpoint(eager=True)
+    counts = _publish_and_read(_dq_counts(spark, data_dir), f"{target}/counts")
     for name, table in (
         ("completeness", quality.completeness(counts)),
         ("consistency", quality.consistency(counts)),
@@ -369,8 +365,7 @@ def dq_assessment(spark: SparkSession, data_dir: str, target: str | None = None)
         ("accuracy", quality.accuracy(counts)),
     ):
         store.publish(table, f"{target}/{name}")
-    path = store.publish(quality.scorecard(counts), f"{target}/scorecard")
-    return spark.read.parquet(path)
+    return store.publish_and_read(quality.scorecard(counts), f"{target}/scorecard")
 
 
 # ---------------------------------------------------------------- batch checks
@@ -411,7 +406,7 @@ def batch_health_checks(
 
 
 def _publish_and_read(df: DataFrame, table_dir: str) -> DataFrame:
-    return df.sparkSession.read.parquet(store.publish(df, table_dir))
+    return store.publish_and_read(df, table_dir)
 
 
 # ---------------------------------------------------------------- reports

@@ -85,6 +85,8 @@ def _write(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
         writer = writer.option("encoding", "UTF-8")
     writer.save(path)
     schema = RESULT_FORMATS.get(path.rsplit("/", 1)[-1], (fmt, None))[1]
+    if schema is None and fmt == "parquet":
+        schema = df.schema
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
@@ -113,7 +115,8 @@ def execute_run(
     analyzed = _write(analyzed_full, f"{run}/analyze_measurements")
     out["analyze_measurements"] = analyzed.select(*ANALYZED_COLUMNS)
 
-    judged = _write(jobs._judged(analyzed), f"{run}/_judged_profile")
+    profile = verdicts.profile_series(analyzed, escalation=True)
+    judged = _write(verdicts.judge(profile, keep_profile=True), f"{run}/_judged_profile")
     out["judge_series"] = _write(judged.select(*verdicts.VERDICT_COLUMNS), f"{run}/judge_series")
 
     specs = jobs._specs(spark, data_dir)
@@ -128,7 +131,8 @@ def execute_run(
     causes = _write(diagnosis.root_causes(judged), f"{run}/root_cause")
     out["root_cause"] = causes
 
-    counts = quality.quality_counts(jobs._delivered(spark, data_dir)).checkpoint(eager=True)
+    # One aggregate pass over the raw deliveries, stored, then read by the five tables.
+    counts = _write(quality.quality_counts(jobs._delivered(spark, data_dir)), f"{run}/_dq_counts")
     for name, table in (
         ("dq_completeness", quality.completeness(counts)),
         ("dq_consistency", quality.consistency(counts)),
@@ -140,7 +144,7 @@ def execute_run(
 
     summary = _write(health_checks.cell_kpi_summary(analyzed), f"{run}/cell_kpi_summary")
     violations = _write(health_checks.sla_violations(summary), f"{run}/sla_violations")
-    candidates = _write(health_checks.escalation_candidates(analyzed, judged), f"{run}/escalation_candidates")
+    candidates = _write(health_checks.escalation_from_judged(judged), f"{run}/escalation_candidates")
     recon = _write(health_checks.reconciliation(analyzed, summary), f"{run}/reconciliation")
     out.update(cell_kpi_summary=summary, sla_violations=violations, escalation_candidates=candidates, reconciliation=recon)
     out["batch_health_checks"] = _write(
@@ -194,10 +198,10 @@ def reload_result_database(spark: SparkSession, data_dir: str, url: str | None =
     ``row_count`` is the number of rows of each stored projection; the load
     itself is skipped (with a warning) when no database is reachable.
     """
-    analyzed = jobs._analyzed(spark, data_dir)
-    jobs.output_dir(spark, data_dir)  # makes sure a checkpoint folder is set
-    analyzed = analyzed.checkpoint(eager=True)
-    judged = jobs._judged(analyzed).checkpoint(eager=True)
+    staging = f"{jobs.output_dir(spark, data_dir)}/reload/v={store.new_version()}"
+    analyzed = _write(jobs._analyzed(spark, data_dir), f"{staging}/analyzed")
+    profile = verdicts.profile_series(analyzed, escalation=True)
+    judged = _write(verdicts.judge(profile, keep_profile=True), f"{staging}/judged")
     val = validation.validate(jobs._specs(spark, data_dir), judged)
     limits = tables.read_spec_limits(spark, data_dir)
     summary = health_checks.cell_kpi_summary(analyzed)
@@ -208,7 +212,7 @@ def reload_result_database(spark: SparkSession, data_dir: str, url: str | None =
         "spc_analysis": spc.spc_analysis(spc.kpi_points(analyzed, limits), limits),
         "root_cause_analysis": diagnosis.root_causes(judged),
         "batch_kpi_summary": summary,
-        "batch_escalation_candidates": health_checks.escalation_candidates(analyzed, judged),
+        "batch_escalation_candidates": health_checks.escalation_from_judged(judged),
         "dq_assessment": quality.scorecard(quality.quality_counts(jobs._delivered(spark, data_dir))),
     }
     loaded, projections = jdbc.reload_tables(spark, results, url)

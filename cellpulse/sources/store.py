@@ -61,6 +61,13 @@ def publish(
     return target
 
 
+def publish_and_read(df: DataFrame, table_dir: str, **options: str) -> DataFrame:
+    """Publish ``df`` as Parquet and return the stored version, read with
+    the known schema (no footer-reading job to infer it)."""
+    path = publish(df, table_dir, **options)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def latest_path(spark: SparkSession, table_dir: str) -> str | None:
     marked = versions(spark, table_dir)
     return f"{table_dir}/v={marked[-1]}" if marked else None

@@ -222,7 +222,7 @@ def _process(batch: DataFrame, epoch_id: int, state_dir: str, settings: Settings
 
     version = store.new_version()
     tag = F.lit(version).alias(VERSION)
-    new_rows = spark.read.parquet(store.publish(analyzed.select(*ROW_COLUMNS, tag), _dir(state_dir, "rows"), version=version))
+    new_rows = store.publish_and_read(analyzed.select(*ROW_COLUMNS, tag), _dir(state_dir, "rows"), version=version)
 
     new_counts = new_rows.groupBy(*keys).agg(*_counts())
     base = profiles.select(*keys, *[F.col(c).alias(f"_p_{c}") for c in COUNT_COLUMNS])

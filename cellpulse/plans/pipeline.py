@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from ..operators import diagnosis, health_checks, quality, reports, spc, validation, verdicts
 from ..operators.analysis import ANALYZED_COLUMNS, RULE_COLUMNS
 from ..operators.series import POS
-from ..sources import jdbc, store, tables
+from ..sources import files, jdbc, store, tables
 from . import jobs
 
 log = logging.getLogger(__name__)
@@ -104,8 +104,13 @@ def execute_run(
     target: str | None = None,
     max_reports: int | None = None,
     database_url: str | None = None,
+    csv_dir: str | None = None,
 ) -> tuple[str, dict[str, DataFrame]]:
-    """Compute and write every result of one run; return the run folder and results."""
+    """Compute and write every result of one run; return the run folder and results.
+
+    With ``csv_dir`` each result is also written there as CSV with a header
+    row (one folder per result), for tools that read only CSV.
+    """
     run_time = run_time or _dt.datetime.now().replace(microsecond=0)
     base = target or runs_dir(spark, data_dir)
     version, run = store.begin_run(base)
@@ -162,6 +167,9 @@ def execute_run(
     out["merge_model_reports"] = _write(merged, f"{run}/merge_model_reports", "json")
 
     store.finish_run(spark, base, version)
+    if csv_dir:
+        for name, df in out.items():
+            files.write_csv(df, f"{csv_dir}/{name}")
     if database_url:
         jdbc.reload_tables(spark, _database_results(out), database_url)
     return run, out

@@ -52,9 +52,25 @@ def _moments(points: DataFrame) -> DataFrame:
         F.avg("value").alias("_mean"),
         F.stddev_samp("value").alias("_s"),
         F.stddev_pop("value").alias("_p"),
+        F.max(POS).alias("_last"),
     )
 
 
+def _limit_columns() -> list[Column]:
+    mean = F.col("_mean")
+    sigma = F.coalesce(F.col("_s"), F.lit(0.0))
+    return [
+        round_half_even(mean, 4).alias("mean"),
+        round_half_even(sigma, 4).alias("sigma"),
+        round_half_even(mean + 3 * sigma, 4).alias("ucl"),
+        round_half_even(mean - 3 * sigma, 4).alias("lcl"),
+        round_half_even(mean + 2 * sigma, 4).alias("ucl_2sigma"),
+        round_half_even(mean - 2 * sigma, 4).alias("lcl_2sigma"),
+        round_half_even(mean + sigma, 4).alias("ucl_1sigma"),
+        round_half_even(mean - sigma, 4).alias("lcl_1sigma"),
+    ]
+
+
 def _index(mean: Column, s: Column, lsl: Column, usl: Column, n: Column) -> Column:
     ok = (n > 0) & s.isNotNull() & (s != 0) & (usl > lsl)
     value = F.least(usl - mean, mean - lsl) / (F.lit(3.0) * s)
@@ -76,20 +92,7 @@ def capability(points: DataFrame, limits: DataFrame) -> DataFrame:
 def control_limits(points: DataFrame) -> DataFrame:
     """Centre line and 1, 2, 3 sigma bands, each rounded to 4 decimals."""
     m = _moments(points).where(F.col("n") > 0)
-    mean = F.col("_mean")
-    sigma = F.coalesce(F.col("_s"), F.lit(0.0))
-    return m.select(
-        "scenario_id",
-        "param",
-        round_half_even(mean, 4).alias("mean"),
-        round_half_even(sigma, 4).alias("sigma"),
-        round_half_even(mean + 3 * sigma, 4).alias("ucl"),
-        round_half_even(mean - 3 * sigma, 4).alias("lcl"),
-        round_half_even(mean + 2 * sigma, 4).alias("ucl_2sigma"),
-        round_half_even(mean - 2 * sigma, 4).alias("lcl_2sigma"),
-        round_half_even(mean + sigma, 4).alias("ucl_1sigma"),
-        round_half_even(mean - sigma, 4).alias("lcl_1sigma"),
-    )
+    return m.select("scenario_id", "param", *_limit_columns())
 
 
 def run_rules(points: DataFrame, limits_table: DataFrame, layout: SeriesLayout = SeriesLayout()) -> DataFrame:
@@ -103,14 +106,20 @@ def run_rules(points: DataFrame, limits_table: DataFrame, layout: SeriesLayout =
     # join key includes the slice: a long series meets its baseline in many
     # tasks, and the join's partitioning is the one the windows need.
     base = per_slice(limits_table, points, keys, layout.window_chunk).select(
-        *keys,
-        SLICE,
-        F.col("mean").alias("_m"),
-        F.when(F.col("sigma") == 0, F.lit(ZERO_SIGMA)).otherwise(F.col("sigma")).alias("_sd"),
+        *keys, SLICE, F.col("mean").alias("_m"), F.col("sigma").alias("_sigma")
     )
-    z = (F.col("value") - F.col("_m")) / F.col("_sd")
+    flags = _flag_points(points, base, layout)
+    return flags.select("scenario_id", "param", "timestamp", POS, "value", "z", *RUN_RULES, "ooc_any")
+
+
+def _flag_points(points: DataFrame, base: DataFrame, layout: SeriesLayout) -> DataFrame:
+    """Points joined to ``base`` (keys, slice, ``_m``, ``_sigma``, anything
+    else to carry) and flagged by the eight rules over position slices."""
+    keys = ["scenario_id", "param"]
+    sd = F.when(F.col("_sigma") == 0, F.lit(ZERO_SIGMA)).otherwise(F.col("_sigma"))
+    z = (F.col("value") - F.col("_m")) / sd
     ctx = with_context(points, RUN_RULE_LOOKBACK, layout)
-    ctx = ctx.join(base, [*keys, SLICE], "left").withColumn("z", z).drop("_m", "_sd")
+    ctx = ctx.join(base, [*keys, SLICE], "left").withColumn("z", z).drop("_m", "_sigma")
     w = slice_window(layout, extra_keys=("param",))
     prev = F.lag("value").over(w)
     df = ctx.withColumn("_up", F.coalesce(F.col("value") > prev, F.lit(False))).withColumn(
@@ -139,8 +148,7 @@ def run_rules(points: DataFrame, limits_table: DataFrame, layout: SeriesLayout =
     for name, pred in rules.items():
         df = df.withColumn(name, F.when(pred, F.lit(1)).otherwise(F.lit(0)))
     df = df.withColumn("ooc_any", F.greatest(*[F.col(r) for r in RUN_RULES]))
-    df = drop_context(df)
-    return df.select("scenario_id", "param", "timestamp", POS, "value", "z", *RUN_RULES, "ooc_any")
+    return drop_context(df)
 
 
 def rule_points(flags: DataFrame, rule: str) -> DataFrame:
@@ -148,30 +156,50 @@ def rule_points(flags: DataFrame, rule: str) -> DataFrame:
 
 
 def spc_analysis(points: DataFrame, limits: DataFrame, layout: SeriesLayout = SeriesLayout()) -> DataFrame:
-    """Per series and KPI: Cpk, Ppk, limits and run-rule counts."""
-    cl = control_limits(points)
-    cap = capability(points, limits)
-    flags = run_rules(points, cl, layout)
-    counts = flags.groupBy("scenario_id", "param").agg(
+    """Per series and KPI: Cpk, Ppk, limits and run-rule counts.
+
+    One chain: moments per (series, KPI), the baseline with limits and
+    capability listed per position slice, the flagged points carrying it,
+    then one aggregate of the flags.  The points are read twice (moments
+    and flags), not once per output column group.
+    """
+    keys = ["scenario_id", "param"]
+    m = _moments(points).where(F.col("n") > 0).join(F.broadcast(limits), "param", "inner")
+    mean, lsl, usl, n = F.col("_mean"), F.col("lsl"), F.col("usl"), F.col("n")
+    summary = [
+        _index(mean, F.col("_s"), lsl, usl, n).alias("cpk"),
+        _index(mean, F.col("_p"), lsl, usl, n).alias("ppk"),
+        *_limit_columns(),
+    ]
+    names = ["cpk", "ppk", *LIMIT_COLUMNS]
+    slices = F.sequence(F.lit(0).cast("long"), floor_div(F.col("_last"), layout.window_chunk))
+    base = m.select(*keys, F.explode(slices).alias(SLICE), *summary).select(
+        *keys,
+        SLICE,
+        *[F.col(c).alias(f"_b_{c}") for c in names],
+        F.col("mean").alias("_m"),
+        F.col("sigma").alias("_sigma"),
+    )
+    flags = _flag_points(points, base, layout)
+    # The carried values are constant per key; max of a double keeps the
+    # aggregate hash-based (no sort).
+    counts = flags.groupBy(*keys).agg(
+        F.max(F.col("_b_mean").isNotNull()).alias("_has_base"),
+        *[F.max(f"_b_{c}").alias(c) for c in names],
         F.sum("ooc_any").cast("long").alias("ooc_count"),
         *[F.sum(r).cast("long").alias(r) for r in RUN_RULES],
     )
-    return (
-        cl.join(cap, ["scenario_id", "param"], "left")
-        .join(counts, ["scenario_id", "param"], "left")
-        .select(
-            "scenario_id",
-            "param",
-            "cpk",
-            "ppk",
-            F.coalesce(F.col("ooc_count"), F.lit(0)).cast("long").alias("ooc_count"),
-            F.coalesce(F.col("rule1_beyond_3sigma"), F.lit(0)).cast("long").alias("rule1_count"),
-            "ucl",
-            "lcl",
-            "mean",
-            "sigma",
-            *[F.coalesce(F.col(r), F.lit(0)).cast("long").alias(r) for r in RUN_RULES],
-        )
+    return counts.where(F.col("_has_base")).select(
+        *keys,
+        "cpk",
+        "ppk",
+        "ooc_count",
+        F.col("rule1_beyond_3sigma").alias("rule1_count"),
+        "ucl",
+        "lcl",
+        "mean",
+        "sigma",
+        *RUN_RULES,
     )
 
 

@@ -100,3 +100,28 @@ def test_risk_classes(spark):
     )
     got = {r["scenario_id"]: r["capability"] for r in spc.risk_summary(df).collect()}
     assert got == {"A": "CAPABLE", "B": "CAPABLE", "C": "MARGINAL", "D": "INCAPABLE", "E": "INCAPABLE"}
+
+
+@pytest.mark.parametrize("layout", [DEFAULT.layout, SMALL], ids=["whole", "sliced"])
+def test_analysis_equals_its_parts(spark, layout):
+    """The fused per-series summary equals limits, capability and rule counts
+    computed separately."""
+    series_rows = canonical_rows(generated.frame(spark, _rows()), layout)
+    limits = _limits(spark)
+    points = spc.kpi_points(series_rows, limits)
+    cl = spc.control_limits(points)
+    cap = {(r["scenario_id"], r["param"]): r for r in spc.capability(points, limits).collect()}
+    flags = spc.run_rules(points, cl, layout).collect()
+    counts = {}
+    for f in flags:
+        c = counts.setdefault((f["scenario_id"], f["param"]), {r: 0 for r in (*spc.RUN_RULES, "ooc_any")})
+        for r in (*spc.RUN_RULES, "ooc_any"):
+            c[r] += f[r]
+    limits_by = {(r["scenario_id"], r["param"]): r for r in cl.collect()}
+    got = {(r["scenario_id"], r["param"]): r for r in spc.spc_analysis(points, limits, layout).collect()}
+    assert set(got) == set(limits_by)
+    for key, g in got.items():
+        assert (g["cpk"], g["ppk"]) == (cap[key]["cpk"], cap[key]["ppk"])
+        assert (g["mean"], g["sigma"], g["ucl"], g["lcl"]) == tuple(limits_by[key][c] for c in ("mean", "sigma", "ucl", "lcl"))
+        assert g["ooc_count"] == counts[key]["ooc_any"] and g["rule1_count"] == counts[key]["rule1_beyond_3sigma"]
+        assert all(g[r] == counts[key][r] for r in spc.RUN_RULES)

@@ -65,7 +65,7 @@ SCHEMAS = {
     "profiles": "scenario_id string, "
     + ", ".join(f"{c} bigint" for c in COUNT_COLUMNS)
     + f", first_anomaly bigint, {VERSION} string",
-    "state_changes": "scenario_id string, timestamp bigint, previous_state string, state string, epoch bigint",
+    "state_changes": f"scenario_id string, timestamp bigint, previous_state string, state string, epoch bigint, {VERSION} string",
 }
 
 
@@ -252,7 +252,12 @@ def _process(batch: DataFrame, epoch_id: int, state_dir: str, settings: Settings
         .join(old_suffix.select(*keys, order, F.col("state").alias("_before")), [*keys, order], "left")
         .where(F.col("_before").isNull() | (F.col("_before") != F.col("state")))
         .select(
-            *keys, order, F.col("_before").alias("previous_state"), "state", F.lit(epoch_id).cast("long").alias("epoch")
+            *keys,
+            order,
+            F.col("_before").alias("previous_state"),
+            "state",
+            F.lit(epoch_id).cast("long").alias("epoch"),
+            tag,
         )
     )
     store.publish(changes, _dir(state_dir, "state_changes"), version=version)
@@ -308,9 +313,15 @@ def anomaly_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     return rows.where(F.col("anomaly_flag") == 1).select("scenario_id", "timestamp", "anomaly_reason")
 
 
-def state_changes(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """Every state change emitted so far, with the micro-batch that made it."""
-    return _read(spark, state_dir, "state_changes")
+def state_changes(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every state change emitted so far, with the micro-batch that made it
+    (changes of a batch that stopped before completing are left out)."""
+    changes = _read(spark, state_dir, "state_changes")
+    covered = _read(spark, state_dir, "covered")
+    if changes is None or covered is None:
+        return _empty(spark, "state_changes")
+    done = covered.select(VERSION).distinct()
+    return changes.join(done, VERSION, "left_semi").drop(VERSION)
 
 
 def series_verdicts(spark: SparkSession, state_dir: str, settings: Settings = DEFAULT) -> DataFrame:

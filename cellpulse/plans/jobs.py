@@ -24,7 +24,7 @@ from ..operators.analysis import ANALYZED_COLUMNS, analyze, analyze_rows, analyz
 from ..operators.features import FEATURE_COLUMNS
 from ..operators.series import POS, canonical_rows
 from ..session import work_dir
-from ..sources import store, tables
+from ..sources import measurements, store, tables
 from ..sources.csv_lines import parse_lines
 
 log = logging.getLogger(__name__)
@@ -73,19 +73,10 @@ def _positioned_rows(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def upsert_measurements(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge delivered rows into the canonical measurement table.
-
-    The earlier canonical table (if any) and the new deliveries are merged
-    by the same canonical-row choice, so merging again changes nothing.
-    The merged table is published as a new version and returned.
-    """
-    target = target or f"{output_dir(spark, data_dir)}/measurements"
-    incoming = tables.conform(_delivered(spark, data_dir), tables.DELIVERY_SCHEMA)
-    earlier = store.read_latest(spark, target)
-    merged_input = incoming if earlier is None else incoming.unionByName(tables.conform(earlier, tables.DELIVERY_SCHEMA))
-    merged = canonical_rows(merged_input, DEFAULT.layout, positions=False)
-    columns = [f.name for f in tables.DELIVERY_SCHEMA.fields]
-    return store.publish_and_read(merged.select(*columns), target)
+    """Merge the delivered rows into the canonical measurement table (see
+    ``cellpulse.sources.measurements.merge_measurements``); returns the table."""
+    target = target or f"{output_dir(spark, data_dir)}/canonical_measurements"
+    return measurements.merge_measurements(_delivered(spark, data_dir), target)
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:

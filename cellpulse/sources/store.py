@@ -1,11 +1,15 @@
 """Published result tables in a shared folder.
 
-A table is a folder of versions.  Publishing writes a new version folder
+Most tables are folders of versions.  Publishing writes a new version folder
 with Spark's file committer, then creates an empty completion marker named
 after the version.  Readers take the newest marked version, so a run that
 stops part-way leaves the previous table in force, and a rerun simply
 publishes again.  Append tables read every marked version.  Nothing here
 deletes: earlier versions stay until an operator removes them.
+
+Large tables that are merged into (the canonical measurement table) are
+instead partitioned by a bucket column, and a merge rewrites only the
+buckets it touches (``replace_partitions``).
 """
 
 from __future__ import annotations
@@ -108,3 +112,26 @@ def begin_run(table_dir: str) -> tuple[str, str]:
 def finish_run(spark: SparkSession, table_dir: str, version: str) -> None:
     """Mark a run complete; readers then see all of its tables together."""
     _mark(spark, table_dir, version)
+
+
+def replace_partitions(df: DataFrame, table_dir: str, partition_col: str, schema) -> None:
+    """Write ``df`` into ``table_dir`` partitioned by ``partition_col``,
+    replacing only the partitions ``df`` has rows for.
+
+    ``df`` may read ``table_dir`` itself: it is first written to a staging
+    folder made for this call, which is then copied in with Spark's dynamic
+    partition overwrite and removed.  A stop before the copy leaves the table
+    as it was; a merge that is idempotent can simply be run again.
+    """
+    spark = df.sparkSession
+    staging = f"{table_dir}_staging/v={new_version()}"
+    df.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
+    staged = spark.read.schema(schema).parquet(staging)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(table_dir)
+    )
+    fs, p, _ = _hadoop(spark, staging)
+    fs.delete(p, True)

@@ -328,6 +328,82 @@ SELECT dimension, score,
 FROM scores
 """
 
+# Verdict and action per series, from the series profile (exact ratios).
+VERDICT_ACTION_SQL = f"""
+WITH p AS ({SERIES_PROFILE_SQL}),
+v AS (
+  SELECT *,
+    CASE WHEN fail_count > 0 OR warning_ratio >= 0.40 OR critical_ratio >= 0.02
+              OR (has_latency AND has_loss AND has_alarm) OR (has_latency AND has_interference) THEN 'FAIL'
+         WHEN critical_count > 0 OR warning_count > 0 THEN 'PASS_WITH_WARNING'
+         ELSE 'PASS' END AS final_result
+  FROM p
+)
+SELECT *,
+  CASE WHEN has_measurement_loss THEN 'CELL_SHUTDOWN'
+       WHEN final_result = 'FAIL' AND ((has_alarm AND has_interference) OR (fail_ratio >= 0.05 AND has_loss)
+            OR critical_ratio >= 0.10) THEN 'EMERGENCY_HALT'
+       WHEN final_result = 'FAIL' AND has_loss AND NOT has_latency THEN 'FIELD_INSPECTION'
+       WHEN final_result = 'FAIL' THEN 'NOC_ESCALATION'
+       WHEN final_result = 'PASS_WITH_WARNING' AND critical_ratio > 0 THEN 'PARAMETER_OPTIMIZATION'
+       WHEN final_result = 'PASS_WITH_WARNING' AND warning_ratio >= 0.03 THEN 'ENHANCED_MONITORING'
+       ELSE 'NO_ACTION' END AS recommended_action_actual
+FROM v
+"""
+
+ESCALATION_CANDIDATES_SQL = f"""
+WITH verdicts AS ({VERDICT_ACTION_SQL}),
+per_series AS (
+  SELECT scenario_id, count(*)::BIGINT AS anomaly_count,
+    (SELECT count(DISTINCT label) FROM (
+       SELECT unnest(string_split(a2.anomaly_reason, '|')) AS label FROM analyzed a2
+       WHERE a2.scenario_id = a.scenario_id AND a2.anomaly_flag = 1))::BIGINT AS unique_rule_violations,
+    count(DISTINCT cell_id)::BIGINT AS affected_cells
+  FROM analyzed a WHERE anomaly_flag = 1 GROUP BY scenario_id
+),
+joined AS (
+  SELECT s.scenario_id, s.anomaly_count, s.unique_rule_violations, s.affected_cells,
+    coalesce(v.final_result, 'UNKNOWN') AS final_result,
+    coalesce(v.recommended_action_actual, 'UNKNOWN') AS recommended_action
+  FROM per_series s LEFT JOIN verdicts v USING (scenario_id)
+  WHERE s.anomaly_count >= 3 OR v.final_result = 'FAIL'
+),
+scored AS (
+  SELECT *, ((CASE WHEN final_result = 'FAIL' THEN 50 ELSE 0 END)
+    + (CASE WHEN unique_rule_violations >= 3 THEN 30 ELSE 0 END)
+    + (CASE WHEN affected_cells >= 3 THEN 20 ELSE 0 END)
+    + least(anomaly_count, 50))::BIGINT AS priority_score
+  FROM joined
+)
+SELECT *,
+  CASE WHEN priority_score >= 80 THEN 'URGENT' WHEN priority_score >= 50 THEN 'HIGH'
+       WHEN priority_score >= 30 THEN 'MEDIUM' ELSE 'LOW' END AS priority,
+  'PENDING_REVIEW' AS escalation_status, 'T+2h' AS response_deadline
+FROM scored
+"""
+
+# Canonical rows: the chosen row of each (series, timestamp), received_at included;
+# rows tied on received_at and the KPIs are ordered by the other columns, smallest first.
+UPSERT_MEASUREMENTS_SQL = """
+SELECT "timestamp", measurement_time, measurement_hour, region_id, cell_id, sector_id, measurement_type,
+  cell_priority, neighbor_cell_id, scenario_id,
+  CASE WHEN isnan(latency_ms) THEN NULL ELSE latency_ms END AS latency_ms,
+  CASE WHEN isnan(jitter_ms) THEN NULL ELSE jitter_ms END AS jitter_ms,
+  CASE WHEN isnan(packet_loss_pct) THEN NULL ELSE packet_loss_pct END AS packet_loss_pct,
+  alarm_code, interference_flag, received_at
+FROM kpi_measurements
+WHERE scenario_id IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY scenario_id, "timestamp"
+  ORDER BY received_at DESC NULLS LAST,
+    CASE WHEN isnan(latency_ms) THEN NULL ELSE latency_ms END DESC NULLS LAST,
+    CASE WHEN isnan(jitter_ms) THEN NULL ELSE jitter_ms END DESC NULLS LAST,
+    CASE WHEN isnan(packet_loss_pct) THEN NULL ELSE packet_loss_pct END DESC NULLS LAST,
+    measurement_time NULLS FIRST, measurement_hour NULLS FIRST, region_id NULLS FIRST, cell_id NULLS FIRST,
+    sector_id NULLS FIRST, measurement_type NULLS FIRST, cell_priority NULLS FIRST, neighbor_cell_id NULLS FIRST,
+    alarm_code NULLS FIRST, interference_flag NULLS FIRST) = 1
+"""
+
 # Statements over the analyzed table, by query name.
 OVER_ANALYZED = {
     "detect_anomalies": DETECT_ANOMALIES_SQL,
@@ -352,11 +428,13 @@ OVER_ANALYZED = {
     "spc_control_limits": SPC_CONTROL_LIMITS_SQL,
     "spc_cpk": SPC_CPK_SQL,
     "spc_ppk": SPC_PPK_SQL,
+    "escalation_candidates": ESCALATION_CANDIDATES_SQL,
     **{f"rule_{label}": sql for label, sql in RULE_HITS_SQL.items()},
 }
 
 # Statements over the raw tables only, by query name.
 OVER_RAW = {
+    "upsert_measurements": UPSERT_MEASUREMENTS_SQL,
     "dq_completeness": DQ_COMPLETENESS_SQL,
     "dq_timeliness": DQ_TIMELINESS_SQL,
     "dq_assessment": DQ_ASSESSMENT_SQL,

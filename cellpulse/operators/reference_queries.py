@@ -382,6 +382,88 @@ SELECT *,
 FROM scored
 """
 
+_ACTION_RANK = (
+    "CASE {0} WHEN 'NO_ACTION' THEN 0 WHEN 'ENHANCED_MONITORING' THEN 1 WHEN 'PARAMETER_OPTIMIZATION' THEN 2 "
+    "WHEN 'FIELD_INSPECTION' THEN 3 WHEN 'NOC_ESCALATION' THEN 4 WHEN 'CELL_SHUTDOWN' THEN 5 "
+    "WHEN 'EMERGENCY_HALT' THEN 6 ELSE 0 END"
+)
+
+# Keywords: the string elements of a JSON array, else none.
+_KEYWORDS = (
+    "CASE WHEN json_valid(required_reason_keywords) AND json_type(required_reason_keywords) = 'ARRAY' "
+    "THEN list_transform(list_filter(json_extract(required_reason_keywords, '$[*]'), "
+    "lambda x: json_type(x) = 'VARCHAR'), lambda x: json_extract_string(x, '$')) ELSE []::VARCHAR[] END"
+)
+
+# Each expectation scored against its series verdict (all columns but the free-text detail).
+VALIDATION_CORE_SQL = f"""
+WITH verdicts AS ({VERDICT_ACTION_SQL}),
+labels AS (
+  SELECT scenario_id, list(DISTINCT label) AS all_reasons
+  FROM (SELECT scenario_id, unnest(string_split(anomaly_reason, '|')) AS label FROM analyzed WHERE anomaly_flag = 1)
+  GROUP BY scenario_id
+),
+v AS (
+  SELECT verdicts.scenario_id, final_result, recommended_action_actual,
+    {_r("warning_ratio", 3)} AS warning_ratio, {_r("critical_ratio", 3)} AS critical_ratio,
+    {_r("fail_ratio", 3)} AS fail_ratio, coalesce(labels.all_reasons, []::VARCHAR[]) AS all_reasons
+  FROM verdicts LEFT JOIN labels USING (scenario_id)
+),
+specs AS (
+  SELECT scenario_id, description, expected_final_result, allowed_warning_ratio, allowed_critical_ratio,
+    {_KEYWORDS} AS keywords, recommended_action AS expected_action
+  FROM scenario_specs
+),
+scored AS (
+  SELECT s.scenario_id, s.description, s.expected_final_result, v.final_result AS actual_final_result,
+    s.expected_action, v.recommended_action_actual AS actual_action,
+    ({_ACTION_RANK.format("v.recommended_action_actual")}) - ({_ACTION_RANK.format("s.expected_action")}) AS action_gap,
+    coalesce(s.expected_final_result = v.final_result, false) AS result_match,
+    coalesce(s.expected_action = v.recommended_action_actual, false) AS action_match,
+    len(list_filter(s.keywords, lambda k: NOT coalesce(list_bool_or(
+      list_transform(coalesce(v.all_reasons, []::VARCHAR[]), lambda l: contains(l, k))), false))) = 0 AS keyword_match,
+    coalesce(v.warning_ratio <= s.allowed_warning_ratio + 1e-9 AND v.critical_ratio <= s.allowed_critical_ratio + 1e-9,
+      false) AS ratio_match,
+    v.warning_ratio, v.critical_ratio, v.fail_ratio
+  FROM specs s LEFT JOIN v USING (scenario_id)
+),
+totals AS (
+  SELECT *, ((CASE WHEN result_match THEN 40 ELSE 0 END) + (CASE WHEN action_match THEN 25 ELSE 0 END)
+    + (CASE WHEN keyword_match THEN 20 ELSE 0 END) + (CASE WHEN ratio_match THEN 15 ELSE 0 END))::BIGINT
+    AS validation_score
+  FROM scored
+),
+matched AS (
+  SELECT *, result_match AND action_match AND keyword_match AND validation_score >= 85 AS overall_match FROM totals
+)
+SELECT *,
+  CASE WHEN actual_final_result = 'FAIL' THEN 'BLOCKED'
+       WHEN NOT overall_match OR actual_final_result IS NULL OR coalesce(critical_ratio > 0, false)
+            OR coalesce(fail_ratio > 0, false) THEN 'REVIEW_REQUIRED'
+       WHEN coalesce(warning_ratio >= 0.03, false) THEN 'MONITORING_REQUIRED'
+       ELSE 'READY' END AS release_gate
+FROM matched
+"""
+
+QUALITY_SUMMARY_SQL = f"""
+WITH val AS ({VALIDATION_CORE_SQL})
+SELECT count(*)::BIGINT AS scenario_total, count_if(overall_match)::BIGINT AS match_count,
+  (count(*) - count_if(overall_match))::BIGINT AS mismatch_count,
+  coalesce({_r("count_if(overall_match) / nullif(count(*), 0)", 3)}, 0.0) AS match_rate,
+  count_if(release_gate = 'READY')::BIGINT AS ready_count,
+  count_if(release_gate = 'MONITORING_REQUIRED')::BIGINT AS monitoring_required_count,
+  count_if(release_gate = 'REVIEW_REQUIRED')::BIGINT AS review_required_count,
+  count_if(release_gate = 'BLOCKED')::BIGINT AS blocked_count
+FROM val
+"""
+
+RELEASE_GATE_BOARD_SQL = f"""
+WITH val AS ({VALIDATION_CORE_SQL})
+SELECT scenario_id, release_gate, validation_score, overall_match, expected_final_result, actual_final_result,
+  actual_action AS recommended_action_actual, warning_ratio, critical_ratio, fail_ratio
+FROM val WHERE actual_final_result IS NOT NULL
+"""
+
 # Canonical rows: the chosen row of each (series, timestamp), received_at included;
 # rows tied on received_at and the KPIs are ordered by the other columns, smallest first.
 UPSERT_MEASUREMENTS_SQL = """
@@ -429,6 +511,8 @@ OVER_ANALYZED = {
     "spc_cpk": SPC_CPK_SQL,
     "spc_ppk": SPC_PPK_SQL,
     "escalation_candidates": ESCALATION_CANDIDATES_SQL,
+    "quality_summary": QUALITY_SUMMARY_SQL,
+    "release_gate_board": RELEASE_GATE_BOARD_SQL,
     **{f"rule_{label}": sql for label, sql in RULE_HITS_SQL.items()},
 }
 

@@ -243,6 +243,121 @@ GROUP BY scenario_id, param
 SPC_CPK_SQL = _capability("cpk", "stddev_samp")
 SPC_PPK_SQL = _capability("ppk", "stddev_pop")
 
+_RUN_RULE_NAMES = (
+    "rule1_beyond_3sigma",
+    "rule2_nine_same_side",
+    "rule3_six_monotone",
+    "rule4_fourteen_alternating",
+    "rule5_two_of_three_beyond_2sigma",
+    "rule6_four_of_five_beyond_1sigma",
+    "rule7_fifteen_within_1sigma",
+    "rule8_eight_beyond_1sigma_both",
+)
+
+
+def _cnt(pred: str, rows: int) -> str:
+    """Rows among this one and the ``rows - 1`` before it where ``pred`` holds."""
+    return (
+        f"sum(CASE WHEN coalesce({pred}, false) THEN 1 ELSE 0 END) OVER "
+        f"(PARTITION BY scenario_id, param ORDER BY \"timestamp\" ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW)"
+    )
+
+
+def _run_rules_sql(limits: str) -> str:
+    """Every point of each (series, KPI named in ``limits``) with z and the
+    eight run-rule flags, written as whole-series windows."""
+    points = "\nUNION ALL\n".join(
+        f"SELECT scenario_id, \"timestamp\", '{c}' AS param, {c} AS value FROM analyzed" for c in KPI_COLUMNS
+    )
+    return f"""
+WITH points AS (SELECT p.* FROM ({points}) p JOIN (SELECT DISTINCT param FROM {limits}) l USING (param)),
+base AS (
+  SELECT scenario_id, param, {_r("avg(value)", 4)} AS m, {_r("coalesce(stddev_samp(value), 0.0)", 4)} AS s
+  FROM points GROUP BY scenario_id, param HAVING count(value) > 0
+),
+scored AS (
+  SELECT p.*, (p.value - b.m) / (CASE WHEN b.s = 0 THEN 1e-9 ELSE b.s END) AS z,
+    row_number() OVER (PARTITION BY p.scenario_id, p.param ORDER BY p."timestamp") AS n,
+    coalesce(p.value > lag(p.value) OVER (PARTITION BY p.scenario_id, p.param ORDER BY p."timestamp"), false) AS up,
+    coalesce(p.value < lag(p.value) OVER (PARTITION BY p.scenario_id, p.param ORDER BY p."timestamp"), false) AS down
+  FROM points p LEFT JOIN base b USING (scenario_id, param)
+),
+flips AS (
+  SELECT *, coalesce(up <> lag(up) OVER (PARTITION BY scenario_id, param ORDER BY "timestamp"), false) AS flip
+  FROM scored
+),
+flagged AS (
+  SELECT scenario_id, param, "timestamp", value, z,
+    CASE WHEN coalesce(abs(z) > 3, false) THEN 1 ELSE 0 END AS rule1_beyond_3sigma,
+    CASE WHEN {_cnt("z > 0", 9)} = 9 OR {_cnt("z < 0", 9)} = 9 THEN 1 ELSE 0 END AS rule2_nine_same_side,
+    CASE WHEN {_cnt("up", 5)} = 5 OR {_cnt("down", 5)} = 5 THEN 1 ELSE 0 END AS rule3_six_monotone,
+    CASE WHEN n >= 14 AND {_cnt("flip", 12)} = 12 THEN 1 ELSE 0 END AS rule4_fourteen_alternating,
+    CASE WHEN n >= 3 AND ({_cnt("z > 2", 3)} >= 2 OR {_cnt("z < -2", 3)} >= 2) THEN 1 ELSE 0 END
+      AS rule5_two_of_three_beyond_2sigma,
+    CASE WHEN n >= 5 AND ({_cnt("z > 1", 5)} >= 4 OR {_cnt("z < -1", 5)} >= 4) THEN 1 ELSE 0 END
+      AS rule6_four_of_five_beyond_1sigma,
+    CASE WHEN {_cnt("abs(z) < 1", 15)} = 15 THEN 1 ELSE 0 END AS rule7_fifteen_within_1sigma,
+    CASE WHEN {_cnt("abs(z) > 1", 8)} = 8 THEN 1 ELSE 0 END AS rule8_eight_beyond_1sigma_both
+  FROM flips
+)
+SELECT *, greatest({", ".join(_RUN_RULE_NAMES)}) AS ooc_any FROM flagged
+"""
+
+
+_SPC_FLAGS_SQL = _run_rules_sql("spec_limits")
+
+SPC_RUN_RULES_SQL = f"SELECT * EXCLUDE (z) FROM ({_SPC_FLAGS_SQL})"
+
+SPC_RULE_SQL = {
+    name: f"SELECT scenario_id, param, \"timestamp\", value, z FROM ({_SPC_FLAGS_SQL}) WHERE {name} = 1"
+    for name in _RUN_RULE_NAMES
+}
+
+
+def _spc_analysis_sql(limits: str) -> str:
+    return f"""
+WITH flags AS ({_run_rules_sql(limits)}),
+counts AS (
+  SELECT scenario_id, param, sum(ooc_any)::BIGINT AS ooc_count,
+    {", ".join(f"sum({r})::BIGINT AS {r}" for r in _RUN_RULE_NAMES)}
+  FROM flags GROUP BY scenario_id, param
+),
+m AS (
+  SELECT p.scenario_id, p.param, avg(p.value) AS mu, coalesce(stddev_samp(p.value), 0.0) AS s,
+    stddev_samp(p.value) AS s_raw, stddev_pop(p.value) AS s_pop, count(p.value) AS n, max(l.lsl) AS lsl, max(l.usl) AS usl
+  FROM flags p JOIN {limits} l USING (param)
+  GROUP BY p.scenario_id, p.param HAVING count(p.value) > 0
+)
+SELECT m.scenario_id, m.param,
+  CASE WHEN s_raw IS NOT NULL AND s_raw <> 0 AND usl > lsl THEN {_r("least(usl - mu, mu - lsl) / (3 * s_raw)", 4)} END AS cpk,
+  CASE WHEN s_pop IS NOT NULL AND s_pop <> 0 AND usl > lsl THEN {_r("least(usl - mu, mu - lsl) / (3 * s_pop)", 4)} END AS ppk,
+  c.ooc_count, c.rule1_beyond_3sigma AS rule1_count,
+  {_r("mu + 3 * s", 4)} AS ucl, {_r("mu - 3 * s", 4)} AS lcl, {_r("mu", 4)} AS mean, {_r("s", 4)} AS sigma,
+  {", ".join(f"c.{r}" for r in _RUN_RULE_NAMES)}
+FROM m JOIN counts c USING (scenario_id, param)
+"""
+
+
+SPC_ANALYSIS_SQL = _spc_analysis_sql("spec_limits")
+
+SPC_SUMMARY_SQL = f"""
+WITH a AS ({_spc_analysis_sql("(SELECT 'latency_ms' AS param, 3.0::DOUBLE AS lsl, 20.0::DOUBLE AS usl)")})
+SELECT * EXCLUDE (param) FROM a
+"""
+
+SPC_RISK_SUMMARY_SQL = f"""
+SELECT scenario_id, param, cpk, ppk, ooc_count,
+  CASE WHEN cpk >= 1.33 THEN 'CAPABLE' WHEN cpk >= 1.0 THEN 'MARGINAL' ELSE 'INCAPABLE' END AS capability
+FROM ({SPC_ANALYSIS_SQL})
+"""
+
+CONTROL_CHART_SERIES_SQL = f"""
+WITH points AS ({_POINTS.replace("scenario_id, '", "scenario_id, \"timestamp\", '")}),
+cl AS ({SPC_CONTROL_LIMITS_SQL})
+SELECT p.scenario_id, p.param, p."timestamp", p.value, cl.mean, cl.ucl, cl.lcl, l.usl, l.lsl
+FROM points p JOIN spec_limits l USING (param) LEFT JOIN cl USING (scenario_id, param)
+"""
+
 _REQUIRED = (
     "timestamp", "region_id", "cell_id", "sector_id", "scenario_id",
     "latency_ms", "jitter_ms", "packet_loss_pct", "alarm_code", "interference_flag",
@@ -511,6 +626,12 @@ OVER_ANALYZED = {
     "spc_cpk": SPC_CPK_SQL,
     "spc_ppk": SPC_PPK_SQL,
     "escalation_candidates": ESCALATION_CANDIDATES_SQL,
+    "spc_run_rules": SPC_RUN_RULES_SQL,
+    "spc_analysis": SPC_ANALYSIS_SQL,
+    "spc_summary": SPC_SUMMARY_SQL,
+    "spc_risk_summary": SPC_RISK_SUMMARY_SQL,
+    "control_chart_series": CONTROL_CHART_SERIES_SQL,
+    **{f"spc_{name}": sql for name, sql in SPC_RULE_SQL.items()},
     "quality_summary": QUALITY_SUMMARY_SQL,
     "release_gate_board": RELEASE_GATE_BOARD_SQL,
     **{f"rule_{label}": sql for label, sql in RULE_HITS_SQL.items()},

@@ -601,6 +601,20 @@ QUALIFY row_number() OVER (
     alarm_code NULLS FIRST, interference_flag NULLS FIRST) = 1
 """
 
+ANALYZE_MEASUREMENTS_SQL = """
+SELECT "timestamp", measurement_time, measurement_hour, region_id, cell_id, sector_id, measurement_type,
+  cell_priority, neighbor_cell_id, scenario_id, latency_ms, jitter_ms, packet_loss_pct, alarm_code,
+  interference_flag, latency_roll_mean, latency_roll_std, jitter_roll_mean, packet_loss_roll_mean,
+  latency_diff, packet_loss_diff, anomaly_flag, anomaly_reason, state
+FROM analyzed
+"""
+
+LOAD_SCENARIO_SPECS_SQL = f"""
+SELECT scenario_id, description, expected_final_result, allowed_warning_ratio, allowed_critical_ratio,
+  {_KEYWORDS} AS required_reason_keywords, recommended_action
+FROM scenario_specs
+"""
+
 # Statements over the analyzed table, by query name.
 OVER_ANALYZED = {
     "detect_anomalies": DETECT_ANOMALIES_SQL,
@@ -625,6 +639,7 @@ OVER_ANALYZED = {
     "spc_control_limits": SPC_CONTROL_LIMITS_SQL,
     "spc_cpk": SPC_CPK_SQL,
     "spc_ppk": SPC_PPK_SQL,
+    "analyze_measurements": ANALYZE_MEASUREMENTS_SQL,
     "escalation_candidates": ESCALATION_CANDIDATES_SQL,
     "spc_run_rules": SPC_RUN_RULES_SQL,
     "spc_analysis": SPC_ANALYSIS_SQL,
@@ -640,6 +655,7 @@ OVER_ANALYZED = {
 # Statements over the raw tables only, by query name.
 OVER_RAW = {
     "upsert_measurements": UPSERT_MEASUREMENTS_SQL,
+    "load_scenario_specs": LOAD_SCENARIO_SPECS_SQL,
     "dq_completeness": DQ_COMPLETENESS_SQL,
     "dq_timeliness": DQ_TIMELINESS_SQL,
     "dq_assessment": DQ_ASSESSMENT_SQL,

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from ..config import KPI_COLUMNS, RULE_LABELS
+from ..config import KPI_COLUMNS, MEASUREMENT_COLUMNS, RULE_LABELS
 
 _HERE = Path(__file__).parent
 
@@ -615,6 +615,44 @@ SELECT scenario_id, description, expected_final_result, allowed_warning_ratio, a
 FROM scenario_specs
 """
 
+def _csv_int(i: int, kind: str) -> str:
+    v = f"v[{i}]"
+    return (
+        f"CASE WHEN regexp_matches({v}, '^[+-]?[0-9]+([.]0*)?$') "
+        f"THEN TRY_CAST(regexp_extract({v}, '^([+-]?[0-9]+)', 1) AS {kind}) END"
+    )
+
+
+_CSV_HEADER = ", ".join(f"'{c}'" for c in MEASUREMENT_COLUMNS)
+
+# Accepted collector CSV lines as typed rows.
+INGEST_KPI_CSV_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no::BIGINT AS line_no, regexp_replace(line, '[\r ]+$', '') AS stripped
+  FROM kpi_csv_lines
+),
+f AS (
+  SELECT *, list_transform(string_split(stripped, ','), lambda p: regexp_replace(trim(p), '^"(.*)"$', '\\1')) AS fields
+  FROM l
+),
+kept AS (
+  SELECT file_name, line_no,
+    list_transform(fields, lambda x: CASE WHEN x IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan') THEN NULL ELSE x END) AS v
+  FROM f
+  WHERE trim(stripped) <> '' AND fields <> [{_CSV_HEADER}] AND len(fields) = {len(MEASUREMENT_COLUMNS)}
+)
+SELECT file_name, line_no,
+  {_csv_int(1, "BIGINT")} AS "timestamp",
+  CASE WHEN regexp_matches(v[2], '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+       THEN TRY_STRPTIME(v[2], '%Y-%m-%d %H:%M:%S') END AS measurement_time,
+  {_csv_int(3, "INTEGER")} AS measurement_hour, v[4] AS region_id, v[5] AS cell_id, v[6] AS sector_id,
+  v[7] AS measurement_type, {_csv_int(8, "INTEGER")} AS cell_priority, v[9] AS neighbor_cell_id, v[10] AS scenario_id,
+  TRY_CAST(v[11] AS DOUBLE) AS latency_ms, TRY_CAST(v[12] AS DOUBLE) AS jitter_ms,
+  TRY_CAST(v[13] AS DOUBLE) AS packet_loss_pct, {_csv_int(14, "INTEGER")} AS alarm_code,
+  {_csv_int(15, "INTEGER")} AS interference_flag
+FROM kept
+"""
+
 # Statements over the analyzed table, by query name.
 OVER_ANALYZED = {
     "detect_anomalies": DETECT_ANOMALIES_SQL,
@@ -656,6 +694,7 @@ OVER_ANALYZED = {
 OVER_RAW = {
     "upsert_measurements": UPSERT_MEASUREMENTS_SQL,
     "load_scenario_specs": LOAD_SCENARIO_SPECS_SQL,
+    "ingest_kpi_csv": INGEST_KPI_CSV_SQL,
     "dq_completeness": DQ_COMPLETENESS_SQL,
     "dq_timeliness": DQ_TIMELINESS_SQL,
     "dq_assessment": DQ_ASSESSMENT_SQL,

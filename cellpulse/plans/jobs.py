@@ -53,6 +53,14 @@ def _judged(analyzed: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return verdicts.judge(verdicts.profile_series(analyzed, settings.layout), settings.verdicts, keep_profile=True)
 
 
+def _stored_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts with their profile columns, written once (one small row per
+    series) for jobs that read them more than once, so the analysis under
+    them runs once instead of once per reader."""
+    judged = _judged(_analyzed(spark, data_dir))
+    return store.publish_and_read(judged, f"{output_dir(spark, data_dir)}/verdicts")
+
+
 def _public_verdicts(judged: DataFrame) -> DataFrame:
     return judged.select(*verdicts.VERDICT_COLUMNS)
 
@@ -181,7 +189,7 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_gate_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    judged = _judged(_analyzed(spark, data_dir))
+    judged = _stored_verdicts(spark, data_dir)
     return validation.release_gate_board(validation.validate(_specs(spark, data_dir), judged), judged)
 
 
@@ -404,8 +412,7 @@ def _publish_and_read(df: DataFrame, table_dir: str) -> DataFrame:
 
 
 def _report_inputs(spark: SparkSession, data_dir: str):
-    analyzed = _analyzed(spark, data_dir)
-    judged = _judged(analyzed)
+    judged = _stored_verdicts(spark, data_dir)
     causes = diagnosis.root_causes(judged)
     val = validation.validate(_specs(spark, data_dir), judged)
     return judged, causes, val
@@ -419,9 +426,9 @@ def _operator_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def operator_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Operator records, also written as UTF-8 JSON lines."""
     target = target or f"{output_dir(spark, data_dir)}/operator_report"
-    path = store.publish(_operator_report(spark, data_dir), target, fmt="json", encoding="UTF-8")
-    schema = _operator_report(spark, data_dir).schema
-    return spark.read.schema(schema).json(path)
+    report = _operator_report(spark, data_dir)
+    path = store.publish(report, target, fmt="json", encoding="UTF-8")
+    return spark.read.schema(report.schema).json(path)
 
 
 def report_prompts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -433,7 +440,7 @@ def report_prompts(spark: SparkSession, data_dir: str, target: str | None = None
 
 
 def rule_based_report(spark: SparkSession, data_dir: str, max_reports: int | None = None) -> DataFrame:
-    judged = _judged(_analyzed(spark, data_dir))
+    judged = _stored_verdicts(spark, data_dir)
     return reports.rule_based_report(judged, diagnosis.root_causes(judged), max_reports)
 
 

@@ -494,12 +494,20 @@ def fault_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict and action before and after the plan's faults, per faulted series."""
-    rows = _positioned_rows(spark, data_dir)
+    """Verdict and action before and after the plan's faults, per faulted series.
+
+    The faulted series' rows and their overlaid copy are each written once,
+    since both analyses and the affected-row count read them.
+    """
+    work = f"{output_dir(spark, data_dir)}/backtest"
     plan = tables.read_fault_plan(spark, data_dir)
     targeted = plan.select("scenario_id").distinct()
-    rows = rows.join(targeted, "scenario_id", "left_semi")
-    overlaid = bt.fault_overlay(rows, plan, _series_sizes(spark, data_dir))
+    rows = store.publish_and_read(
+        _positioned_rows(spark, data_dir).join(targeted, "scenario_id", "left_semi"), f"{work}/rows"
+    )
+    overlaid = store.publish_and_read(
+        bt.fault_overlay(rows, plan, _series_sizes(spark, data_dir)), f"{work}/overlaid"
+    )
     before = _judged(analyze_rows(rows, DEFAULT, keep_rules=True)).select(
         "scenario_id", F.col("final_result").alias("final_result_before"), F.col("recommended_action_actual").alias("action_before")
     )

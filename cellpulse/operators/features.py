@@ -25,11 +25,17 @@ def add_features(df: DataFrame, w: Window, settings: FeatureSettings = FeatureSe
     deviation of latency is 0 when fewer than two values are present.
     """
     frame = trailing(w, settings.window_rows)
-    return (
-        df.withColumn("latency_roll_mean", F.avg("latency_ms").over(frame))
-        .withColumn("latency_roll_std", F.coalesce(F.stddev_samp("latency_ms").over(frame), F.lit(0.0)))
-        .withColumn("jitter_roll_mean", F.avg("jitter_ms").over(frame))
-        .withColumn("packet_loss_roll_mean", F.avg("packet_loss_pct").over(frame))
-        .withColumn("latency_diff", F.col("latency_ms") - F.col("latency_roll_mean"))
-        .withColumn("packet_loss_diff", F.col("packet_loss_pct") - F.col("packet_loss_roll_mean"))
+    means = df.withColumns(
+        {
+            "latency_roll_mean": F.avg("latency_ms").over(frame),
+            "latency_roll_std": F.coalesce(F.stddev_samp("latency_ms").over(frame), F.lit(0.0)),
+            "jitter_roll_mean": F.avg("jitter_ms").over(frame),
+            "packet_loss_roll_mean": F.avg("packet_loss_pct").over(frame),
+        }
+    )
+    return means.withColumns(
+        {
+            "latency_diff": F.col("latency_ms") - F.col("latency_roll_mean"),
+            "packet_loss_diff": F.col("packet_loss_pct") - F.col("packet_loss_roll_mean"),
+        }
     )

@@ -69,7 +69,9 @@ def add_rules(df: DataFrame, t: RuleThresholds = RuleThresholds()) -> DataFrame:
         F.array(*[F.when(F.col(rule_column(label)), F.lit(label)) for label in RULE_LABELS])
     )
     any_rule = F.greatest(*[F.col(rule_column(label)) for label in RULE_LABELS])
-    return out.withColumn("anomaly_flag", F.when(any_rule, F.lit(1)).otherwise(F.lit(0))).withColumn(
-        "anomaly_reason",
-        F.when(any_rule, F.array_join(labels, "|")).otherwise(F.lit("normal")),
+    return out.withColumns(
+        {
+            "anomaly_flag": F.when(any_rule, F.lit(1)).otherwise(F.lit(0)),
+            "anomaly_reason": F.when(any_rule, F.array_join(labels, "|")).otherwise(F.lit("normal")),
+        }
     )

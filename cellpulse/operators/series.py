@@ -48,9 +48,7 @@ def canonical_rows(
     if columns is not None:
         wanted = [*keys, order, "received_at", *KPI_COLUMNS, *columns]
         df = df.select(*[c for c in dict.fromkeys(wanted) if c in df.columns])
-    for c in KPI_COLUMNS:
-        if c in df.columns:
-            df = df.withColumn(c, nan_to_null(c))
+    df = df.withColumns({c: nan_to_null(c) for c in KPI_COLUMNS if c in df.columns})
     for k in keys:
         df = df.where(F.col(k).isNotNull())
     df = df.where(F.col(order).isNotNull())

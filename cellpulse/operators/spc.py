@@ -145,8 +145,7 @@ def _flag_points(points: DataFrame, base: DataFrame, layout: SeriesLayout) -> Da
         "rule7_fifteen_within_1sigma": all_of(F.abs(zc) < 1, 15),
         "rule8_eight_beyond_1sigma_both": all_of(F.abs(zc) > 1, 8),
     }
-    for name, pred in rules.items():
-        df = df.withColumn(name, F.when(pred, F.lit(1)).otherwise(F.lit(0)))
+    df = df.withColumns({name: F.when(pred, F.lit(1)).otherwise(F.lit(0)) for name, pred in rules.items()})
     df = df.withColumn("ooc_any", F.greatest(*[F.col(r) for r in RUN_RULES]))
     return drop_context(df)
 

@@ -46,16 +46,14 @@ def add_warning_state(df: DataFrame, w: Window, settings: StateSettings = StateS
     df = df.withColumn("_severe", severe)
     full_run = count_true(F.col("_severe"), trailing(w, run)) == F.lit(run)
     earlier = F.max(F.col("anomaly_flag")).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        df.withColumn(
-            "warning_state",
-            F.when(F.col(rule_column("measurement_loss")) | full_run, F.lit(BLACKOUT))
+    return df.withColumns(
+        {
+            "warning_state": F.when(F.col(rule_column("measurement_loss")) | full_run, F.lit(BLACKOUT))
             .when(F.col("_severe"), F.lit(RED))
             .when(F.col("anomaly_flag") == 1, F.lit(YELLOW)),
-        )
-        .withColumn(EARLIER_IN_SLICE, F.coalesce(earlier == 1, F.lit(False)))
-        .drop("_severe")
-    )
+            EARLIER_IN_SLICE: F.coalesce(earlier == 1, F.lit(False)),
+        }
+    ).drop("_severe")
 
 
 def first_anomalies(flagged: DataFrame, layout: SeriesLayout = SeriesLayout()) -> DataFrame:

@@ -26,6 +26,9 @@ UNIT = re.compile(r"[^.!?\n]*(?:[.!?]+|\n|$)\s*")
 #: Words in a row of repeated units that make a passage.
 PASSAGE_WORDS = 25
 
+#: Shorter units repeat by chance: they can stand within a passage but don't count towards its words.
+TELLING_WORDS = 4
+
 
 def units(text: str) -> list[tuple[int, int, int, int]]:
     """(start, end, words, digest) of the units of a text that hold a word."""
@@ -45,6 +48,7 @@ def passages(repeated: list[tuple[int, int, int, int]], least_words: int) -> lis
     """
     runs: list[list[int]] = []
     for number, start, end, words in sorted(repeated):
+        words = words if words >= TELLING_WORDS else 0
         if runs and runs[-1][0] == number - 1:
             runs[-1] = [number, runs[-1][1], end, runs[-1][3] + words]
         else:

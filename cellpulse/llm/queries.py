@@ -3,8 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellpulse.llm import byte_pairs, line_dedup, mixing, quality, sharding
+from cellpulse.llm import (
+    byte_pairs,
+    class_model,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    neighbours,
+    passages,
+    pseudonyms,
+    quality,
+    sharding,
+)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +46,30 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and place of every document."""
     return sharding.shard_documents(_documents(spark, data_dir))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are near copies of each other, and which of them stays."""
+    return near_duplicates.duplicate_groups(_documents(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every text is to a class-based model of the others."""
+    return class_model.document_scores(_documents(spark, data_dir))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with pseudonyms for personal data. The key comes from ``spark.cellpulse.pseudonym.key``."""
+    key = spark.conf.get("spark.cellpulse.pseudonym.key", "unset")
+    return pseudonyms.pseudonymised_documents(_documents(spark, data_dir), key)
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages that stand in earlier ones."""
+    return passages.without_repeated_passages(_documents(spark, data_dir))

@@ -156,14 +156,11 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", length: int
     an id can link others; its own ``component_id`` is null only if it reaches no id.
     Equal rows get equal results.
     """
-    hashed = documents.select(
-        F.col(id_column).alias("id"),
-        F.xxhash64("text").alias("text_hash"),
-        F.transform(words(ascii_lower(F.col("text"))), lambda word: F.xxhash64(word)).alias("word_hashes"),
-    )
+    texts = documents.select(F.col(id_column).alias("id"), F.xxhash64("text").alias("text_hash"), "text")
+    word_hashes = F.transform(words(ascii_lower(F.col("text"))), lambda word: F.xxhash64(word)).alias("word_hashes")
     id_type = documents.schema[id_column].dataType.simpleString()
     signed = stored(
-        hashed.mapInArrow(
+        texts.select("id", "text_hash", word_hashes).mapInArrow(
             partial(_sign, length=length), f"id {id_type}, text_hash long, set_id binary, n_shingles long, bands array<long>"
         ),
         "signatures",
@@ -185,10 +182,11 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", length: int
         F.explode(F.when(F.col("set_id") == F.col("pivot"), every_block).otherwise(F.array(own_block))).alias("block"),
     )
     examples = members.groupBy("set_id").agg(F.first("example").alias("example")).select("set_id", "example.*")
+    # A merge join at every size: the plan, and what it writes, then grow evenly with the documents.
     full = stored(
-        hashed.join(examples.withColumnRenamed("id", "__id"), ["text_hash"])
+        texts.join(examples.withColumnRenamed("id", "__id").hint("merge"), ["text_hash"])
         .where(F.col("id").eqNullSafe(F.col("__id")))
-        .select("set_id", "word_hashes")
+        .select("set_id", word_hashes)
         .mapInArrow(partial(_full_sets, length=length), "set_id binary, shingles binary"),
         "shingle_sets",
     )

@@ -35,7 +35,10 @@ from cellpulse.llm.text import stored
 FREQUENT, CLASSES = 600, 64
 
 #: Bytes of text in a chunk, and how many of its most frequent words a chunk proposes.
-CHUNK_BYTES, PROPOSED = 32_000_000, 4_000
+CHUNK_BYTES, PROPOSED = 24_000_000, 4_000
+
+#: Tokens scored at a time.
+TOKENS_PER_STEP = 1_000_000
 
 #: The end of a text; white space can't be a word.  It keeps a class of its own, 0.
 END = b"\n"
@@ -98,14 +101,20 @@ _CHUNK = [
 ]
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
-    """Each chunk with its token numbers and which tokens are for training."""
+def _rows(batches: Iterator[pa.RecordBatch], most: int = 1 << 62) -> Iterator[tuple[dict, slice, np.ndarray, np.ndarray]]:
+    """Each chunk in parts of about ``most`` tokens: the chunk, its texts in the part, their token numbers, and which are for training."""
     for batch in batches:
         for k in range(batch.num_rows):
             row = {name: batch.column(name)[k] for name in batch.schema.names}
             lengths = row["lengths"].values.to_numpy()
-            training = np.repeat(~np.array(row["held_out"].as_py(), dtype=bool), lengths)
-            yield row, _unpack(row["tokens"].as_py(), int(lengths.sum())), training
+            training = ~np.array(row["held_out"].as_py(), dtype=bool)
+            ends = np.cumsum(lengths, dtype=np.int64)
+            tokens = _unpack(row["tokens"].as_py(), int(ends[-1]))
+            cuts = [0, *(np.flatnonzero(np.diff(ends // most)) + 1).tolist(), len(ends)]
+            for start, stop in zip(cuts, cuts[1:]):
+                part = slice(start, stop)
+                first = ends[start] - lengths[start]
+                yield row, part, tokens[first : ends[stop - 1]], np.repeat(training[part], lengths[part])
 
 
 def _table(**columns: np.ndarray) -> pa.RecordBatch:
@@ -113,7 +122,7 @@ def _table(**columns: np.ndarray) -> pa.RecordBatch:
 
 
 def _common_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row, tokens, training in _rows(batches):
+    for row, _, tokens, training in _rows(batches):
         counts = np.bincount(tokens[training], minlength=len(row["words"]))
         top = np.argsort(-counts, kind="stable")[:PROPOSED]
         yield _table(word=row["words"].values.to_numpy()[top], n=counts[top])
@@ -133,7 +142,7 @@ def _before(values: np.ndarray, end_value: int) -> np.ndarray:
 
 def _frequent_pairs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     side = len(frequent) + 1
-    for row, tokens, training in _rows(batches):
+    for row, _, tokens, training in _rows(batches):
         place = _places(row["words"].values.to_numpy(), frequent, len(frequent))[tokens]
         pairs = np.bincount((_before(place, 0) * side + place)[training], minlength=side * side)
         seen = np.flatnonzero(pairs)
@@ -141,7 +150,7 @@ def _frequent_pairs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) ->
 
 
 def _after_classes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, classes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for row, tokens, training in _rows(batches):
+    for row, _, tokens, training in _rows(batches):
         words = row["words"].values.to_numpy()
         previous = classes[_before(_places(words, frequent, len(frequent))[tokens], 0)]
         seen, n = np.unique((tokens.astype(np.int64) * (CLASSES + 1) + previous)[training], return_counts=True)
@@ -207,7 +216,7 @@ def _choose(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, classes: np
 
 
 def _transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row, tokens, training in _rows(batches):
+    for row, _, tokens, training in _rows(batches, TOKENS_PER_STEP):
         classes = _unpack(row["classes"].as_py(), row["n_words"].as_py())[tokens]
         known = training & (classes >= 0)
         seen = np.bincount(_before(classes[known], 0) * CLASSES + classes[known], minlength=CLASSES**2)
@@ -216,7 +225,7 @@ def _transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _scores(batches: Iterator[pa.RecordBatch], after: np.ndarray, unseen: np.ndarray, totals: np.ndarray, n_all: int, n_words: int) -> Iterator[pa.RecordBatch]:
     log_after, log_unknown = np.log10(after), np.log10(after @ unseen)
-    for row, tokens, _ in _rows(batches):
+    for row, part, tokens, _ in _rows(batches, TOKENS_PER_STEP):
         size = row["n_words"].as_py()
         word_class, word_count = _unpack(row["classes"].as_py(), size), _unpack(row["counts"].as_py(), size)
         base = np.log10((word_count + 0.5) / (n_all + 0.5 * (n_words + 1)))[tokens]
@@ -226,10 +235,10 @@ def _scores(batches: Iterator[pa.RecordBatch], after: np.ndarray, unseen: np.nda
         last_known = np.maximum.accumulate(np.where(classes >= 0, np.arange(len(classes)), -1))
         previous = _before(np.where(last_known >= 0, classes[last_known], 0), 0)
         score = np.where(classes >= 0, log_after[previous, classes] + within[tokens], log_unknown[previous])
-        lengths = row["lengths"].values.to_numpy()
+        lengths = row["lengths"].values.to_numpy()[part]
         starts = np.cumsum(lengths) - lengths
         per_text = [np.add.reduceat(x, starts) for x in ((classes >= 0).astype(np.int64), base, score)]
-        columns = [row["ids"].values, row["held_out"].values, pa.array(lengths, pa.int64()), *map(pa.array, per_text)]
+        columns = [row["ids"].values[part], row["held_out"].values[part], pa.array(lengths, pa.int64()), *map(pa.array, per_text)]
         yield pa.RecordBatch.from_arrays(columns, ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
 

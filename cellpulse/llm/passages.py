@@ -29,6 +29,9 @@ PASSAGE_WORDS = 25
 #: Shorter units repeat by chance: they can stand within a passage but don't count towards its words.
 TELLING_WORDS = 4
 
+#: Texts cut into units at a time.
+TEXTS_PER_STEP = 500
+
 
 def units(text: str) -> list[tuple[int, int, int, int]]:
     """(start, end, words, digest) of the units of a text that hold a word."""
@@ -58,7 +61,7 @@ def passages(repeated: list[tuple[int, int, int, int]], least_words: int) -> lis
 
 def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["number", "start", "end", "words", "digest"]
-    for batch in batches:
+    for batch in (whole.slice(start, TEXTS_PER_STEP) for whole in batches for start in range(0, whole.num_rows, TEXTS_PER_STEP)):
         of, rows = [], []
         for row, text in enumerate(batch.column("text")):
             found = units(text.as_py() or "")

@@ -29,13 +29,13 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Merged pieces that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 
 #: Pieces of up to this many bytes are merged together, longer ones alone.
 SHORT = 64
 
 #: Texts are encoded in groups of about this many characters.
-CHARS_PER_BATCH = 2_000_000
+CHARS_PER_BATCH = 1_000_000
 
 
 class BytePairCoder:

@@ -46,51 +46,36 @@ def flag_rows(series_rows: DataFrame, settings: Settings = Settings()) -> DataFr
     return staged.where(~F.col(CONTEXT)).drop(CONTEXT)
 
 
-def long_series_keys(delivered: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Keys of the series with more rows than one position slice holds.
+def warned_rows(rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Flagged rows whose ``state`` is only a warning state (BLACKOUT, RED, YELLOW), else NULL.
 
-    Reads only the key and order columns: distinct order values per key.
+    For results that do not tell GREEN from RECOVERING, which needs the whole
+    history of a series; this reads and orders the rows once.
     """
-    layout = settings.layout
-    keys = list(layout.keys)
-    rows = delivered.select(*keys, layout.order)
-    for c in [*keys, layout.order]:
-        rows = rows.where(F.col(c).isNotNull())
-    sizes = rows.groupBy(*keys).agg(F.count_distinct(layout.order).alias("_rows"))
-    return sizes.where(F.col("_rows") > layout.window_chunk).select(*keys)
+    flagged = flag_rows(rows, settings).withColumnRenamed("warning_state", "state")
+    present = [c for c in ANALYZED_COLUMNS if c in flagged.columns]
+    return flagged.select(*present, *RULE_COLUMNS, F.col(POS))
 
 
-def analyze(delivered: DataFrame, settings: Settings = Settings(), keep_rules: bool = False) -> DataFrame:
-    """Delivered rows to the analyzed table, with ``pos`` kept as last column.
+def resolved_rows(flagged: DataFrame, settings: Settings = Settings(), keep_rules: bool = False) -> DataFrame:
+    """The analyzed table from the rows of ``flag_rows``.
 
-    With ``keep_rules`` the nine ``r_<label>`` booleans are kept too, for
-    aggregates that need per-rule hits without parsing the reason text.
-    Only series longer than one slice are analysed a second time (for their
-    first anomalous position); they are picked by a two-column scan.
+    ``flagged`` is read twice, the second time for each series' first
+    anomalous position, so large tables should be stored first.
     """
-    keys = list(settings.layout.keys)
-    long_keys = long_series_keys(delivered, settings)
-    long_rows = canonical_rows(delivered.join(long_keys, keys, "left_semi"), settings.layout)
-    return analyze_rows(canonical_rows(delivered, settings.layout), settings, keep_rules, long_rows)
+    states = resolve_states(flagged, first_anomalies(flagged, settings.layout), settings.layout)
+    present = [c for c in ANALYZED_COLUMNS if c in states.columns]
+    extra = list(RULE_COLUMNS) if keep_rules else []
+    return states.select(*present, *extra, F.col(POS))
 
 
-def analyze_rows(
-    rows: DataFrame, settings: Settings = Settings(), keep_rules: bool = False, long_rows: DataFrame | None = None
-) -> DataFrame:
-    """The analyzed table from canonical rows that already carry ``pos``.
+def analyze(delivered: DataFrame, settings: Settings = Settings(), keep_rules: bool = False) -> DataFrame:
+    """Delivered rows to the analyzed table, with ``pos`` kept as last column.
 
-    ``long_rows`` are the rows of the series longer than one slice; when not
-    given they are picked from ``rows``.
+    With ``keep_rules`` the nine ``r_<label>`` booleans are kept too, for
+    aggregates that need per-rule hits without parsing the reason text.
     """
-    layout = settings.layout
-    if long_rows is None:
-        long_keys = rows.where(F.col(POS) >= layout.window_chunk).select(*layout.keys).distinct()
-        long_rows = rows.join(long_keys, list(layout.keys), "left_semi")
-    first = first_anomalies(flag_rows(long_rows, settings), layout)
-    states = resolve_states(flag_rows(rows, settings), first, layout)
-    present = [c for c in ANALYZED_COLUMNS if c in states.columns]
-    extra = list(RULE_COLUMNS) if keep_rules else []
-    return states.select(*present, *extra, F.col(POS))
+    return resolved_rows(flag_rows(canonical_rows(delivered, settings.layout), settings), settings, keep_rules)
 
 
 def analyzed_view(analyzed: DataFrame) -> DataFrame:

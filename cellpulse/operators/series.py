@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import KPI_COLUMNS, SeriesLayout
+from ..config import KPI_COLUMNS, MEASUREMENT_COLUMNS, SeriesLayout
 from ..functions.exprs import nan_to_null
 
 POS = "pos"
@@ -37,17 +37,21 @@ def canonical_rows(
 
     Rows with a NULL key are left out.  Among rows of one (series, order)
     pair the latest ``received_at`` wins, then the greatest latency, jitter
-    and loss (NULL lowest); the other kept columns only break exact ties, so
-    the choice never depends on row order.  ``columns`` limits the columns
-    kept (the scan then reads only those); with ``positions`` the result
-    also carries each row's 0-based position in its series in ``pos``.
+    and loss (NULL lowest), then the smallest in the remaining columns, one by
+    one in table order.  ``columns`` limits what is read to the key, the KPIs
+    and the columns up to the last one asked for: those before it can decide
+    a tie, so every projection takes the same row.  With ``positions`` the
+    result also carries each row's 0-based position in its series in ``pos``.
     """
     keys = list(layout.keys)
     order = layout.order
     df = delivered
     if columns is not None:
-        wanted = [*keys, order, "received_at", *KPI_COLUMNS, *columns]
-        df = df.select(*[c for c in dict.fromkeys(wanted) if c in df.columns])
+        deciding = [*keys, order, "received_at", *KPI_COLUMNS]
+        others = [c for c in columns if c not in deciding]
+        last = max((_table_place(c) for c in others), default=-1)
+        before = [c for c in df.columns if _table_place(c) <= last]
+        df = df.select(*[c for c in dict.fromkeys([*deciding, *before, *others]) if c in df.columns])
     df = df.withColumns({c: nan_to_null(c) for c in KPI_COLUMNS if c in df.columns})
     for k in keys:
         df = df.where(F.col(k).isNotNull())
@@ -61,7 +65,7 @@ def canonical_rows(
             preference.append(F.col(c).desc_nulls_last())
     tie_breakers = [
         F.col(c).asc_nulls_first()
-        for c in df.columns
+        for c in sorted(df.columns, key=_table_place)
         if c not in keys and c != order and c not in KPI_COLUMNS and c != "received_at"
     ]
 
@@ -82,6 +86,11 @@ def canonical_rows(
     return _attach_positions(picked, keys, order, part, sizes=sizes)
 
 
+def _table_place(column: str) -> int:
+    """Place of a column in the measurement table; columns it lacks come last."""
+    return MEASUREMENT_COLUMNS.index(column) if column in MEASUREMENT_COLUMNS else len(MEASUREMENT_COLUMNS)
+
+
 def floor_div(c: Column, n: int) -> Column:
     """Integer floor division of a long column by a positive constant."""
     return ((c - F.pmod(c, F.lit(n))) / F.lit(n)).cast("long")

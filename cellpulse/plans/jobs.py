@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, Settings
 from ..operators import backtest as bt
 from ..operators import diagnosis, health_checks, quality, reports, spc, states, validation, verdicts, views
-from ..operators.analysis import ANALYZED_COLUMNS, analyze, analyze_rows, analyzed_view
+from ..operators.analysis import ANALYZED_COLUMNS, analyzed_view, flag_rows, resolved_rows, warned_rows
 from ..operators.features import FEATURE_COLUMNS
 from ..operators.series import POS, canonical_rows
 from ..session import work_dir
@@ -45,8 +45,15 @@ def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _analyzed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Analyzed rows with rule booleans and ``pos`` (not yet published)."""
-    return analyze(_delivered(spark, data_dir), settings, keep_rules=True)
+    """Analyzed rows with rule booleans and ``pos``, from flagged rows written once."""
+    flagged = flag_rows(canonical_rows(_delivered(spark, data_dir), settings.layout), settings)
+    stored = store.publish_and_read(flagged, f"{output_dir(spark, data_dir)}/flagged")
+    return resolved_rows(stored, settings, keep_rules=True)
+
+
+def _warned(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """As ``_analyzed``, but rows in no warning state have a NULL state: one pass over the rows."""
+    return warned_rows(canonical_rows(_delivered(spark, data_dir), settings.layout), settings)
 
 
 def _judged(analyzed: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -57,7 +64,7 @@ def _stored_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts with their profile columns, written once (one small row per
     series) for jobs that read them more than once, so the analysis under
     them runs once instead of once per reader."""
-    judged = _judged(_analyzed(spark, data_dir))
+    judged = _judged(_warned(spark, data_dir))
     return store.publish_and_read(judged, f"{output_dir(spark, data_dir)}/verdicts")
 
 
@@ -88,11 +95,11 @@ def upsert_measurements(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _analyzed(spark, data_dir).select("scenario_id", "timestamp", *FEATURE_COLUMNS)
+    return _warned(spark, data_dir).select("scenario_id", "timestamp", *FEATURE_COLUMNS)
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _analyzed(spark, data_dir).select("scenario_id", "timestamp", "anomaly_flag", "anomaly_reason")
+    return _warned(spark, data_dir).select("scenario_id", "timestamp", "anomaly_flag", "anomaly_reason")
 
 
 def health_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +111,7 @@ def final_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warning_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return states.warning_streaks(_analyzed(spark, data_dir))
+    return states.warning_streaks(_warned(spark, data_dir))
 
 
 def analyze_measurements(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -114,11 +121,11 @@ def analyze_measurements(spark: SparkSession, data_dir: str, target: str | None
 
 
 def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.anomaly_counts(_analyzed(spark, data_dir))
+    return views.anomaly_counts(_warned(spark, data_dir))
 
 
 def rule_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.rule_distribution(_analyzed(spark, data_dir))
+    return views.rule_distribution(_warned(spark, data_dir))
 
 
 def state_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +134,7 @@ def state_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rule_job(label: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return views.rule_hits(_analyzed(spark, data_dir), label)
+        return views.rule_hits(_warned(spark, data_dir), label)
 
     job.__name__ = f"rule_{label}"
     job.__doc__ = f"Measurements where the {label} rule fires, with the value it tested."
@@ -149,15 +156,15 @@ rule_priority_cell_degradation = _rule_job("priority_cell_degradation")
 
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verdicts.profile_series(_analyzed(spark, data_dir)).select(*verdicts.PROFILE_COLUMNS)
+    return verdicts.profile_series(_warned(spark, data_dir)).select(*verdicts.PROFILE_COLUMNS)
 
 
 def judge_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _public_verdicts(_judged(_analyzed(spark, data_dir)))
+    return _public_verdicts(_judged(_warned(spark, data_dir)))
 
 
 def root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diagnosis.root_causes(_judged(_analyzed(spark, data_dir)))
+    return diagnosis.root_causes(_judged(_warned(spark, data_dir)))
 
 
 def load_scenario_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +183,7 @@ def unparsed_keyword_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.validate(_specs(spark, data_dir), _judged(_analyzed(spark, data_dir)))
+    return validation.validate(_specs(spark, data_dir), _judged(_warned(spark, data_dir)))
 
 
 def validate_expectations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -195,7 +202,7 @@ def release_gate_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _judged_for_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts plus escalation counts from one aggregate pass."""
-    profile = verdicts.profile_series(_analyzed(spark, data_dir), DEFAULT.layout, escalation=True)
+    profile = verdicts.profile_series(_warned(spark, data_dir), DEFAULT.layout, escalation=True)
     return verdicts.judge(profile, DEFAULT.verdicts, keep_profile=True)
 
 
@@ -211,27 +218,27 @@ def escalation_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_ratio_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.anomaly_ratio_by_series(_analyzed(spark, data_dir))
+    return views.anomaly_ratio_by_series(_warned(spark, data_dir))
 
 
 def anomaly_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.anomaly_by_cell(_analyzed(spark, data_dir))
+    return views.anomaly_by_cell(_warned(spark, data_dir))
 
 
 def sector_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.sector_health(_analyzed(spark, data_dir))
+    return views.sector_health(_warned(spark, data_dir))
 
 
 def anomaly_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.anomaly_by_type(_analyzed(spark, data_dir))
+    return views.anomaly_by_type(_warned(spark, data_dir))
 
 
 def priority_cell_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.priority_cell_activity(_analyzed(spark, data_dir))
+    return views.priority_cell_activity(_warned(spark, data_dir))
 
 
 def cell_hotspots(spark: SparkSession, data_dir: str, series: list[str] | None = None) -> DataFrame:
-    return views.cell_hotspots(_analyzed(spark, data_dir), series)
+    return views.cell_hotspots(_warned(spark, data_dir), series)
 
 
 def kpi_timeline(spark: SparkSession, data_dir: str, series: list[str] | None = None) -> DataFrame:
@@ -249,7 +256,7 @@ def kpi_timeline(spark: SparkSession, data_dir: str, series: list[str] | None =
 
 def _points(spark: SparkSession, data_dir: str, limits: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     limits = limits if limits is not None else _limits(spark, data_dir)
-    rows = _positioned_rows(spark, data_dir)
+    rows = canonical_rows(_delivered(spark, data_dir), columns=[])
     return spc.kpi_points(rows, limits), limits
 
 
@@ -458,23 +465,31 @@ def merge_model_reports(
 # ---------------------------------------------------------------- ingest
 
 
+def ingested(spark: SparkSession, target: str, table: str) -> DataFrame | None:
+    """``measurements``, ``quarantine`` or ``files`` of all complete ingests, or None before the first."""
+    versions = store.versions(spark, target)
+    return spark.read.parquet(*[f"{target}/v={v}/{table}" for v in versions]) if versions else None
+
+
 def ingest_kpi_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Parse CSV export lines; append accepted rows of files not yet ingested.
 
-    Files already present in the ingested table are skipped, so a rerun
-    after a stop adds no file twice.  Returns the parsed rows of the input.
+    Each call adds one version that holds the rows, the rejected lines and the
+    names of the files read; it counts only once it is complete.  So a rerun,
+    also one after a stop, adds no file twice, even one with only bad lines.
+    Returns the parsed rows of the input.
     """
     target = target or f"{output_dir(spark, data_dir)}/ingest"
-    accepted, quarantined = parse_lines(tables.read_csv_lines(spark, data_dir))
-    done = store.read_all(spark, f"{target}/measurements")
-    if done is not None:
-        seen = done.select("file_name").distinct()
-        new_rows = accepted.join(seen, "file_name", "left_anti")
-        new_bad = quarantined.join(seen, "file_name", "left_anti")
-    else:
-        new_rows, new_bad = accepted, quarantined
-    store.publish(new_bad, f"{target}/quarantine")
-    store.publish(new_rows, f"{target}/measurements")
+    lines = tables.read_csv_lines(spark, data_dir)
+    accepted, _ = parse_lines(lines)
+    done = ingested(spark, target, "files")
+    new_lines = lines if done is None else lines.join(done, "file_name", "left_anti")
+    new_rows, new_bad = parse_lines(new_lines)
+    version, folder = store.begin_run(target)
+    new_rows.write.parquet(f"{folder}/measurements")
+    new_bad.write.parquet(f"{folder}/quarantine")
+    new_lines.select("file_name").distinct().write.parquet(f"{folder}/files")
+    store.finish_run(spark, target, version)
     return accepted
 
 
@@ -508,11 +523,11 @@ def backtest_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     overlaid = store.publish_and_read(
         bt.fault_overlay(rows, plan, _series_sizes(spark, data_dir)), f"{work}/overlaid"
     )
-    before = _judged(analyze_rows(rows, DEFAULT, keep_rules=True)).select(
+    before = _judged(warned_rows(rows)).select(
         "scenario_id", F.col("final_result").alias("final_result_before"), F.col("recommended_action_actual").alias("action_before")
     )
     after_rows = overlaid.drop("faults_applied")
-    after = _judged(analyze_rows(after_rows, DEFAULT, keep_rules=True)).select(
+    after = _judged(warned_rows(after_rows)).select(
         "scenario_id", F.col("final_result").alias("final_result_after"), F.col("recommended_action_actual").alias("action_after")
     )
     affected = overlaid.groupBy("scenario_id").agg(F.count_if(F.col("faults_applied") > 0).cast("long").alias("rows_affected"))

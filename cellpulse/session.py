@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,9 +29,9 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables, from ``spark.checkpoint.dir``.
 
     The configured folder is used as given, so reruns find earlier results.
-    When the session names none (local runs), a folder below the warehouse
-    folder is used, which a cluster keeps on shared storage, and it also
-    becomes the checkpoint folder.
+    When a local session names none, a folder below the warehouse folder is
+    used, which also becomes the checkpoint folder; on a cluster that is an
+    error.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -38,6 +39,8 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     chosen = os.path.join(warehouse, "_cellpulse_work")
     spark.sparkContext.setCheckpointDir(chosen)

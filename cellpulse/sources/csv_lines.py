@@ -10,7 +10,7 @@ go to quarantine with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import MEASUREMENT_COLUMNS
@@ -19,11 +19,22 @@ from .tables import MEASUREMENT_SCHEMA
 # Field texts that mean "no value" in the collector exports.
 NULL_TOKENS = ("", "NA", "N/A", "null", "NaN", "nan")
 
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _INTEGRAL_PATTERN = r"^[+-]?\d+(\.0*)?$"
 
 
+def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all CSV exports in a folder: (file_name, line_no from 1, line).
+
+    Each file is read whole by one task, as its lines must be numbered.
+    """
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    text = F.regexp_replace("value", r"\n\z", "")
+    lines = files.select("file_name", F.posexplode(F.split(text, "\n", -1)).alias("at", "line"))
+    return lines.select("file_name", (F.col("at") + 1).cast("long").alias("line_no"), "line")
+
+
 def split_fields(line: Column) -> Column:
     """Fields of a line: trailing CR and spaces stripped, fields trimmed, quotes dropped."""
     stripped = F.regexp_replace(line, r"[\r ]+$", "")
@@ -32,7 +43,7 @@ def split_fields(line: Column) -> Column:
 
 
 def _value(fields: Column, i: int) -> Column:
-    raw = fields.getItem(i)
+    raw = F.get(fields, F.lit(i))
     return F.when(raw.isin(*NULL_TOKENS), F.lit(None)).otherwise(raw)
 
 
@@ -47,10 +58,9 @@ def _typed(text: Column, name: str) -> Column:
     if dtype in ("bigint", "int"):
         return _integral(text, dtype)
     if dtype == "double":
-        return text.try_cast("double")
+        return F.when(text.rlike(_DECIMAL_PATTERN), text.try_cast("double"))
     if dtype == "timestamp_ntz":
-        parsed = F.try_to_timestamp(text, F.lit(TIME_FORMAT)).cast("timestamp_ntz")
-        return F.when(text.rlike(_TIME_PATTERN), parsed)
+        return F.when(text.rlike(_TIME_PATTERN), text.try_cast("timestamp_ntz"))
     return text
 
 

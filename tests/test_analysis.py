@@ -11,6 +11,8 @@ from cellpulse.config import DEFAULT, SeriesLayout
 from cellpulse.operators import states
 from cellpulse.operators.analysis import analyze
 from cellpulse.operators.rules import rule_column
+from cellpulse.operators.series import canonical_rows
+from cellpulse.plans import jobs
 
 from . import generated, sequential
 
@@ -86,3 +88,19 @@ def test_thirty_severe_rows_escalate(spark):
     got = {r["timestamp"]: r["state"] for r in analyze(generated.frame(spark, rows)).collect()}
     assert [got[t] for t in range(29)] == ["RED"] * 29
     assert [got[t] for t in range(29, 40)] == ["BLACKOUT"] * 11
+
+
+def test_every_projection_takes_the_same_row_of_a_tie(spark):
+    rows = [dict(timestamp=1, scenario_id="S", region_id=region, cell_id=cell) for region, cell in (("R2", "CELL1"), ("R1", "CELL2"))]
+    delivered = spark.createDataFrame(rows, "timestamp long, region_id string, cell_id string, scenario_id string").selectExpr(
+        "*", "timestamp'2025-01-06' received_at", "10D latency_ms", "3D jitter_ms", "1D packet_loss_pct"
+    )
+    whole = canonical_rows(delivered, positions=False).first()
+    projected = canonical_rows(delivered, columns=["cell_id"], positions=False).first()
+    assert whole["cell_id"] == projected["cell_id"] == "CELL2"
+
+
+def test_verdict_rows_are_read_in_one_pass(spark, sf001):
+    plan = jobs.judge_series(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    full_reads = [line for line in plan.splitlines() if "Relation" in line]
+    assert len(full_reads) <= 2  # the rows, and the key and order columns for positions

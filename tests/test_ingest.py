@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from cellpulse.config import MEASUREMENT_COLUMNS
-from cellpulse.sources.csv_lines import parse_lines
+from cellpulse.plans import jobs
+from cellpulse.sources.csv_lines import parse_lines, read_export_folder
 
 HEADER = ",".join(MEASUREMENT_COLUMNS)
 GOOD = '7,2025-01-06 10:15:00,10,REGION_001,"CELL0042",SEC1,DATA,4,NB_0001,S9,12.5,3.25,0.5,21.0,0'
@@ -48,3 +49,35 @@ def test_parse_lines(spark):
     bad = {(r["file_name"], r["line_no"]): r for r in quarantined.collect()}
     assert sorted(bad) == [("a.csv", 8), ("b.csv", 1)]
     assert bad[("a.csv", 8)]["reason"] and bad[("b.csv", 1)]["line"].startswith("11,")
+
+
+def test_values_that_are_no_plain_decimals(spark):
+    odd = ["NAN", "Inf", "1.5f", "0x1p3", "7.25", "1e1"]
+    lines = [("c.csv", i, GOOD.replace("12.5", value)) for i, value in enumerate(odd, 1)] + [("c.csv", 9, "1,2")]
+    accepted, _ = parse_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+    assert [r["latency_ms"] for r in accepted.orderBy("line_no").collect()] == [None] * 4 + [7.25, 10.0]
+    assert accepted.where("latency_ms between 5 and 10").count() == 2
+
+
+def test_times_do_not_depend_on_the_session_time_zone(spark):
+    lines = [("d.csv", 1, GOOD.replace("2025-01-06 10:15:00", "2025-03-09 02:30:00"))]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        accepted, _ = parse_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+        assert accepted.select(accepted.measurement_time.cast("string")).first()[0] == "2025-03-09 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_files_are_ingested_once_and_exports_are_read_from_a_folder(spark, tmp_path):
+    exports, target = tmp_path / "exports", str(tmp_path / "ingest")
+    exports.mkdir()
+    (exports / "good.csv").write_text(f"{HEADER}\n{GOOD}\n")
+    (exports / "bad.csv").write_text("1,2\n")
+    lines = read_export_folder(spark, str(exports))
+    assert sorted((r["line_no"], r["line"]) for r in lines.collect()) == [(1, "1,2"), (1, HEADER), (2, GOOD)]
+    lines.write.parquet(str(tmp_path / "kpi_csv_lines.parquet"))
+    for _ in range(3):
+        assert jobs.ingest_kpi_csv(spark, str(tmp_path), target).count() == 1
+    counts = {table: jobs.ingested(spark, target, table).count() for table in ("measurements", "quarantine", "files")}
+    assert counts == {"measurements": 1, "quarantine": 1, "files": 2}

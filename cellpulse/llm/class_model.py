@@ -35,7 +35,7 @@ from cellpulse.llm.text import stored
 FREQUENT, CLASSES = 600, 64
 
 #: Bytes of text in a chunk, and how many of its most frequent words a chunk proposes.
-CHUNK_BYTES, PROPOSED = 24_000_000, 4_000
+CHUNK_BYTES, PROPOSED = 12_000_000, 4_000
 
 #: Tokens scored at a time.
 TOKENS_PER_STEP = 1_000_000
@@ -137,7 +137,7 @@ def _places(words: np.ndarray, listed: np.ndarray, other: int) -> np.ndarray:
 
 def _before(values: np.ndarray, end_value: int) -> np.ndarray:
     """The value before each token; texts follow each other, so each begins after an end."""
-    return np.concatenate([[end_value], values[:-1]])
+    return np.concatenate([np.array([end_value], dtype=values.dtype), values[:-1]])
 
 
 def _frequent_pairs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -152,8 +152,11 @@ def _frequent_pairs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) ->
 def _after_classes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, classes: np.ndarray) -> Iterator[pa.RecordBatch]:
     for row, _, tokens, training in _rows(batches):
         words = row["words"].values.to_numpy()
-        previous = classes[_before(_places(words, frequent, len(frequent))[tokens], 0)]
-        seen, n = np.unique((tokens.astype(np.int64) * (CLASSES + 1) + previous)[training], return_counts=True)
+        word_class = classes[_places(words, frequent, len(frequent))].astype(np.int32)
+        previous = _before(word_class[tokens], 0)[training]
+        pairs = tokens[training].astype(np.int64) * (CLASSES + 1)
+        pairs += previous
+        seen, n = np.unique(pairs, return_counts=True)
         yield _table(word=words[seen // (CLASSES + 1)], previous=seen % (CLASSES + 1), n=n)
 
 

@@ -4,8 +4,8 @@ Every word belongs to a class.  A text's probability is the product, over its
 words, of the probability of the word's class after the class before it and
 the probability of the word within its class.
 
-1. Texts become chunks: the sorted hashes of the chunk's distinct words, and
-   each text as numbers into that list.  Later steps read only chunks.
+1. Texts become chunks: the hashes of the chunk's distinct words as they come
+   up, and each text as numbers into that list.  Later steps read only chunks.
 2. Exchange clustering groups the most frequent words (a fixed number): each
    moves to the class that raises the likelihood most, until none moves.
 3. Every other word is counted after each class over the whole training text
@@ -35,7 +35,7 @@ from cellpulse.llm.text import stored
 FREQUENT, CLASSES = 600, 64
 
 #: Bytes of text in a chunk, and how many of its most frequent words a chunk proposes.
-CHUNK_BYTES, PROPOSED = 12_000_000, 4_000
+CHUNK_BYTES, PROPOSED = 16_000_000, 4_000
 
 #: Tokens scored at a time.
 TOKENS_PER_STEP = 1_000_000
@@ -49,26 +49,27 @@ CLASS_PRIOR, WORD_PRIOR = 50.0, 0.5
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return pa.compress(values.astype(np.int32).tobytes(), codec="zstd", asbytes=True)
+    """Whole numbers as bytes: all lowest bytes first, so that the mostly empty high ones take little room."""
+    planes = values.astype(np.int32).view(np.uint8).reshape(-1, 4).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def _unpack(packed: bytes, length: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, decompressed_size=4 * length, codec="zstd", asbytes=True), np.int32)
+    planes = np.frombuffer(pa.decompress(packed, decompressed_size=4 * length, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view(np.int32).ravel()
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = count(TaskContext.get().partitionId() << 32)
 
     def chunk(ids: list, held_out: list, numbered: dict, tokens: list[np.ndarray]) -> pa.RecordBatch:
-        hashes = np.array([xxhash.xxh3_64_intdigest(word) - (1 << 63) for word in numbered], dtype=np.int64)
-        words, place = np.unique(hashes, return_inverse=True)
         row = {
             "chunk": [next(numbers)],
             "ids": [ids],
             "held_out": [held_out],
             "lengths": [[len(text) for text in tokens]],
-            "tokens": [_pack(place[np.concatenate(tokens)])],
-            "words": [words],
+            "tokens": [_pack(np.concatenate(tokens))],
+            "words": [np.array([xxhash.xxh3_64_intdigest(word) - (1 << 63) for word in numbered], dtype=np.int64)],
         }
         return pa.RecordBatch.from_pydict(row, pa.schema([*_CHUNK[:1], ("ids", pa.list_(id_type)), *_CHUNK[1:]]))
 
@@ -246,8 +247,8 @@ def _scores(batches: Iterator[pa.RecordBatch], after: np.ndarray, unseen: np.nda
 
 
 def _attach(chunk: pa.Table, words: pa.Table) -> pa.Table:
-    """A chunk with the class (-1: unknown) and training count of each of its words, in the order of their hashes."""
-    order = np.argsort(words.column("word").to_numpy())
+    """A chunk with the class (-1: unknown) and training count of each of its words, in its own order."""
+    order = np.argsort(words.column("place").to_numpy())
     classes, counts = (words.column(name).to_numpy()[order] for name in ("word_class", "n"))
     added = {"n_words": pa.array([len(order)]), "classes": pa.array([_pack(classes)]), "counts": pa.array([_pack(counts)])}
     for name, column in added.items():
@@ -289,7 +290,8 @@ def score_texts(documents: DataFrame, held_out, id_column: str = "doc_id") -> Da
     gains[:, table.sum(axis=0)[1:CLASSES] == 0] = -1e9 if table.sum() else 0
 
     after = chunks.mapInArrow(partial(_after_classes, frequent=frequent, classes=classes), "word long, previous long, n long")
-    evidence = after.groupBy("word", F.col("previous").cast("int").alias("previous")).agg(F.sum("n").alias("n"))
+    # Dealt by word once: both groupings below then stay in place.
+    evidence = after.repartition("word").groupBy("word", F.col("previous").cast("int").alias("previous")).agg(F.sum("n").alias("n"))
     listed = evidence.groupBy("word").agg(F.collect_list(F.struct("previous", "n")).alias("seen"))
     choose = partial(_choose, frequent=frequent, classes=classes, gains=gains)
     vocabulary = stored(listed.mapInArrow(choose, "word long, n long, word_class long"), "vocabulary")
@@ -297,8 +299,8 @@ def score_texts(documents: DataFrame, held_out, id_column: str = "doc_id") -> Da
     n_all, n_words = (sum(r[name] for r in per_class.values()) for name in ("n", "words"))
     totals = np.array([per_class[c]["n"] + WORD_PRIOR * (per_class[c]["words"] + 1) if c in per_class else WORD_PRIOR for c in range(CLASSES)])
 
-    asked = chunks.select("chunk", F.explode("words").alias("word")).join(vocabulary, "word", "left")
-    answers = asked.select(F.col("chunk").alias("of"), "word", F.coalesce("word_class", F.lit(-1)).cast("int").alias("word_class"), F.coalesce("n", F.lit(0)).alias("n"))
+    asked = chunks.select("chunk", F.posexplode("words").alias("place", "word")).join(vocabulary, "word", "left")
+    answers = asked.select(F.col("chunk").alias("of"), "place", F.coalesce("word_class", F.lit(-1)).cast("int").alias("word_class"), F.coalesce("n", F.lit(0)).alias("n"))
     classed = stored(
         chunks.drop("words").groupBy("chunk").cogroup(answers.groupBy("of")).applyInArrow(
             _attach, schema.replace(", words array<long>", "") + ", n_words long, classes binary, counts binary"

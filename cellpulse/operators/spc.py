@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import KPI_COLUMNS, SeriesLayout
-from ..functions.exprs import round_half_even
+from ..functions.exprs import nan_to_null, round_half_even
 from .series import POS, SLICE, count_true, drop_context, floor_div, slice_window, trailing, with_context
 
 RUN_RULES = (
@@ -32,8 +32,8 @@ ZERO_SIGMA = 1e-9
 LIMIT_COLUMNS = ("mean", "sigma", "ucl", "lcl", "ucl_2sigma", "lcl_2sigma", "ucl_1sigma", "lcl_1sigma")
 
 
-def kpi_points(series_rows: DataFrame, limits: DataFrame) -> DataFrame:
-    """(scenario_id, param, timestamp, pos, value) for each KPI the limits name.
+def kpi_points(series_rows: DataFrame, limits: DataFrame | None = None) -> DataFrame:
+    """(scenario_id, param, timestamp, pos, value) for each KPI the limits name; without limits, for every KPI.
 
     ``limits`` is the specification table (param, lsl, usl); it has one row
     per KPI, so it is broadcast.
@@ -42,6 +42,8 @@ def kpi_points(series_rows: DataFrame, limits: DataFrame) -> DataFrame:
     long_form = series_rows.select("scenario_id", "timestamp", POS, *present).unpivot(
         ["scenario_id", "timestamp", POS], present, "param", "value"
     )
+    if limits is None:
+        return long_form.select("scenario_id", "param", "timestamp", POS, "value")
     named = F.broadcast(limits.select("param").distinct())
     return long_form.join(named, "param", "inner").select("scenario_id", "param", "timestamp", POS, "value")
 
@@ -157,22 +159,42 @@ def rule_points(flags: DataFrame, rule: str) -> DataFrame:
 def spc_analysis(points: DataFrame, limits: DataFrame, layout: SeriesLayout = SeriesLayout()) -> DataFrame:
     """Per series and KPI: Cpk, Ppk, limits and run-rule counts.
 
+    ``limits`` holds one specification per KPI."""
+    moments = _moments(points).where(F.col("n") > 0).join(F.broadcast(limits), "param", "inner")
+    return _analysis(points, moments, layout)
+
+
+def spc_by_series_limits(points: DataFrame, limits: DataFrame, layout: SeriesLayout = SeriesLayout()) -> DataFrame:
+    """As ``spc_analysis``, with the specification agreed for each series and KPI.
+
+    ``limits`` has (scenario_id, param, lsl, usl).  Without both limits there
+    is no Cpk or Ppk; all else does not depend on them.
+    """
+    keys = ["scenario_id", "param"]
+    own = limits.select(*keys, nan_to_null("lsl").alias("lsl"), nan_to_null("usl").alias("usl"))
+    moments = _moments(points).where(F.col("n") > 0).join(own, keys, "left")
+    return _analysis(points, moments, layout, carry=("lsl", "usl"))
+
+
+def _analysis(points: DataFrame, moments: DataFrame, layout: SeriesLayout, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Capability, limits and run-rule counts from the points and their moments with ``lsl`` and ``usl``.
+
     One chain: moments per (series, KPI), the baseline with limits and
     capability listed per position slice, the flagged points carrying it,
     then one aggregate of the flags.  The points are read twice (moments
     and flags), not once per output column group.
     """
     keys = ["scenario_id", "param"]
-    m = _moments(points).where(F.col("n") > 0).join(F.broadcast(limits), "param", "inner")
     mean, lsl, usl, n = F.col("_mean"), F.col("lsl"), F.col("usl"), F.col("n")
     summary = [
+        *carry,
         _index(mean, F.col("_s"), lsl, usl, n).alias("cpk"),
         _index(mean, F.col("_p"), lsl, usl, n).alias("ppk"),
         *_limit_columns(),
     ]
-    names = ["cpk", "ppk", *LIMIT_COLUMNS]
+    names = [*carry, "cpk", "ppk", *LIMIT_COLUMNS]
     slices = F.sequence(F.lit(0).cast("long"), floor_div(F.col("_last"), layout.window_chunk))
-    base = m.select(*keys, F.explode(slices).alias(SLICE), *summary).select(
+    base = moments.select(*keys, F.explode(slices).alias(SLICE), *summary).select(
         *keys,
         SLICE,
         *[F.col(c).alias(f"_b_{c}") for c in names],
@@ -190,6 +212,7 @@ def spc_analysis(points: DataFrame, limits: DataFrame, layout: SeriesLayout = Se
     )
     return counts.where(F.col("_has_base")).select(
         *keys,
+        *carry,
         "cpk",
         "ppk",
         "ooc_count",

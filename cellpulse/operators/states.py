@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import BLACKOUT, GREEN, RECOVERING, RED, WARNING_STATES, YELLOW, SeriesLayout, StateSettings
+from ..config import BLACKOUT, GREEN, RECOVERING, RED, RULE_LABELS, WARNING_STATES, YELLOW, SeriesLayout, StateSettings
 from .rules import rule_column
 from .series import CONTEXT, POS, SLICE, count_true, floor_div, slice_window, trailing, with_context
 
@@ -25,9 +25,15 @@ EARLIER_IN_SLICE = "_earlier_in_slice"
 FIRST_ANOMALY = "_first_anomaly"
 
 
-def severe_expr() -> Column:
+def _fires(label: str, off: str | None) -> Column:
+    return F.lit(False) if label == off else F.col(rule_column(label))
+
+
+def severe_expr(off: str | None = None) -> Column:
+    """Whether a row is severe; rule ``off`` is taken as never firing."""
+
     def r(label: str) -> Column:
-        return F.col(rule_column(label))
+        return _fires(label, off)
 
     lat = r("latency_high") | r("latency_spike")
     loss = r("packet_loss_high") | r("packet_loss_jump")
@@ -36,6 +42,16 @@ def severe_expr() -> Column:
     return r("measurement_loss") | (alarm & (loss | lat | intf)) | (loss & lat)
 
 
+def warning_state_expr(severe: Column, full_run: Column, off: str | None = None) -> Column:
+    """BLACKOUT, RED or YELLOW, else NULL; rule ``off`` is taken as never firing."""
+    anomalous = F.greatest(*[_fires(label, off) for label in RULE_LABELS])
+    return (
+        F.when(_fires("measurement_loss", off) | full_run, F.lit(BLACKOUT))
+        .when(severe, F.lit(RED))
+        .when(anomalous, F.lit(YELLOW))
+    )
+
+
 def add_warning_state(df: DataFrame, w: Window, settings: StateSettings = StateSettings()) -> DataFrame:
     """Add ``warning_state``: BLACKOUT, RED or YELLOW, else NULL.
 
@@ -48,9 +64,7 @@ def add_warning_state(df: DataFrame, w: Window, settings: StateSettings = StateS
     earlier = F.max(F.col("anomaly_flag")).over(w.rowsBetween(Window.unboundedPreceding, -1))
     return df.withColumns(
         {
-            "warning_state": F.when(F.col(rule_column("measurement_loss")) | full_run, F.lit(BLACKOUT))
-            .when(F.col("_severe"), F.lit(RED))
-            .when(F.col("anomaly_flag") == 1, F.lit(YELLOW)),
+            "warning_state": warning_state_expr(F.col("_severe"), full_run),
             EARLIER_IN_SLICE: F.coalesce(earlier == 1, F.lit(False)),
         }
     ).drop("_severe")

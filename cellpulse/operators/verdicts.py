@@ -195,12 +195,18 @@ def _action(verdict: Column, s: VerdictSettings) -> Column:
     )
 
 
-def judge(profile: DataFrame, settings: VerdictSettings = VerdictSettings(), keep_profile: bool = False) -> DataFrame:
+def judge(
+    profile: DataFrame,
+    settings: VerdictSettings = VerdictSettings(),
+    keep_profile: bool = False,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
     """Verdict, reason and action per series from its profile.
 
     Decisions use exact ratios; the output ratios are rounded to 3 decimals.
     With ``keep_profile`` the exact ratios and rule flags are kept as
-    ``exact_*`` and ``fired_*`` columns for later decisions.
+    ``exact_*`` and ``fired_*`` columns for later decisions; ``carry`` names
+    other columns of the profile to keep.
     """
     verdict, reason = _verdict_and_reason(settings)
     labels = F.array_compact(F.array(*[F.when(F.col(fired(label)), F.lit(label)) for label in RULE_LABELS]))
@@ -221,6 +227,7 @@ def judge(profile: DataFrame, settings: VerdictSettings = VerdictSettings(), kee
         "final_reason",
         "recommended_action_actual",
         "all_reasons",
+        *carry,
     ]
     if keep_profile:
         extra = [F.col(c).alias(f"exact_{c}") for c in ("fail_ratio", "critical_ratio", "warning_ratio")]

@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
 from ..operators import backtest as bt
-from ..operators import diagnosis, health_checks, quality, reports, spc, states, validation, verdicts, views
+from ..operators import diagnosis, health_checks, incidents, quality, reports, spc, states, validation, verdicts, views
+from ..operators import rule_impact as impact
 from ..operators.analysis import ANALYZED_COLUMNS, analyzed_view, flag_rows, resolved_rows, warned_rows
 from ..operators.features import FEATURE_COLUMNS
 from ..operators.series import POS, canonical_rows
 from ..session import work_dir
 from ..sources import measurements, store, tables
-from ..sources.csv_lines import parse_lines
+from ..sources.csv_lines import parse_lines, read_export_folder
 
 log = logging.getLogger(__name__)
 
@@ -182,6 +183,12 @@ def unparsed_keyword_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.count_unparsed_keywords(tables.read_raw_specs(spark, data_dir))
 
 
+def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rules cause wrong verdicts: all series judged with each rule switched off."""
+    judged = impact.verdicts_without_rules(_positioned_rows(spark, data_dir))
+    return impact.rule_impact(judged, _specs(spark, data_dir))
+
+
 def _validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate(_specs(spark, data_dir), _judged(_warned(spark, data_dir)))
 
@@ -241,6 +248,13 @@ def cell_hotspots(spark: SparkSession, data_dir: str, series: list[str] | None =
     return views.cell_hotspots(_warned(spark, data_dir), series)
 
 
+def cell_incidents(spark: SparkSession, data_dir: str, gap_minutes: int = incidents.GAP_MINUTES) -> DataFrame:
+    """Severe measurements of all series in a cell, grouped into incidents."""
+    intervals = incidents.severe_intervals(_warned(spark, data_dir), gap_minutes)
+    stored = store.publish_and_read(intervals, f"{output_dir(spark, data_dir)}/severe_intervals")
+    return incidents.cell_incidents(stored, gap_minutes)
+
+
 def kpi_timeline(spark: SparkSession, data_dir: str, series: list[str] | None = None) -> DataFrame:
     """KPIs and state of the chosen series; with no choice, of every series."""
     analyzed = _analyzed(spark, data_dir)
@@ -328,6 +342,13 @@ def spc_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spc.risk_summary(_spc_analysis(spark, data_dir))
 
 
+def spc_multi_kpi_limits(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """SPC of every KPI against the limits agreed for each series; the result is published."""
+    target = target or f"{output_dir(spark, data_dir)}/spc_multi_kpi_limits"
+    points = spc.kpi_points(canonical_rows(_delivered(spark, data_dir), columns=[]))
+    return store.publish_and_read(spc.spc_by_series_limits(points, tables.read_series_limits(spark, data_dir)), target)
+
+
 def control_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     points, limits = _points(spark, data_dir)
     return spc.control_chart_series(points, limits)
@@ -481,7 +502,13 @@ def ingest_kpi_csv(spark: SparkSession, data_dir: str, target: str | None = None
     """
     target = target or f"{output_dir(spark, data_dir)}/ingest"
     lines = tables.read_csv_lines(spark, data_dir)
-    accepted, _ = parse_lines(lines)
+    ingest_lines(lines, target)
+    return parse_lines(lines)[0]
+
+
+def ingest_lines(lines: DataFrame, target: str) -> None:
+    """Add the files of ``lines`` (file_name, line_no, line) that the tables at ``target`` lack."""
+    spark = lines.sparkSession
     done = ingested(spark, target, "files")
     new_lines = lines if done is None else lines.join(done, "file_name", "left_anti")
     new_rows, new_bad = parse_lines(new_lines)
@@ -490,7 +517,22 @@ def ingest_kpi_csv(spark: SparkSession, data_dir: str, target: str | None = None
     new_bad.write.parquet(f"{folder}/quarantine")
     new_lines.select("file_name").distinct().write.parquet(f"{folder}/files")
     store.finish_run(spark, target, version)
-    return accepted
+
+
+def monitor_export_folder(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """From a folder of raw CSV exports to a verdict and action per series.
+
+    Files not yet ingested are added to the measurement and quarantine tables
+    at ``target``; the verdicts cover all files ingested there.  The exports do
+    not say when a row was received, so of rows with the same series and
+    timestamp the one with the greatest KPI values counts, and a file delivered
+    twice, or moved, changes nothing.
+    """
+    target = target or f"{output_dir(spark, folder)}/ingest"
+    ingest_lines(read_export_folder(spark, folder), target)
+    rows = ingested(spark, target, "measurements").drop("file_name", "line_no")
+    judged = _judged(warned_rows(canonical_rows(rows, DEFAULT.layout)))
+    return _public_verdicts(judged).drop("final_reason", "all_reasons")
 
 
 # ---------------------------------------------------------------- back-tests

@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..operators import diagnosis, health_checks, quality, reports, spc, validation, verdicts
+from ..operators import diagnosis, health_checks, quality, reports, spc, states, validation, verdicts, views
 from ..operators.analysis import ANALYZED_COLUMNS, RULE_COLUMNS
 from ..operators.series import POS
 from ..sources import files, jdbc, store, tables
@@ -61,6 +61,9 @@ RESULT_FORMATS = {
     "merge_model_reports": ("json", NARRATIVE_SCHEMA),
 }
 
+# Stored results that the views over a saved run read.
+VIEW_SOURCES = ("analyze_measurements", "_judged_profile", "validate_expectations", "spc_analysis")
+
 # Results a run reports in its summary, in run order.
 RUN_RESULTS = (
     "analyze_measurements",
@@ -97,6 +100,19 @@ def runs_dir(spark: SparkSession, data_dir: str) -> str:
     return f"{jobs.output_dir(spark, data_dir)}/runs"
 
 
+def _save_base(spark: SparkSession, data_dir: str, run: str) -> list[DataFrame]:
+    """Write the four results that the result views read (``VIEW_SOURCES``)."""
+    analyzed = _write(
+        jobs._analyzed(spark, data_dir).select(*ANALYZED_COLUMNS, *RULE_COLUMNS, POS), f"{run}/analyze_measurements"
+    )
+    profile = verdicts.profile_series(analyzed, escalation=True)
+    judged = _write(verdicts.judge(profile, keep_profile=True), f"{run}/_judged_profile")
+    val = _write(validation.validate(jobs._specs(spark, data_dir), judged), f"{run}/validate_expectations")
+    limits = tables.read_spec_limits(spark, data_dir)
+    points = spc.kpi_points(analyzed, limits)
+    return [analyzed, judged, val, _write(spc.spc_analysis(points, limits), f"{run}/spc_analysis")]
+
+
 def execute_run(
     spark: SparkSession,
     data_dir: str,
@@ -116,22 +132,12 @@ def execute_run(
     version, run = store.begin_run(base)
     out: dict[str, DataFrame] = {}
 
-    analyzed_full = jobs._analyzed(spark, data_dir).select(*ANALYZED_COLUMNS, *RULE_COLUMNS, POS)
-    analyzed = _write(analyzed_full, f"{run}/analyze_measurements")
+    analyzed, judged, val, capability = _save_base(spark, data_dir, run)
     out["analyze_measurements"] = analyzed.select(*ANALYZED_COLUMNS)
-
-    profile = verdicts.profile_series(analyzed, escalation=True)
-    judged = _write(verdicts.judge(profile, keep_profile=True), f"{run}/_judged_profile")
     out["judge_series"] = _write(judged.select(*verdicts.VERDICT_COLUMNS), f"{run}/judge_series")
-
-    specs = jobs._specs(spark, data_dir)
-    val = _write(validation.validate(specs, judged), f"{run}/validate_expectations")
     out["validate_expectations"] = val
     out["quality_summary"] = _write(validation.quality_summary(val), f"{run}/quality_summary")
-
-    limits = tables.read_spec_limits(spark, data_dir)
-    points = spc.kpi_points(analyzed, limits)
-    out["spc_analysis"] = _write(spc.spc_analysis(points, limits), f"{run}/spc_analysis")
+    out["spc_analysis"] = capability
 
     causes = _write(diagnosis.root_causes(judged), f"{run}/root_cause")
     out["root_cause"] = causes
@@ -246,9 +252,42 @@ def load_run(spark: SparkSession, run: str, register_views: bool = True) -> dict
         loaded[name] = df
         if register_views:
             df.createOrReplaceTempView(name)
+    if register_views:
+        for name, df in saved_views(spark, run).items():
+            df.createOrReplaceTempView(name)
     return loaded
 
 
+def saved_views(spark: SparkSession, run: str) -> dict[str, DataFrame]:
+    """The nine report views by name, over the stored results of a run folder."""
+    analyzed, judged, val, capability = (spark.read.parquet(f"{run}/{name}") for name in VIEW_SOURCES)
+    return {
+        "anomaly_ratio_by_series": views.anomaly_ratio_by_series(analyzed),
+        "anomaly_by_cell": views.anomaly_by_cell(analyzed),
+        "sector_health": views.sector_health(analyzed),
+        "warning_streaks": states.warning_streaks(analyzed),
+        "spc_risk_summary": spc.risk_summary(capability),
+        "release_gate_board": validation.release_gate_board(val, judged),
+        "anomaly_by_type": views.anomaly_by_type(analyzed),
+        "priority_cell_activity": views.priority_cell_activity(analyzed),
+        "escalation_status": health_checks.escalation_status_from_judged(judged),
+    }
+
+
+def result_views(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Save the results that the report views read, load them, and count each view's rows and series in SQL."""
+    base = target or f"{jobs.output_dir(spark, data_dir)}/view_runs"
+    version, run = store.begin_run(base)
+    _save_base(spark, data_dir, run)
+    store.finish_run(spark, base, version)
+    load_run(spark, run)
+    counts = [
+        f"SELECT '{name}' AS view_name, count(*) AS row_count, count(DISTINCT scenario_id) AS series_count FROM {name}"
+        for name in saved_views(spark, run)
+    ]
+    return spark.sql(" UNION ALL ".join(counts))
+
+
 def load_saved_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest complete run for ``data_dir`` as temp views.
 

@@ -25,11 +25,12 @@ _INTEGRAL_PATTERN = r"^[+-]?\d+(\.0*)?$"
 
 
 def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all CSV exports in a folder: (file_name, line_no from 1, line).
+    """The lines of all CSV exports in a folder and its subfolders: (file_name, line_no from 1, line).
 
-    Each file is read whole by one task, as its lines must be numbered.
+    Each file is read whole by one task, as its lines must be numbered.  Spark
+    takes names that start with a dot or an underscore for hidden files.
     """
-    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(F.col("_metadata.file_path").alias("file_name"), "value")
     text = F.regexp_replace("value", r"\n\z", "")
     lines = files.select("file_name", F.posexplode(F.split(text, "\n", -1)).alias("at", "line"))
     return lines.select("file_name", (F.col("at") + 1).cast("long").alias("line_no"), "line")

@@ -7,9 +7,8 @@ stops part-way leaves the previous table in force, and a rerun simply
 publishes again.  Append tables read every marked version.  Nothing here
 deletes: earlier versions stay until an operator removes them.
 
-Large tables that are merged into (the canonical measurement table) are
-instead partitioned by a bucket column, and a merge rewrites only the
-buckets it touches (``replace_partitions``).
+Large tables that are merged into (the canonical measurement table) consist of
+parts, and a version holds only the parts its merge touched (``publish_parts``).
 """
 
 from __future__ import annotations
@@ -114,24 +113,23 @@ def finish_run(spark: SparkSession, table_dir: str, version: str) -> None:
     _mark(spark, table_dir, version)
 
 
-def replace_partitions(df: DataFrame, table_dir: str, partition_col: str, schema) -> None:
-    """Write ``df`` into ``table_dir`` partitioned by ``partition_col``,
-    replacing only the partitions ``df`` has rows for.
+def publish_parts(df: DataFrame, table_dir: str, part_column: str) -> None:
+    """Replace the parts of a table that ``df`` has rows for, all at once.
 
-    ``df`` may read ``table_dir`` itself: it is first written to a staging
-    folder made for this call, which is then copied in with Spark's dynamic
-    partition overwrite and removed.  A stop before the copy leaves the table
-    as it was; a merge that is idempotent can simply be run again.
+    The parts are written as a new version; from its marker on, readers take
+    them instead of the older ones.  ``df`` may read ``table_dir`` itself, and a
+    stop before the marker leaves the table as it was.
     """
-    spark = df.sparkSession
-    staging = f"{table_dir}_staging/v={new_version()}"
-    df.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(table_dir)
-    )
-    fs, p, _ = _hadoop(spark, staging)
-    fs.delete(p, True)
+    publish(df.hint("rebalance", part_column), table_dir, partition_by=[part_column])
+
+
+def newest_parts(spark: SparkSession, table_dir: str, part_column: str) -> dict[str, str]:
+    """Part value -> folder of its newest marked version."""
+    parts = {}
+    for version in versions(spark, table_dir):
+        fs, folder, _ = _hadoop(spark, f"{table_dir}/v={version}")
+        for status in fs.listStatus(folder):
+            column, _, value = status.getPath().getName().partition("=")
+            if column == part_column:
+                parts[value] = status.getPath().toString()
+    return parts

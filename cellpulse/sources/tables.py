@@ -68,6 +68,14 @@ def read_spec_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_series_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Specification limits agreed per series and KPI."""
+    raw = spark.read.parquet(table_path(data_dir, "series_spec_limits"))
+    return raw.select(
+        F.col("scenario_id").cast("string"), "param", F.col("lsl").cast("double"), F.col("usl").cast("double")
+    )
+
+
 def read_raw_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "scenario_specs"))
 

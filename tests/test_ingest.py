@@ -81,3 +81,24 @@ def test_files_are_ingested_once_and_exports_are_read_from_a_folder(spark, tmp_p
         assert jobs.ingest_kpi_csv(spark, str(tmp_path), target).count() == 1
     counts = {table: jobs.ingested(spark, target, table).count() for table in ("measurements", "quarantine", "files")}
     assert counts == {"measurements": 1, "quarantine": 1, "files": 2}
+
+
+def test_moved_and_copied_exports_change_no_verdict(spark, tmp_path):
+    # Made-up exports: a quiet series, and one with high latency in each row.
+    def export(series: str, latency: float) -> str:
+        rows = [f"{t},2025-01-06 10:15:00,10,R,CELL1,SEC1,VOICE,1,,{series},{latency},3,0.5,0,0" for t in range(5)]
+        return "\n".join([HEADER, *rows, f",2025-01-06 10:15:00,10,R,CELL1,SEC1,VOICE,1,,{series},99,3,0.5,0,0", ""])
+
+    exports, target = tmp_path / "exports", str(tmp_path / "target")
+    (exports / "north" / "may").mkdir(parents=True)
+    (exports / "quiet one.csv").write_text(export("quiet", 10.0))
+    (exports / "north" / "busy.csv").write_text(export("busy", 19.0))
+    first = sorted(jobs.monitor_export_folder(spark, str(exports), target).collect())
+    assert [(r.scenario_id, r.total_count, r.warning_count, r.final_result) for r in first] == [
+        ("busy", 5, 5, "FAIL"),
+        ("quiet", 5, 0, "PASS"),
+    ]
+    (exports / "north" / "busy.csv").rename(exports / "north" / "may" / "busy.csv")
+    (exports / "copy.txt").write_text(export("quiet", 10.0))
+    assert sorted(jobs.monitor_export_folder(spark, str(exports), target).collect()) == first
+    assert sorted(jobs.monitor_export_folder(spark, str(exports), str(tmp_path / "other")).collect()) == first

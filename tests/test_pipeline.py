@@ -23,3 +23,14 @@ def test_run_writes_every_result(spark, data_root):
     loaded = pipeline.load_run(spark, run, register_views=True)
     assert set(pipeline.RUN_RESULTS) <= set(loaded)
     assert spark.sql("SELECT count(*) FROM judge_series").first()[0] == out["judge_series"].count()
+    for name in pipeline.saved_views(spark, run):
+        bad = diff(spark.sql(f"SELECT * FROM {name}").toPandas(), getattr(jobs, name)(spark, data).toPandas())
+        assert not bad, (name, bad[:3])
+
+
+def test_result_views_are_counted_in_sql(spark, data_root, tmp_path):
+    data = os.path.join(data_root, "sf0.001")
+    counts = {r.view_name: r for r in pipeline.result_views(spark, data, str(tmp_path / "views")).collect()}
+    assert len(counts) == 9
+    series = jobs.judge_series(spark, data).count()
+    assert (counts["anomaly_ratio_by_series"].row_count, counts["anomaly_ratio_by_series"].series_count) == (series, series)

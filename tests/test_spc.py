@@ -125,3 +125,22 @@ def test_analysis_equals_its_parts(spark, layout):
         assert (g["mean"], g["sigma"], g["ucl"], g["lcl"]) == tuple(limits_by[key][c] for c in ("mean", "sigma", "ucl", "lcl"))
         assert g["ooc_count"] == counts[key]["ooc_any"] and g["rule1_count"] == counts[key]["rule1_beyond_3sigma"]
         assert all(g[r] == counts[key][r] for r in spc.RUN_RULES)
+
+
+def test_limits_of_a_series_change_only_its_capability(spark):
+    points = spc.kpi_points(canonical_rows(generated.frame(spark, _rows())))
+    common = _limits(spark)
+    series = points.select("scenario_id").distinct()
+    shared = {(r.scenario_id, r.param): r.asDict() for r in spc.spc_analysis(points, common).collect()}
+    own = {(r.scenario_id, r.param): r.asDict() for r in spc.spc_by_series_limits(points, series.crossJoin(common)).collect()}
+    assert {k: {c: v for c, v in r.items() if c not in ("lsl", "usl")} for k, r in own.items()} == shared
+
+    # One series keeps a limit that is no number; the other limits are of a series without measurements.
+    odd = spark.createDataFrame(
+        [("S1", "latency_ms", float("nan"), 20.0), ("S99", "latency_ms", 3.0, 20.0)],
+        "scenario_id string, param string, lsl double, usl double",
+    )
+    found = {(r.scenario_id, r.param): r for r in spc.spc_by_series_limits(points, odd).collect()}
+    assert found.keys() == shared.keys()
+    assert all(r.lsl is None and r.cpk is None and r.ppk is None for r in found.values())
+    assert all(found[k].ooc_count == shared[k]["ooc_count"] for k in shared)

@@ -90,8 +90,9 @@ def reload_tables(
     url: str | None = None,
     properties: dict[str, str] | None = None,
     batch_size: int = 1000,
+    connections: int = 16,
 ) -> tuple[bool, dict[str, DataFrame]]:
-    """Truncate and reload each table from its result.
+    """Truncate and reload each table from its result, over at most ``connections`` connections at a time.
 
     Returns whether the load ran, and the stored projections (loaded or not).
     """
@@ -107,6 +108,7 @@ def reload_tables(
             .option("dbtable", name)
             .option("truncate", "true")
             .option("batchsize", str(batch_size))
+            .option("numPartitions", str(connections))
             .options(**(properties or {}))
             .mode("overwrite")
             .save()

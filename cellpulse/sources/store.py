@@ -4,8 +4,8 @@ Most tables are folders of versions.  Publishing writes a new version folder
 with Spark's file committer, then creates an empty completion marker named
 after the version.  Readers take the newest marked version, so a run that
 stops part-way leaves the previous table in force, and a rerun simply
-publishes again.  Append tables read every marked version.  Nothing here
-deletes: earlier versions stay until an operator removes them.
+publishes again.  Nothing here deletes: earlier versions stay until an operator
+removes them.
 
 Large tables that are merged into (the canonical measurement table) consist of
 parts, and a version holds only the parts its merge touched (``publish_parts``).
@@ -86,17 +86,6 @@ def read_latest(spark: SparkSession, table_dir: str, fmt: str = "parquet", schem
     return reader.load(path)
 
 
-def read_all(spark: SparkSession, table_dir: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
-    """Union of every marked version (for append tables)."""
-    marked = versions(spark, table_dir)
-    if not marked:
-        return None
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load([f"{table_dir}/v={v}" for v in marked])
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _hadoop(spark, path)
     return bool(fs.exists(p))
@@ -133,3 +122,23 @@ def newest_parts(spark: SparkSession, table_dir: str, part_column: str) -> dict[
             if column == part_column:
                 parts[value] = status.getPath().toString()
     return parts
+
+
+def newest_of_parts(spark: SparkSession, table_dir: str, marked: list[str], parts: list[str] | None = None) -> list[str]:
+    """Folders ``part=.../v=...`` with the newest marked version of each part.
+
+    With ``parts`` only their folders are looked at, however many others there are.
+    """
+    fs, table, jvm = _hadoop(spark, table_dir)
+
+    def names(folder, prefix: str) -> list[str]:
+        found = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+        return [name[len(prefix) :] for name in found if name.startswith(prefix)]
+
+    complete, folders = set(marked), []
+    for part in names(table, "part=") if parts is None else parts:
+        folder = f"{table_dir}/part={part}"
+        written = complete.intersection(names(jvm.org.apache.hadoop.fs.Path(folder), "v="))
+        if written:
+            folders.append(f"{folder}/v={max(written)}")
+    return folders

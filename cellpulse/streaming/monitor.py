@@ -3,34 +3,32 @@
 Measurements arrive as a stream (for example files landing in a folder, in
 ``received_at`` order).  Late rows and corrected re-sends change the
 baselines, rules and states of the rows after them, so each micro-batch
-recomputes, per series it touches, only the *suffix* of the series from
-the earliest timestamp the batch delivers:
+recomputes the series it touches from the earliest period of timestamps it
+delivers rows for:
 
-1. the stored current rows of the series from that timestamp on (the old
-   suffix) are merged with the batch's rows by the canonical-row choice;
-2. the suffix gets positions after the rows kept before it, and is analysed
-   together with the last ``lookback`` kept rows as read-only context, which
+1. the stored rows of the series from that period on are merged with the
+   batch's rows by the canonical-row choice;
+2. they get positions after the rows of earlier periods, and are analysed
+   together with the last ``lookback`` of those as read-only context, which
    is all the look-back the baselines and the 30-row severe run need;
-3. RECOVERING needs only the series' first anomalous timestamp, kept in a
-   per-series profile;
-4. the profile holds subtractable counts (rows, BLACKOUT, RED, YELLOW and
-   hits per rule), so it is updated by removing the old suffix's counts and
-   adding the new suffix's, and verdicts are a projection of it.
-
-In-order deliveries therefore cost the batch plus ``lookback`` rows per
-touched series, whatever the history; a late row costs the rows after it.
-
-Storage is versioned (see ``cellpulse.sources.store``): a batch writes its
-suffix rows, profiles and state changes as one version, then a coverage
-record (series, first covered timestamp, version, epoch).  A row of a
-version is current when no newer covering version of its series starts at
-or before its timestamp.  Coverage is written last, so a batch that stops
-part-way is invisible, and a batch whose epoch is already covered is
-skipped when replayed after a restart.
+3. a summary per series and period holds its row, state and rule counts and
+   its first anomaly.  The summaries of earlier periods give the first position
+   and tell GREEN from RECOVERING; all of a series' summaries give its verdict.
+
+Rows are stored in parts by period, then by series hash.  A batch reads and
+replaces only the parts it touches, so the cost of in-order deliveries does not
+depend on the history before them; a late row costs the periods after it.
+
+A batch writes its parts, summaries and state changes under one version name and
+marks that version last, so a batch that stops part-way is invisible.  The name
+holds the stream and the batch number: a batch that is replayed after a restart
+is skipped, and a new stream may go on from the same stored rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,110 +38,71 @@ from ..operators import verdicts
 from ..operators.analysis import flag_rows, lookback_rows
 from ..operators.features import FEATURE_COLUMNS
 from ..operators.rules import rule_column
-from ..operators.series import POS, SLICE, canonical_rows, number_within
-from ..operators.states import EARLIER_IN_SLICE
+from ..operators.series import POS, canonical_rows, floor_div, number_within
 from ..session import work_dir
 from ..sources import store, tables
+from ..sources.measurements import part_of
+
+#: Timestamps per period, and parts per period.  Both must stay the same for a state folder.
+PERIOD = 1024
+BUCKETS = 16
 
-VERSION = "_version"
-T_FROM = "_t_from"
 DELIVERY_COLUMNS = [f.name for f in tables.DELIVERY_SCHEMA.fields]
 RULE_COLUMNS = [rule_column(label) for label in RULE_LABELS]
 ROW_COLUMNS = [*DELIVERY_COLUMNS, *FEATURE_COLUMNS, "anomaly_flag", "anomaly_reason", "state", *RULE_COLUMNS, POS]
 COUNT_COLUMNS = ["total_count", "fail_count", "critical_count", "warning_count", *[f"hits_{x}" for x in RULE_LABELS]]
-ROWS_SCHEMA = (
-    tables.DELIVERY_SCHEMA.simpleString()[len("struct<") : -1].replace(":", " ")
+SCHEMAS = {
+    "rows": tables.DELIVERY_SCHEMA.simpleString()[len("struct<") : -1].replace(":", " ")
     + ", "
     + ", ".join(f"{c} double" for c in FEATURE_COLUMNS)
     + ", anomaly_flag int, anomaly_reason string, state string, "
     + ", ".join(f"{c} boolean" for c in RULE_COLUMNS)
-    + f", {POS} bigint, {VERSION} string"
-)
-SCHEMAS = {
-    "covered": f"scenario_id string, {T_FROM} bigint, {VERSION} string, epoch bigint",
-    "rows": ROWS_SCHEMA,
-    "profiles": "scenario_id string, "
+    + f", {POS} bigint",
+    "summaries": "scenario_id string, period bigint, "
     + ", ".join(f"{c} bigint" for c in COUNT_COLUMNS)
-    + f", first_anomaly bigint, {VERSION} string",
-    "state_changes": f"scenario_id string, timestamp bigint, previous_state string, state string, epoch bigint, {VERSION} string",
+    + ", first_anomaly bigint",
+    "state_changes": "scenario_id string, timestamp bigint, previous_state string, state string, epoch bigint",
 }
 
 
-def _dir(state_dir: str, name: str) -> str:
-    return f"{state_dir}/{name}"
+def _read(spark: SparkSession, state_dir: str, name: str, done: list[str], parts: list[str] | None = None) -> DataFrame:
+    """Current rows of a stored table, or of some of its parts."""
+    folders = store.newest_of_parts(spark, f"{state_dir}/{name}", done, parts)
+    return spark.read.schema(SCHEMAS[name]).parquet(*folders) if folders else spark.createDataFrame([], SCHEMAS[name])
 
 
-def _read(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
-    return store.read_all(spark, _dir(state_dir, name), schema=SCHEMAS[name])
+def _write(df: DataFrame, state_dir: str, name: str, part: Column, version: str) -> None:
+    """Write new parts of a stored table; they count once ``version`` is marked."""
+    placed = df.withColumns({"part": part, "v": F.lit(version)}).hint("rebalance", "part")
+    placed.write.mode("append").partitionBy("part", "v").parquet(f"{state_dir}/{name}")
 
 
-def _coverage(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """Coverage records with ``_until``: the first timestamp a newer version
-    of the same series takes over (NULL when none does)."""
-    covered = _read(spark, state_dir, "covered")
-    if covered is None:
-        return None
-    newer = Window.partitionBy("scenario_id").orderBy(F.col(VERSION).desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    return covered.withColumn("_until", F.min(T_FROM).over(newer))
-
-
-def current_rows(spark: SparkSession, state_dir: str) -> DataFrame | None:
+def current_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current analyzed rows of every series seen so far."""
-    cov = _coverage(spark, state_dir)
-    rows = _read(spark, state_dir, "rows")
-    if cov is None or rows is None:
-        return None
-    live = rows.join(cov.select("scenario_id", VERSION, T_FROM, "_until"), ["scenario_id", VERSION], "inner")
-    valid = (F.col("timestamp") >= F.col(T_FROM)) & (F.col("_until").isNull() | (F.col("timestamp") < F.col("_until")))
-    return live.where(valid).drop(T_FROM, "_until", VERSION)
+    return _read(spark, state_dir, "rows", store.versions(spark, state_dir))
 
 
-def current_profiles(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """Newest covered profile per series."""
-    cov = _read(spark, state_dir, "covered")
-    prof = _read(spark, state_dir, "profiles")
-    if cov is None or prof is None:
-        return None
-    newest = cov.groupBy("scenario_id").agg(F.max(VERSION).alias(VERSION))
-    return prof.join(newest, ["scenario_id", VERSION], "inner").drop(VERSION)
+def current_profiles(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Counts of every series seen so far."""
+    summaries = _read(spark, state_dir, "summaries", store.versions(spark, state_dir))
+    return summaries.groupBy("scenario_id").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
 
 
-def _counts() -> list[Column]:
-    def n(pred: Column) -> Column:
-        return F.count_if(pred).cast("long")
-
+def _summary() -> list[Column]:
+    """``COUNT_COLUMNS`` and the first anomaly of a group of analyzed rows."""
+    states = {"fail_count": BLACKOUT, "critical_count": RED, "warning_count": YELLOW}
     return [
-        F.count(F.lit(1)).cast("long").alias("total_count"),
-        n(F.col("state") == BLACKOUT).alias("fail_count"),
-        n(F.col("state") == RED).alias("critical_count"),
-        n(F.col("state") == YELLOW).alias("warning_count"),
-        *[n(F.col(rule_column(x))).alias(f"hits_{x}") for x in RULE_LABELS],
+        F.count(F.lit(1)).alias("total_count"),
+        *[F.count_if(F.col("state") == state).alias(name) for name, state in states.items()],
+        *[F.count_if(F.col(rule_column(x))).alias(f"hits_{x}") for x in RULE_LABELS],
+        F.min(F.when(F.col("anomaly_flag") == 1, F.col("timestamp"))).alias("first_anomaly"),
     ]
 
 
-def _empty(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name]).drop(VERSION)
-
-
-def process_batch(batch: DataFrame, epoch_id: int, state_dir: str, settings: Settings = DEFAULT) -> None:
-    """Handle one micro-batch (the ``foreachBatch`` body)."""
-    spark = batch.sparkSession
-    layout = settings.layout
-    keys, order = list(layout.keys), layout.order
-    covered = _read(spark, state_dir, "covered")
-    if covered is not None and not covered.where(F.col("epoch") == epoch_id).isEmpty():
-        return
-
-    with _Held() as held:
-        _process(batch, epoch_id, state_dir, settings, held)
-
-
 class _Held:
     """Frames a micro-batch persists; released when the batch ends.  A lost
     executor recomputes them from their short lineage (the batch and the
-    stored versions)."""
+    stored parts)."""
 
     def __init__(self) -> None:
         self._frames: list[DataFrame] = []
@@ -161,112 +120,110 @@ class _Held:
             df.unpersist()
 
 
-def _process(batch: DataFrame, epoch_id: int, state_dir: str, settings: Settings, held: _Held) -> None:
+def process_batch(
+    batch: DataFrame, epoch_id: int, state_dir: str, settings: Settings = DEFAULT, stream: str = "stream"
+) -> None:
+    """Handle one micro-batch (the ``foreachBatch`` body) of the stream named ``stream``."""
+    done = store.versions(batch.sparkSession, state_dir)
+    name = f"{stream}-{epoch_id}"
+    if any(version.split("-", 2)[2] == name for version in done):
+        return
+    number = int(done[-1].split("-")[0]) + 1 if done else 0
+    with _Held() as held:
+        _process(batch, epoch_id, state_dir, settings, done, f"{number:012d}-{uuid.uuid4().hex[:8]}-{name}", held)
+
+
+def _spans(incoming: DataFrame, summaries: DataFrame, lookback: int, keys: list[str]) -> DataFrame:
+    """The periods of each touched series that its new rows need or change.
+
+    ``_from`` is the first changed period; ``_kept`` and ``_first_kept`` are the
+    number of rows and the first anomaly before it.
+    """
+    delivered = incoming.select(*keys, "period").distinct()
+    starts = delivered.groupBy(*keys).agg(F.min("period").alias("_from"))
+    known = starts.join(summaries.select(*keys, "period", "total_count", "first_anomaly"), keys, "left")
+    earlier = F.col("period") < F.col("_from")
+    kept = known.groupBy(*keys, "_from").agg(
+        F.coalesce(F.sum(F.when(earlier, F.col("total_count"))), F.lit(0)).alias("_kept"),
+        F.min(F.when(earlier, F.col("first_anomaly"))).alias("_first_kept"),
+    )
+    later = Window.partitionBy(*keys).orderBy(F.desc("period")).rowsBetween(Window.unboundedPreceding, -1)
+    context = (
+        known.where(earlier)
+        .withColumn("_after", F.coalesce(F.sum("total_count").over(later), F.lit(0)))
+        .where(F.col("_after") < lookback)
+    )
+    changed = known.where(F.col("period") >= F.col("_from"))
+    needed = context.select(*keys, "period").union(changed.select(*keys, "period")).union(delivered).distinct()
+    return needed.join(kept, keys)
+
+
+def _process(
+    batch: DataFrame, epoch_id: int, state_dir: str, settings: Settings, done: list[str], version: str, held: _Held
+) -> None:
     spark = batch.sparkSession
     layout = settings.layout
     keys, order = list(layout.keys), layout.order
-    incoming = tables.conform(batch, tables.DELIVERY_SCHEMA)
-    incoming = incoming.where(F.col("scenario_id").isNotNull() & F.col(order).isNotNull())
-    starts = held.keep(incoming.groupBy(*keys).agg(F.min(order).alias(T_FROM)))
-    if starts.isEmpty():
-        return
-
-    rows = current_rows(spark, state_dir)
-    rows = _empty(spark, "rows") if rows is None else rows
-    profiles = current_profiles(spark, state_dir)
-    profiles = _empty(spark, "profiles") if profiles is None else profiles
-
-    touched = rows.join(starts, keys, "inner")
-    old_suffix = held.keep(touched.where(F.col(order) >= F.col(T_FROM)).drop(T_FROM))
-    old_counts = old_suffix.groupBy(*keys).agg(*_counts())
-    # Rows kept before each series' suffix, and the series' first anomaly among them.
-    kept = (
-        starts.join(profiles.select(*keys, "total_count", "first_anomaly"), keys, "left")
-        .join(old_counts.select(*keys, F.col("total_count").alias("_old")), keys, "left")
-        .select(
-            *keys,
-            T_FROM,
-            (F.coalesce(F.col("total_count"), F.lit(0)) - F.coalesce(F.col("_old"), F.lit(0))).alias("_kept"),
-            F.when(F.col("first_anomaly") < F.col(T_FROM), F.col("first_anomaly")).alias("_first_kept"),
-        )
-    )
-    kept = held.keep(kept)
+    period = floor_div(F.col(order), PERIOD)
+    part = part_of(layout, PERIOD, BUCKETS)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("string")
     lookback = lookback_rows(settings)
+
+    incoming = tables.conform(batch, tables.DELIVERY_SCHEMA).dropna(subset=[*keys, order]).withColumn("period", period)
+    buckets = [r[0] for r in incoming.select(bucket).distinct().collect()]
+    if not buckets:
+        return
+    summaries = _read(spark, state_dir, "summaries", done, buckets)
+    spans = held.keep(_spans(incoming, summaries, lookback, keys))
+    # Names of parts only: one for each period and series hash that the batch touches.
+    span_part = F.concat_ws("_", "period", bucket)
+    touched = spans.groupBy(span_part.alias("part")).agg(F.max(F.col("period") >= F.col("_from")).alias("changed")).collect()
+    changed = [r["part"] for r in touched if r["changed"]]
+    before = [r["part"] for r in touched if not r["changed"]]
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("period", period).join(spans, [*keys, "period"], "left")
+
+    old = held.keep(placed(_read(spark, state_dir, "rows", done, changed)))
+    redone = F.coalesce(F.col("period") >= F.col("_from"), F.lit(False))
     context = (
-        touched.where(F.col(order) < F.col(T_FROM))
-        .drop(T_FROM)
-        .join(kept.select(*keys, "_kept"), keys)
-        .where(F.col(POS) >= F.col("_kept") - lookback)
+        old.unionByName(placed(_read(spark, state_dir, "rows", done, before)))
+        .where((F.col("period") < F.col("_from")) & (F.col(POS) >= F.col("_kept") - lookback))
         .select(*DELIVERY_COLUMNS, POS, F.lit(True).alias("_lookback_row"))
     )
     merged = canonical_rows(
-        old_suffix.select(*DELIVERY_COLUMNS).unionByName(incoming.select(*DELIVERY_COLUMNS)), layout, positions=False
-    )
-    suffix = (
-        number_within(merged, keys, order, "_rank", layout.order_chunk)
-        .join(kept.select(*keys, "_kept"), keys)
-        .select(*DELIVERY_COLUMNS, (F.col("_kept") + F.col("_rank")).alias(POS), F.lit(False).alias("_lookback_row"))
+        old.where(redone).select(*DELIVERY_COLUMNS).unionByName(incoming.select(*DELIVERY_COLUMNS)), layout, positions=False
     )
-    flagged = flag_rows(context.unionByName(suffix), settings).where(~F.col("_lookback_row"))
-    flagged = flagged.drop("_lookback_row", EARLIER_IN_SLICE, SLICE)
-    first_new = flagged.where(F.col("anomaly_flag") == 1).groupBy(*keys).agg(F.min(order).alias("_first_new"))
-    first = kept.join(first_new, keys, "left").select(
-        *keys, F.coalesce(F.col("_first_kept"), F.col("_first_new")).alias("first_anomaly")
+    ranked = placed(number_within(merged, keys, order, "_rank", layout.order_chunk))
+    suffix = ranked.select(*DELIVERY_COLUMNS, (F.col("_kept") + F.col("_rank")).alias(POS), F.lit(False).alias("_lookback_row"))
+    flagged = held.keep(flag_rows(context.unionByName(suffix), settings).where(~F.col("_lookback_row")))
+    anomalies = flagged.where(F.col("anomaly_flag") == 1).groupBy(*keys).agg(F.min(order).alias("_first_new"))
+    first = spans.join(anomalies, keys, "left").select(
+        *keys, "period", F.coalesce("_first_kept", "_first_new").alias("_first")
     )
-    recovering = F.when(F.col(order) > F.col("first_anomaly"), F.lit(RECOVERING)).otherwise(F.lit(GREEN))
+    recovering = F.when(F.col(order) > F.col("_first"), F.lit(RECOVERING)).otherwise(F.lit(GREEN))
     analyzed = (
-        flagged.join(first, keys, "left")
+        flagged.withColumn("period", period)
+        .join(first, [*keys, "period"], "left")
         .withColumn("state", F.coalesce(F.col("warning_state"), recovering))
         .select(*ROW_COLUMNS)
     )
+    _write(analyzed.unionByName(old.where(~redone).select(*ROW_COLUMNS)), state_dir, "rows", part, version)
 
-    version = store.new_version()
-    tag = F.lit(version).alias(VERSION)
-    new_rows = store.publish_and_read(analyzed.select(*ROW_COLUMNS, tag), _dir(state_dir, "rows"), version=version)
-
-    new_counts = new_rows.groupBy(*keys).agg(*_counts())
-    base = profiles.select(*keys, *[F.col(c).alias(f"_p_{c}") for c in COUNT_COLUMNS])
-    old = old_counts.select(*keys, *[F.col(c).alias(f"_o_{c}") for c in COUNT_COLUMNS])
-    profile = (
-        first.join(base, keys, "left")
-        .join(old, keys, "left")
-        .join(new_counts, keys, "left")
-        .select(
-            *keys,
-            *[
-                (
-                    F.coalesce(F.col(f"_p_{c}"), F.lit(0))
-                    - F.coalesce(F.col(f"_o_{c}"), F.lit(0))
-                    + F.coalesce(F.col(c), F.lit(0))
-                ).cast("long").alias(c)
-                for c in COUNT_COLUMNS
-            ],
-            "first_anomaly",
-            tag,
-        )
-    )
-    store.publish(profile, _dir(state_dir, "profiles"), version=version)
+    rows = _read(spark, state_dir, "rows", [version], changed)
+    fresh = rows.groupBy(*keys, period.alias("period")).agg(*_summary())
+    unchanged = summaries.join(fresh.select(*keys, "period"), [*keys, "period"], "left_anti")
+    _write(unchanged.unionByName(fresh), state_dir, "summaries", bucket, version)
 
     changes = (
-        new_rows.select(*keys, order, "state")
-        .join(old_suffix.select(*keys, order, F.col("state").alias("_before")), [*keys, order], "left")
-        .where(F.col("_before").isNull() | (F.col("_before") != F.col("state")))
-        .select(
-            *keys,
-            order,
-            F.col("_before").alias("previous_state"),
-            "state",
-            F.lit(epoch_id).cast("long").alias("epoch"),
-            tag,
-        )
-    )
-    store.publish(changes, _dir(state_dir, "state_changes"), version=version)
-    # Coverage last: it makes the version visible to readers at once.
-    store.publish(
-        starts.select(*keys, T_FROM, tag, F.lit(epoch_id).cast("long").alias("epoch")),
-        _dir(state_dir, "covered"),
-        version=version,
+        rows.select(*keys, order, "state")
+        .join(old.select(*keys, order, F.col("state").alias("previous_state")), [*keys, order], "left")
+        .where(~F.col("state").eqNullSafe(F.col("previous_state")))
+        .select(*keys, order, "previous_state", "state", F.lit(epoch_id).cast("long").alias("epoch"))
     )
+    # Each batch is a part of its own, as changes are only ever added.
+    _write(changes, state_dir, "state_changes", F.lit(version), version)
+    store.finish_run(spark, state_dir, version)
 
 
 def start(
@@ -280,7 +237,9 @@ def start(
     work_dir(source.sparkSession)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        process_batch(batch, epoch_id, state_dir, settings)
+        # Spark names a stream in its checkpoint folder and numbers its batches from 0.
+        stream = batch.sparkSession.read.json(f"{checkpoint_location}/metadata").first()["id"]
+        process_batch(batch, epoch_id, state_dir, settings, stream)
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -299,35 +258,22 @@ def read_deliveries(spark: SparkSession, landing_dir: str, files_per_batch: int
 
 def health_states(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current state of every series row delivered so far."""
-    rows = current_rows(spark, state_dir)
-    if rows is None:
-        return _empty(spark, "rows").select("scenario_id", "timestamp", "state")
-    return rows.select("scenario_id", "timestamp", "state")
+    return current_rows(spark, state_dir).select("scenario_id", "timestamp", "state")
 
 
 def anomaly_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current anomalous rows: an alert whose row no longer qualifies is gone."""
-    rows = current_rows(spark, state_dir)
-    if rows is None:
-        return _empty(spark, "rows").select("scenario_id", "timestamp", "anomaly_reason")
-    return rows.where(F.col("anomaly_flag") == 1).select("scenario_id", "timestamp", "anomaly_reason")
+    alerts = current_rows(spark, state_dir).where(F.col("anomaly_flag") == 1)
+    return alerts.select("scenario_id", "timestamp", "anomaly_reason")
 
 
 def state_changes(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every state change emitted so far, with the micro-batch that made it
     (changes of a batch that stopped before completing are left out)."""
-    changes = _read(spark, state_dir, "state_changes")
-    covered = _read(spark, state_dir, "covered")
-    if changes is None or covered is None:
-        return _empty(spark, "state_changes")
-    done = covered.select(VERSION).distinct()
-    return changes.join(done, VERSION, "left_semi").drop(VERSION)
+    return _read(spark, state_dir, "state_changes", store.versions(spark, state_dir))
 
 
 def series_verdicts(spark: SparkSession, state_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Verdict and action of every series from its current profile."""
-    prof = current_profiles(spark, state_dir)
-    if prof is None:
-        prof = _empty(spark, "profiles")
-    judged = verdicts.judge(verdicts.profile_from_counts(prof), settings.verdicts)
+    """Verdict and action of every series from its current counts."""
+    judged = verdicts.judge(verdicts.profile_from_counts(current_profiles(spark, state_dir)), settings.verdicts)
     return judged.select("scenario_id", "final_result", "recommended_action_actual")

@@ -538,15 +538,14 @@ def monitor_export_folder(spark: SparkSession, folder: str, target: str | None =
 # ---------------------------------------------------------------- back-tests
 
 
-def _series_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per series from a two-column scan (distinct order values)."""
-    d = _delivered(spark, data_dir).where(F.col("scenario_id").isNotNull() & F.col("timestamp").isNotNull())
-    return d.groupBy("scenario_id").agg(F.count_distinct("timestamp").alias("_rows"))
-
-
 def fault_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _positioned_rows(spark, data_dir)
-    out = bt.fault_overlay(rows, tables.read_fault_plan(spark, data_dir), _series_sizes(spark, data_dir))
+    """Every series row after the plan's faults.  The rows are written once, since
+    choosing a fault's rows and changing them both read them."""
+    columns = ["scenario_id", "timestamp", "cell_id", "sector_id", *bt.OVERLAY_TARGETS, POS]
+    rows = store.publish_and_read(
+        _positioned_rows(spark, data_dir).select(*columns), f"{output_dir(spark, data_dir)}/fault_overlay/rows"
+    )
+    out = bt.fault_overlay(rows, tables.read_fault_plan(spark, data_dir))
     return out.select("scenario_id", "timestamp", *bt.OVERLAY_TARGETS, "faults_applied")
 
 
@@ -560,11 +559,9 @@ def backtest_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = tables.read_fault_plan(spark, data_dir)
     targeted = plan.select("scenario_id").distinct()
     rows = store.publish_and_read(
-        _positioned_rows(spark, data_dir).join(targeted, "scenario_id", "left_semi"), f"{work}/rows"
-    )
-    overlaid = store.publish_and_read(
-        bt.fault_overlay(rows, plan, _series_sizes(spark, data_dir)), f"{work}/overlaid"
+        canonical_rows(_delivered(spark, data_dir).join(targeted, "scenario_id", "left_semi")), f"{work}/rows"
     )
+    overlaid = store.publish_and_read(bt.fault_overlay(rows, plan), f"{work}/overlaid")
     before = _judged(warned_rows(rows)).select(
         "scenario_id", F.col("final_result").alias("final_result_before"), F.col("recommended_action_actual").alias("action_before")
     )

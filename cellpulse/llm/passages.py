@@ -1,17 +1,24 @@
-"""Removal of passages that occur in earlier documents, by hashing units of text.
-
-Lines are cut into sentences, white space and case are normalised, and each
-unit becomes a digest.  The earliest occurrence of a digest, by document id and
-place, is the one to keep.  Other occurrences are removed where enough of them
-follow each other to make a passage; a single common phrase or heading stays.
-Removed passages are reported by their offsets in the original text.
+"""Removal of passages that occur in earlier documents, by hashing runs of words.
+
+Words are compared without regard to case and white space.  Each run of
+``PASSAGE_WORDS`` words that also stands at an earlier place, by document id
+and position, is removed; runs that overlap make one longer passage, wherever
+sentences and lines begin or end.  Shorter matches, such as a common phrase or
+heading, stay.  Removed passages are reported by their offsets in the original
+text.
+
+Equal runs also agree on the smallest hash among their shorter runs of words.
+Neighbouring runs mostly share it, so a first pass compares these few marks;
+only runs whose mark repeats are then compared themselves.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,57 +27,105 @@ from pyspark.sql import functions as F
 
 from cellpulse.llm.text import stored
 
-#: A sentence or the rest of a line, with the white space after it.
-UNIT = re.compile(r"[^.!?\n]*(?:[.!?]+|\n|$)\s*")
-
-#: Words in a row of repeated units that make a passage.
+#: Words in a row that make a passage.
 PASSAGE_WORDS = 25
 
-#: Shorter units repeat by chance: they can stand within a passage but don't count towards its words.
+#: Fewer words match by chance: where a passage runs so little into the next sentence, that sentence stays whole.
 TELLING_WORDS = 4
 
-#: Texts cut into units at a time.
-TEXTS_PER_STEP = 500
+#: Texts cut into words at a time.
+TEXTS_PER_STEP = 200
 
+WORD = re.compile(r"\S+")
+SENTENCE_END = re.compile(r"[.!?][^\w\s]*$")
 
-def units(text: str) -> list[tuple[int, int, int, int]]:
-    """(start, end, words, digest) of the units of a text that hold a word."""
-    found = []
-    for match in UNIT.finditer(text):
-        words = match.group().lower().split()
-        if words:
-            digest = blake2b(" ".join(words).encode(), digest_size=8).digest()
-            found.append((match.start(), match.end(), len(words), int.from_bytes(digest, "little", signed=True)))
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(31))) * _ODD
+    return values ^ (values >> np.uint64(29))
+
+
+def _joined(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash for each run of ``length`` neighbouring values."""
+    n = len(hashes) - length + 1
+    found = np.full(n, length, dtype=np.uint64)
+    for at in range(length):
+        found = _mixed(found + hashes[at : at + n])
     return found
 
 
-def passages(repeated: list[tuple[int, int, int, int]], least_words: int) -> list[tuple[int, int]]:
-    """(start, end) of runs of neighbouring units with at least ``least_words`` words.
+def word_runs(texts: list[str], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, place, mark, digest) of every run of ``length`` words in each text."""
+    cut = [text.lower().split() for text in texts]
+    sizes = np.array([len(words) for words in cut], dtype=np.int64)
+    if sizes.sum() < length:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
+    coded = pa.array(chain.from_iterable(cut), pa.large_string()).dictionary_encode()
+    digests = b"".join(blake2b(word.encode(), digest_size=8).digest() for word in coded.dictionary.to_pylist())
+    hashes = np.frombuffer(digests, np.uint64)[coded.indices.to_numpy()]
+    part = (length + 1) // 2
+    marks = np.lib.stride_tricks.sliding_window_view(_joined(hashes, part), length - part + 1).min(axis=1)
+    of = np.repeat(np.arange(len(texts)), sizes)
+    place = np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    inside = np.flatnonzero(place + length <= sizes[of])
+    return of[inside], place[inside], marks[inside], _joined(hashes, length)[inside]
+
+
+def passages(text: str, places: list[int], length: int) -> list[tuple[int, int]]:
+    """(start, end) in characters of the passages made by the runs of ``length`` words that begin at ``places``."""
+    words = list(WORD.finditer(text))
+    starts = [word.start() for word in words] + [len(text)]
+
+    def begins_sentence(at: int) -> bool:
+        return at in (0, len(words)) or "\n" in text[words[at - 1].end() : starts[at]] or bool(SENTENCE_END.search(words[at - 1].group()))
 
-    ``repeated`` has (number, start, end, words) for each repeated unit.
-    """
     runs: list[list[int]] = []
-    for number, start, end, words in sorted(repeated):
-        words = words if words >= TELLING_WORDS else 0
-        if runs and runs[-1][0] == number - 1:
-            runs[-1] = [number, runs[-1][1], end, runs[-1][3] + words]
+    for place in sorted(places):
+        if runs and place <= runs[-1][1]:
+            runs[-1][1] = place + length
         else:
-            runs.append([number, start, end, words])
-    return [(start, end) for _, start, end, words in runs if words >= least_words]
+            runs.append([place, place + length])
+    found = []
+    for first, end in runs:
+        few = range(min(TELLING_WORDS, length // 2))
+        first = next((first + k for k in few if begins_sentence(first + k)), first)
+        end = next((end - k for k in few if begins_sentence(end - k)), end)
+        found.append((starts[first], starts[end]))
+    return found
 
 
-def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["number", "start", "end", "words", "digest"]
-    for batch in (whole.slice(start, TEXTS_PER_STEP) for whole in batches for start in range(0, whole.num_rows, TEXTS_PER_STEP)):
-        of, rows = [], []
-        for row, text in enumerate(batch.column("text")):
-            found = units(text.as_py() or "")
-            of += [row] * len(found)
-            rows += [(number, *unit) for number, unit in enumerate(found)]
-        table = np.array(rows, dtype=np.int64).reshape(-1, 5)
-        columns = [pa.array(table[:, k], pa.int64()).cast(pa.int64() if k == 4 else pa.int32()) for k in range(5)]
-        of = pa.array(of, pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column("id").take(of), batch.column("text_hash").take(of), *columns], ["id", "text_hash", *names])
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    for whole in batches:
+        for start in range(0, whole.num_rows, TEXTS_PER_STEP):
+            batch = whole.slice(start, TEXTS_PER_STEP)
+            yield batch, [text or "" for text in batch.column("text").to_pylist()]
+
+
+def _mark_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Each mark once for neighbouring runs that share it, and again after ``length`` of them."""
+    for batch, texts in _steps(batches):
+        of, place, marks, _ = word_runs(texts, length)
+        new = np.ones(len(of), dtype=bool)
+        new[1:] = (of[1:] != of[:-1]) | (marks[1:] != marks[:-1])
+        at = np.arange(len(of))
+        kept = np.flatnonzero((at - np.maximum.accumulate(np.where(new, at, 0))) % length == 0)
+        rows = pa.array(of[kept])
+        columns = [batch.column("id").take(rows), batch.column("text_hash").take(rows), pa.array(marks[kept].view(np.int64))]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "mark"])
+
+
+def _run_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The runs whose mark is among the repeated ones."""
+    for batch, texts in _steps(batches):
+        of, place, marks, digests = word_runs(texts, length)
+        kept = np.flatnonzero(np.isin(marks.view(np.int64), batch.column("marks").flatten().to_numpy()))
+        rows = pa.array(of[kept])
+        columns = [pa.array(place[kept].astype(np.int32)), pa.array(digests[kept].view(np.int64))]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id").take(rows), batch.column("text_hash").take(rows), *columns], ["id", "text_hash", "place", "digest"]
+        )
 
 
 def remove_repeated_passages(documents: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -83,27 +138,36 @@ def remove_repeated_passages(documents: DataFrame, least_words: int = PASSAGE_WO
     keep = [c for c in documents.columns if c not in ("removed", "kept_text")]
     rows = documents.select(*keep).withColumn("__hash", F.xxhash64("text"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    found = stored(
-        rows.select(F.col("doc_id").alias("id"), F.col("__hash").alias("text_hash"), "text").mapInArrow(
-            _unit_rows, f"id {id_type}, text_hash long, number int, start int, end int, words int, digest long"
-        ),
-        "text_units",
+    texts = rows.select(F.col("doc_id").alias("id"), F.col("__hash").alias("text_hash"), "text")
+    marks = stored(texts.mapInArrow(partial(_mark_rows, length=least_words), f"id {id_type}, text_hash long, mark long"), "passage_marks")
+    common = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    held = marks.join(common, "mark").groupBy(F.col("id").alias("__id"), "text_hash").agg(F.collect_set("mark").alias("marks"))
+    runs = stored(
+        texts.join(held, "text_hash")
+        .where(F.col("id").eqNullSafe(F.col("__id")))
+        .select("id", "text_hash", "text", "marks")
+        .mapInArrow(partial(_run_rows, length=least_words), f"id {id_type}, text_hash long, place int, digest long"),
+        "passage_runs",
+    )
+    at = F.struct("id", "text_hash", "place")
+    first = runs.groupBy("digest").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    overlaps_first = (
+        F.col("id").eqNullSafe(F.col("first.id"))
+        & (F.col("text_hash") == F.col("first.text_hash"))
+        & (F.col("place") < F.col("first.place") + least_words)
     )
-    place = F.struct("id", "text_hash", "number")
-    first = found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     repeated = (
-        found.join(first, "digest")
-        .where(~place.eqNullSafe(F.col("first")))
+        runs.join(first, "digest")
+        .where(~overlaps_first)
         .groupBy(F.col("id").alias("__id"), F.col("text_hash").alias("__text_hash"))
-        .agg(F.collect_set(F.struct("number", "start", "end", "words")).alias("__units"))
+        .agg(F.collect_set("place").alias("__places"))
     )
     spans = "array<struct<start:int,end:int>>"
 
     @F.udf(spans)
-    def removed(rows):
-        return passages([tuple(row) for row in rows], least_words)
+    def removed(text, places):
+        return None if text is None else passages(text, places, least_words)
 
-    cut = repeated.withColumn("__removed", removed("__units")).where(F.size("__removed") > 0).drop("__units")
     edges = F.concat(
         F.array(F.lit(0)), F.flatten(F.transform("__removed", lambda span: F.array(span["start"], span["end"]))), F.array(F.length("text"))
     )
@@ -113,7 +177,8 @@ def remove_repeated_passages(documents: DataFrame, least_words: int = PASSAGE_WO
     )
     same_row = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__hash") == F.col("__text_hash"))
     return (
-        rows.join(cut, same_row, "left")
+        rows.join(repeated, same_row, "left")
+        .withColumn("__removed", removed(F.when(F.col("__places").isNotNull(), F.col("text")), "__places"))
         .withColumn("__edges", edges)
         .select(
             *keep,

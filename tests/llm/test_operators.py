@@ -173,6 +173,27 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert rows[1][1][span["start"] : span["end"]].strip() == shared and found[2]["kept_text"] == "Other start.\nOther end."
 
 
+def test_repeated_passages_go_wherever_sentences_begin_and_lines_break(spark):
+    pick = random.Random(8)
+    word = iter(f"w{i}" for i in pick.sample(range(10_000), 5_000))
+    lines = "\n".join(f"{next(word)} {next(word)}" for _ in range(30))
+    long = " ".join(next(word) for _ in range(60))
+    phrase = " ".join(next(word) for _ in range(20))
+    chant = " ".join(["ha"] * 200)
+    rows = [
+        (1, f"Begin {lines} end {phrase} here begin {long} end."),
+        (2, f"Verse before it\n{lines}\nverse after it"),
+        (3, f"Another opening of that {long.upper()} and another close of it, {phrase}."),
+        (4, chant),
+        (5, f"{long} between {long}"),
+    ]
+    found = {r["doc_id"]: r["kept_text"] for r in passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1] == rows[0][1] and found[2] == "Verse before it\nverse after it"
+    assert found[3] == f"Another opening of that and another close of it, {phrase}."
+    assert set(found[4].split()) == {"ha"} and 25 <= len(found[4].split()) < 50
+    assert found[5].split() == ["between"]
+
+
 def test_nearest_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(5).normal(size=(300, 8))
     vectors[10] = vectors[11]

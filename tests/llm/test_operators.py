@@ -155,6 +155,32 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert sorted(r["n"] for r in numbers.collect()) == list(range(1200))
 
 
+def test_pseudonyms_cover_common_national_formats(spark):
+    # All values are made up or well-known samples.
+    secret = "9233a8ecf7c5b09fe5949719b6b82bc4"
+    values = [
+        "(555) 010-0199", "555-010-0199", "555.010.0199", "+33 1 23 45 67 89", "+1 555.010.0199", "+44 (0)20 7946 0958", "01 23 45 67 89", "020 7946 0958",
+        "078-05-1120", "03/14/1985", "14/03/1985", "14.03.1985", "3/4/1985", "3782 822463 10005", secret.upper(), secret, "9233A8ecf7c5b09fe5949719b6b82bc4",
+    ]
+    plain = ["000-05-1120", "31.02.1985", "3782 822463 10006", "version 1.2.2000.4", "100 200 3000"]
+    rows = spark.createDataFrame([(i, f"see {v}, or.") for i, v in enumerate(values + plain)], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in pseudonyms.pseudonymise(rows, "key").collect()}
+    new = [found[i]["text"][4:-5] for i in range(len(values + plain))]
+    assert new[len(values) :] == plain
+
+    def form(value: str) -> str:
+        return re.sub("[0-9a-f]" if len(value) == 32 else "[0-9]", "0", value.lower())
+
+    for i, (old, other) in enumerate(zip(values, new)):
+        assert other != old and found[i]["n_replaced"] == 1, old
+        assert form(other) == form(old) or old == "3/4/1985", old
+    assert new[0][-8:] == new[1][-8:] and new[values.index(secret.upper())] == new[values.index(secret)].upper()
+    assert int(new[values.index("14/03/1985")][:2]) > 12
+    numbers = [f"{area}-{group}-0001" for area in ("001", "665", "667", "899") for group in ("01", "99")]
+    again = pseudonyms.pseudonymise(spark.createDataFrame(list(enumerate(numbers)), "doc_id long, text string"), "key")
+    assert len({r["text"] for r in again.collect() if re.fullmatch(pseudonyms.SOCIAL, r["text"])}) == len(numbers)
+
+
 def test_shards_are_even_and_move_little(spark, odd):
     assert sharding.shard_documents(odd).count() == len(TEXTS)
     rows = spark.range(4000).withColumnRenamed("id", "key")

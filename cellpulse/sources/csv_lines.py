@@ -10,10 +10,12 @@ go to quarantine with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import MEASUREMENT_COLUMNS
+from ..session import run_id, work_dir
+from . import store
 from .tables import MEASUREMENT_SCHEMA
 
 # Field texts that mean "no value" in the collector exports.
@@ -27,13 +29,22 @@ _INTEGRAL_PATTERN = r"^[+-]?\d+(\.0*)?$"
 def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all CSV exports in a folder and its subfolders: (file_name, line_no from 1, line).
 
-    Each file is read whole by one task, as its lines must be numbered.  Spark
-    takes names that start with a dot or an underscore for hidden files.
+    Large files are read in blocks by several tasks.  A line's number is its
+    place in the block plus the lines of the blocks before.  The lines are
+    written once, since another read may cut the files elsewhere.  Spark takes
+    names that start with a dot or an underscore for hidden files.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(F.col("_metadata.file_path").alias("file_name"), "value")
-    text = F.regexp_replace("value", r"\n\z", "")
-    lines = files.select("file_name", F.posexplode(F.split(text, "\n", -1)).alias("at", "line"))
-    return lines.select("file_name", (F.col("at") + 1).cast("long").alias("line_no"), "line")
+    read = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line"),
+    )
+    lines = store.publish_and_read(read, f"{work_dir(spark)}/export_lines-{run_id()}")
+    blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("n"), F.min("at").alias("first"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("file_name", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return lines.join(starts, ["file_name", "block"]).select("file_name", (F.col("at") + F.col("shift")).alias("line_no"), "line")
 
 
 def split_fields(line: Column) -> Column:

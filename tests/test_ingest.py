@@ -83,6 +83,21 @@ def test_files_are_ingested_once_and_exports_are_read_from_a_folder(spark, tmp_p
     assert counts == {"measurements": 1, "quarantine": 1, "files": 2}
 
 
+def test_large_exports_are_read_by_several_tasks_and_keep_their_line_numbers(spark, tmp_path):
+    texts = {name: ["" if i % 7 == 3 else f"{name} {i}" + "x" * (i % 50) + "\r" * (i % 2) for i in range(n)] for name, n in (("a", 900), ("b", 40))}
+    for name, lines in texts.items():
+        (tmp_path / f"{name}.csv").write_bytes("\n".join([*lines, ""]).encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = read_export_folder(spark, str(tmp_path))
+        assert len(found.inputFiles()) > 5  # each task that reads writes its own file
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    got = sorted((r["file_name"][-5], r["line_no"], r["line"]) for r in found.collect())
+    assert got == [(name, i, line) for name, lines in texts.items() for i, line in enumerate(lines, 1)]
+
+
 def test_moved_and_copied_exports_change_no_verdict(spark, tmp_path):
     # Made-up exports: a quiet series, and one with high latency in each row.
     def export(series: str, latency: float) -> str:

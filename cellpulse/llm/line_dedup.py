@@ -4,8 +4,10 @@ Line hashes arrive in batches.  A batch becomes a sorted run: one row for each
 distinct line with the number of documents holding it and the last of them.
 When a level holds ``fan_in`` runs they are merged into one run of the next
 level, so n batches leave only about log(n) runs and every hash is rewritten
-about log(n) times.  A batch is checked by joining its line hashes with the
-runs, and the documents keep all lines that this join does not name.
+about log(n) times.  A repeated line stays in the last document that holds it,
+which any later batch may change.  So the line hashes are joined with the runs
+once, after the last batch, and the documents keep all lines that this join
+does not name.
 
 Lines are compared by 128 bits of hash, after stripping white space at both
 ends and lower-casing A-Z.

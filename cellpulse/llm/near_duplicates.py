@@ -27,8 +27,11 @@ from pyspark.sql import functions as F
 from cellpulse.llm.components import connected
 from cellpulse.llm.text import ascii_lower, stored, words
 
-#: 2 x 60 signature values in 20 bands of 6: of the pairs with similarity 0.85, one in 13,000 shares no band.
-HASHES, BAND = 60, 6
+#: Hash functions; each gives two signature values.
+HASHES = 60
+
+#: Of the pairs that are just similar enough, at most this share has no band in common.
+MISSED = 1 / 10_000
 
 #: Sets compared by one task.
 BLOCK = 1_000
@@ -59,7 +62,14 @@ def shingle_set(word_hashes: np.ndarray, length: int) -> np.ndarray:
     return np.unique(found)
 
 
-def band_keys(sets: list[np.ndarray]) -> np.ndarray:
+def band_width(percent: int) -> int:
+    """Signature values in a band: as many as ``MISSED`` allows at this similarity, as wider bands bring fewer unlike sets together."""
+    values = 2 * HASHES
+    widths = [width for width in range(1, HASHES + 1) if values % width == 0]
+    return max((width for width in widths if (1 - (percent / 100) ** width) ** (values // width) <= MISSED), default=1)
+
+
+def band_keys(sets: list[np.ndarray], width: int) -> np.ndarray:
     """For each non-empty set, one key per band of its min-max signature."""
     shingles = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
@@ -68,9 +78,9 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
         hashed = (shingles * _MULTIPLIERS[k] + _OFFSETS[k]) >> np.uint64(20)
         signature[:, 2 * k] = np.minimum.reduceat(hashed, starts)
         signature[:, 2 * k + 1] = np.maximum.reduceat(hashed, starts)
-    bands = signature.reshape(len(sets), -1, BAND)
+    bands = signature.reshape(len(sets), -1, width)
     keys = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2])
-    for k in range(BAND):
+    for k in range(width):
         keys = _mixed(keys + bands[:, :, k])
     return keys.view(np.int64)
 
@@ -83,7 +93,7 @@ def _digests(sets: list[np.ndarray]) -> list[bytes]:
     return [blake2b(found.tobytes(), digest_size=16).digest() for found in sets]
 
 
-def _sign(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = _sets(batch, length)
         keys: list = [[] for _ in sets]
@@ -91,7 +101,7 @@ def _sign(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
         while full:
             ends = np.cumsum([len(sets[k]) for k in full])
             step = full[: 1 + int(np.searchsorted(ends, SHINGLES_PER_STEP))]
-            for k, row in zip(step, band_keys([sets[k] for k in step])):
+            for k, row in zip(step, band_keys([sets[k] for k in step], width)):
                 keys[k] = row
             full = full[len(step) :]
         columns = [pa.array(_digests(sets), pa.binary()), pa.array([len(x) for x in sets], pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
@@ -161,7 +171,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", length: int
     id_type = documents.schema[id_column].dataType.simpleString()
     signed = stored(
         texts.select("id", "text_hash", word_hashes).mapInArrow(
-            partial(_sign, length=length), f"id {id_type}, text_hash long, set_id binary, n_shingles long, bands array<long>"
+            partial(_sign, length=length, width=band_width(percent)), f"id {id_type}, text_hash long, set_id binary, n_shingles long, bands array<long>"
         ),
         "signatures",
     )

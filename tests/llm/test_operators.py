@@ -82,6 +82,13 @@ def test_near_copies_form_groups(odd):
     assert rows[1]["n_shingles"] == rows[3]["n_shingles"] == 0 and rows[4]["n_shingles"] == 1
 
 
+def test_bands_are_narrow_enough_for_the_similarity():
+    assert near_duplicates.band_width(85) == 6 and near_duplicates.band_width(80) == 5
+    for percent in range(10, 101):
+        width = near_duplicates.band_width(percent)
+        assert (1 - (percent / 100) ** width) ** (120 // width) <= 1 / 10_000
+
+
 def test_groups_larger_than_a_task_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 5)
     base = [f"w{i}" for i in range(60)]

@@ -12,10 +12,12 @@ from cellpulse.llm import (
     mixing,
     near_duplicates,
     neighbours,
+    packing,
     passages,
     pseudonyms,
     quality,
     sharding,
+    whitening,
 )
 
 
@@ -73,3 +75,13 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the passages that stand in earlier ones."""
     return passages.without_repeated_passages(_documents(spark, data_dir))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 2048 tokens."""
+    return packing.packed_pieces(_documents(spark, data_dir))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every vector."""
+    return whitening.whitened_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))

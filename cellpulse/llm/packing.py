@@ -24,9 +24,11 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cellpulse.llm.text import stored
 
@@ -47,28 +49,67 @@ CHARS_PER_STEP = 1_000_000
 #: A single mark between a word and a space. Tokens never reach across its ends, so it may stand alone.
 CLOSING_MARK = re.compile(r"(?<=[a-z0-9])([.,;:!?])(?=[ \n])")
 
+#: Small letters that no normalisation changes.
+LETTERS = re.compile("[a-zà-öø-ÿ]+")
+
+#: Stands for the end of a word in the bytes of a token.
+WORD_END = b"\0"
+
+#: The characters by which vocabulary files write bytes: printable ones stand for themselves, the others follow from 256 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_OF = {chr(byte): byte for byte in PRINTABLE} | {
+    chr(256 + k): byte for k, byte in enumerate(sorted(set(range(256)).difference(PRINTABLE)))
+}
+
+
+def _token_bytes(token: str) -> bytes:
+    stem = token.removesuffix("</w>")
+    return bytes(map(BYTE_OF.__getitem__, stem)) + (WORD_END if stem != token else b"")
+
 
 class WordCoder:
-    """Ids of texts by a tokenizer that never joins text across spaces, remembering the ids of words."""
+    """Ids of texts by a byte-level BPE tokenizer with word ends, remembering the ids of words.
+
+    Words of small letters alone are most of the new ones, and have no special
+    rules.  They are merged together by the same ranks, with a zero byte for
+    the word end; all others go through the tokenizer.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        ranks = {_token_bytes(token): rank for token, rank in self.tokenizer.get_vocab().items() if token not in special}
+        self.letters = tiktoken.Encoding("letters", pat_str="[^ ]+", mergeable_ranks=ranks, special_tokens={})
+        self.ends_word = np.zeros(max(ranks.values()) + 1, dtype=bool)
+        self.ends_word[[rank for token, rank in ranks.items() if len(token) > 1 and token.endswith(WORD_END)]] = True
         self.known: dict[str, list[int]] = {}
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def learn(self, words: set[str]) -> None:
+        letters = [word for word in words if LETTERS.fullmatch(word)]
+        others = list(words.difference(letters))
+        ids = self.letters.encode_ordinary(" ".join(word + "\0" for word in letters))
+        ends = (np.flatnonzero(self.ends_word[np.array(ids, dtype=np.int64)]) + 1).tolist()
+        self.known.update(zip(letters, [ids[start:stop] for start, stop in zip([0, *ends], ends)]))
+        self.known.update(zip(others, [found.ids for found in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]))
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, each followed by ``END_ID``, and where each text begins; the last entry is the end."""
         plain = [text.encode().lower().decode() for text in texts]  # bytes: A-Z only; the tokenizer lower-cases too
         words = [CLOSING_MARK.sub(r" \1", text).replace("\n", " ").split(" ") for text in plain]
         new = set().union(*words).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {}
             new = set().union(*words)
-        listed = list(new)
-        self.known.update(zip(listed, [found.ids for found in self.tokenizer.encode_batch_fast(listed, add_special_tokens=False)]))
-        return [list(chain.from_iterable(map(self.known.__getitem__, found))) for found in words]
+        self.learn(new)
+        ids: list[int] = []
+        starts = [0]
+        for found in words:
+            ids.extend(chain.from_iterable(map(self.known.__getitem__, found)))
+            ids.append(END_ID)
+            starts.append(len(ids))
+        return np.array(ids, dtype=np.int32), np.array(starts, dtype=np.int32)
 
 
 _coder = lru_cache(maxsize=1)(WordCoder)
@@ -83,16 +124,16 @@ def _tokenise(batches: Iterator[pa.RecordBatch], path: str, window: int) -> Iter
         chars = np.cumsum([len(text.as_py() or "") for text in texts]) // CHARS_PER_STEP
         cuts = [0, *(np.flatnonzero(np.diff(chars)) + 1).tolist(), batch.num_rows]
         for start, stop in zip(cuts, cuts[1:]):
-            ids = [[*found, END_ID] for found in coder.encode([text or "" for text in texts.slice(start, stop - start).to_pylist()])]
+            ids, starts = coder.encode([text or "" for text in texts.slice(start, stop - start).to_pylist()])
             places = []
-            for found in ids:
-                windows, tail = divmod(len(found), window)
+            for length in np.diff(starts).tolist():
+                windows, tail = divmod(length, window)
                 places.append((tail, tails_before[tail], windows_before[tail], windows))
                 tails_before[tail] += 1
                 windows_before[tail] += windows
             columns = [pa.array(x, pa.int64()) for x in zip(*places)] or [pa.array([], pa.int64())] * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(start, stop - start), pa.array(ids, pa.list_(pa.int32())), pa.array([task] * len(ids), pa.int64()), *columns],
+                [batch.column("doc_id").slice(start, stop - start), pa.ListArray.from_arrays(starts, ids), pa.array([task] * (stop - start), pa.int64()), *columns],
                 ["doc_id", "ids", "task", "tail", "tail_place", "window_place", "windows"],
             )
 

@@ -14,8 +14,10 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellpulse.llm.text import stored
@@ -30,7 +32,7 @@ END = "$"
 LONG = 100
 
 #: Distinct words that a task counts before it passes them on.
-COUNTED = 500_000
+COUNTED = 200_000
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,43 +62,68 @@ def rotations(words: DataFrame) -> DataFrame:
     ``whole`` tells the first kind.  ``deletes`` tells the rotations that stand
     for deleting their character; in a row of equal ones only the first does.
     """
-    word, length = F.col("word"), F.length("word")
+    word, length, at = F.col("word"), F.length("word"), F.col("at")
 
-    def around(at: Column, skipped: int) -> Column:
+    def around(skipped: int) -> Column:
         """The word from behind place ``at`` and ``skipped`` characters, around the end to ``at``."""
-        text = F.concat(F.substring(word, at + skipped + 1, length), F.lit(END), F.substring(word, F.lit(1), at))
-        return F.when(F.length(text) <= LONG, text).otherwise(F.sha2(text.cast("binary"), 256))
-
-    def without(at: Column) -> Column:
-        repeats = (at > 0) & (F.substring(word, at, F.lit(1)) == F.substring(word, at + 1, F.lit(1)))
-        return F.struct(around(at, 1).alias("rotation"), F.lit(False).alias("whole"), (~repeats).alias("deletes"))
-
-    def whole(at: Column) -> Column:
-        return F.struct(around(at, 0).alias("rotation"), F.lit(True).alias("whole"), F.lit(False).alias("deletes"))
-
-    every = F.concat(F.transform(F.sequence(F.lit(0), length - 1), without), F.transform(F.sequence(F.lit(0), length), whole))
-    return words.where(length > 0).select("word", "n", F.explode(every).alias("at")).select("word", "n", "at.*")
+        return F.concat(F.substring(word, at + skipped + 1, length), F.lit(END), F.substring(word, F.lit(1), at))
+
+    repeats = (at > 0) & (F.substring(word, at, F.lit(1)) == F.substring(word, at + 1, F.lit(1)))
+    without = F.when(at < length, F.struct(around(1).alias("rotation"), F.lit(False).alias("whole"), (~repeats).alias("deletes")))
+    whole = F.struct(around(0).alias("rotation"), F.lit(True).alias("whole"), F.lit(False).alias("deletes"))
+    placed = words.where(length > 0).select("word", "n", F.explode(F.sequence(F.lit(0), length)).alias("at"))
+    found = placed.select("word", "n", F.explode(F.array(without, whole)).alias("turned")).where(F.col("turned").isNotNull())
+    short = F.when(F.length("rotation") <= LONG, F.col("rotation")).otherwise(F.sha2(F.col("rotation").cast("binary"), 256))
+    return found.select("word", "n", "turned.*").withColumn("rotation", short)
+
+
+def _neighbours(rows: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
+    """Neighbours of the words in whole groups of sorted rotations; ``starts`` holds where each group begins."""
+    sizes = np.diff([*starts, rows.num_rows])
+    starts, sizes = starts[sizes > 1], sizes[sizes > 1]
+    start = np.repeat(starts, sizes)
+    at = start + np.arange(len(start)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    whole, deletes = (rows.column(name).to_numpy(zero_copy_only=False) for name in ("whole", "deletes"))
+    # The most frequent come first, and the word without the character last.
+    last = start + np.repeat(sizes, sizes) - 1
+    edited = last + 1 - start - whole[last]
+    found = [(at, edited - 1, np.where(at == start, start + 1, start), ~whole[at] & (edited > 1))]  # one replaced
+    found.append((at, np.ones_like(at), last, deletes[at] & whole[last]))  # one deleted
+    if len(starts):
+        held = deletes[at].astype(np.int64)
+        groups = np.cumsum(sizes) - sizes
+        first = np.minimum.reduceat(np.where(deletes[at], at, rows.num_rows), groups)
+        found.append((starts + sizes - 1, np.add.reduceat(held, groups), first, whole[starts + sizes - 1] & (first < rows.num_rows)))  # one inserted
+    own, near, best = (np.concatenate([part[k][part[3]] for part in found]) for k in range(3))
+    own, best = pa.array(own), pa.array(best)
+    columns = [rows.column("word").take(own), rows.column("n").take(own), pa.array(near.astype(np.int64)), rows.column("less").take(best), rows.column("word").take(best)]
+    return pa.RecordBatch.from_arrays(columns, ["word", "n", "n_near", "less", "near"])
+
+
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rotations group by group; the last group of a batch may go on in the next."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pa.Table.from_batches([rest, batch]).combine_chunks().to_batches()[0]
+        rotation = rows.column("rotation")
+        new = pc.not_equal(rotation.slice(1), rotation.slice(0, len(rotation) - 1)).to_numpy(zero_copy_only=False)
+        starts = np.concatenate([[0], np.flatnonzero(new) + 1])
+        rest = rows.slice(starts[-1])
+        yield _neighbours(rows.slice(0, starts[-1]), starts[:-1])
+    if rest is not None:
+        yield _neighbours(rest, np.array([0]))
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """(``word``, ``n``, ``n_near``, ``best``) for words with others one character apart.
 
     ``best`` holds the most frequent of them as (``less``: its count below
-    zero, ``word``); ties go to the first by code point.
+    zero, ``near``); ties go to the first by code point.
     """
-    together = Window.partitionBy("rotation")
-    own = F.struct((-F.col("n")).alias("less"), "word")
-    in_order = together.orderBy("whole", own)
-    everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    edited, deletes, whole = ~F.col("whole"), F.col("deletes"), F.col("whole")
-    first, second = F.first(own).over(everywhere), F.nth_value(own, 2).over(everywhere)
-    n_edited = F.count_if(edited).over(everywhere)
-    shorter = F.min(F.when(whole, own)).over(everywhere)
-    replaced = F.when(n_edited > 1, F.when(first == own, second).otherwise(first))
-    n_near = F.when(whole, F.count_if(deletes).over(everywhere)).otherwise(n_edited - 1 + (deletes & shorter.isNotNull()).cast("int"))
-    best = F.when(whole, F.min(F.when(deletes, own)).over(everywhere)).otherwise(F.least(replaced, F.when(deletes, shorter)))
-    found = rotations(words).select("word", "n", n_near.alias("n_near"), best.alias("best")).where("n_near > 0")
-    return found.groupBy("word", "n").agg(F.sum("n_near").alias("n_near"), F.min("best").alias("best"))
+    turned = rotations(words).withColumn("less", -F.col("n"))
+    in_order = turned.repartition("rotation").sortWithinPartitions("rotation", "whole", "less", "word")
+    found = in_order.mapInArrow(_scan, "word string, n long, n_near long, less long, near string")
+    return found.groupBy("word", "n").agg(F.sum("n_near").alias("n_near"), F.min(F.struct("less", "near")).alias("best"))
 
 
 def roots(forms: DataFrame) -> DataFrame:
@@ -127,7 +154,7 @@ def spelling_variants(documents: DataFrame, least_chars: int = 5, least_count: i
     words = stored(count_words(documents).where((F.length("word") >= least_chars) & (F.col("n") >= least_count)), "word_counts")
     usual = -F.col("best.less") >= times * F.col("n")
     near = near_words(words).select(
-        "word", "n_near", F.when(usual, F.col("best.word")).alias("form"), F.when(usual, -F.col("best.less")).alias("form_n")
+        "word", "n_near", F.when(usual, F.col("best.near")).alias("form"), F.when(usual, -F.col("best.less")).alias("form_n")
     )
     near = stored(near, "near_words")
     return (

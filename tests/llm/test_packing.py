@@ -56,6 +56,16 @@ def test_sequences_hold_every_id_once(spark):
     assert set(lengths[:-1]) == {64} and 0 < lengths[-1] <= 64
 
 
+def test_plain_words_are_merged_as_the_tokenizer_does():
+    coder = packing.WordCoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pick = random.Random(9)
+    stems = [token.removesuffix("</w>") for token in coder.tokenizer.get_vocab() if token.isalpha() and token.isascii()]
+    words = {"".join(pick.choices(stems, k=2)).lower() for _ in range(20_000)} | {"".join(pick.choices("aeéßtsh", k=9)) for _ in range(5_000)}
+    coder.learn(words)
+    listed = sorted(words)
+    assert [coder.known[w] for w in listed] == [x.ids for x in coder.tokenizer.encode_batch(listed, add_special_tokens=False)]
+
+
 def test_repeated_rows_and_missing_ids_are_packed_too(spark):
     frame = spark.createDataFrame([(1, "one two"), (1, "one two"), (None, "three")], "doc_id long, text string")
     rows = packing.packed_pieces(frame).collect()

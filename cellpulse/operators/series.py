@@ -45,6 +45,30 @@ def canonical_rows(
     """
     keys = list(layout.keys)
     order = layout.order
+    df = usable_rows(delivered, layout, columns)
+    preference = best_first(df, layout)
+
+    df = df.withColumn(_ORDER_SLICE, floor_div(F.col(order), layout.order_chunk))
+    part = [*keys, _ORDER_SLICE]
+    w_pick = Window.partitionBy(*part).orderBy(F.col(order), *preference)
+    # The first row of each order value in the slice is its canonical row.
+    picked = (
+        df.withColumn("_prev_order", F.lag(order).over(w_pick))
+        .where(F.col("_prev_order").isNull() | (F.col("_prev_order") != F.col(order)))
+        .drop("_prev_order")
+    )
+    if not positions:
+        return picked.drop(_ORDER_SLICE)
+    # Slice sizes come from a two-column branch (distinct order values per
+    # slice), so the offsets never re-run the full-row sort above.
+    sizes = df.select(*part, order).groupBy(*part).agg(F.count_distinct(order).alias("_n"))
+    return _attach_positions(picked, keys, order, part, sizes=sizes)
+
+
+def usable_rows(delivered: DataFrame, layout: SeriesLayout = SeriesLayout(), columns: list[str] | None = None) -> DataFrame:
+    """Delivered rows with a series key and an order value, and NaN KPIs as NULL; ``columns`` as in ``canonical_rows``."""
+    keys = list(layout.keys)
+    order = layout.order
     df = delivered
     if columns is not None:
         deciding = [*keys, order, "received_at", *KPI_COLUMNS]
@@ -55,35 +79,19 @@ def canonical_rows(
     df = df.withColumns({c: nan_to_null(c) for c in KPI_COLUMNS if c in df.columns})
     for k in keys:
         df = df.where(F.col(k).isNotNull())
-    df = df.where(F.col(order).isNotNull())
+    return df.where(F.col(order).isNotNull())
+
 
+def best_first(df: DataFrame, layout: SeriesLayout = SeriesLayout()) -> list[Column]:
+    """Order of the rows of one (series, order) pair, the canonical one first."""
     preference = []
     if "received_at" in df.columns:
         preference.append(F.col("received_at").desc_nulls_last())
     for c in KPI_COLUMNS:
         if c in df.columns:
             preference.append(F.col(c).desc_nulls_last())
-    tie_breakers = [
-        F.col(c).asc_nulls_first()
-        for c in sorted(df.columns, key=_table_place)
-        if c not in keys and c != order and c not in KPI_COLUMNS and c != "received_at"
-    ]
-
-    df = df.withColumn(_ORDER_SLICE, floor_div(F.col(order), layout.order_chunk))
-    part = [*keys, _ORDER_SLICE]
-    w_pick = Window.partitionBy(*part).orderBy(F.col(order), *preference, *tie_breakers)
-    # The first row of each order value in the slice is its canonical row.
-    picked = (
-        df.withColumn("_prev_order", F.lag(order).over(w_pick))
-        .where(F.col("_prev_order").isNull() | (F.col("_prev_order") != F.col(order)))
-        .drop("_prev_order")
-    )
-    if not positions:
-        return picked.drop(_ORDER_SLICE)
-    # Slice sizes come from a two-column branch (distinct order values per
-    # slice), so the offsets never re-run the full-row sort above.
-    sizes = df.select(*part, order).groupBy(*part).agg(F.count_distinct(order).alias("_n"))
-    return _attach_positions(picked, keys, order, part, sizes=sizes)
+    deciding = (*layout.keys, layout.order, *KPI_COLUMNS, "received_at")
+    return preference + [F.col(c).asc_nulls_first() for c in sorted(df.columns, key=_table_place) if c not in deciding]
 
 
 def _table_place(column: str) -> int:

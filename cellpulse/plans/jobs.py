@@ -21,6 +21,7 @@ from ..config import DEFAULT, Settings
 from ..operators import backtest as bt
 from ..operators import diagnosis, health_checks, incidents, quality, reports, spc, states, validation, verdicts, views
 from ..operators import rule_impact as impact
+from ..operators import verdict_history as history
 from ..operators.analysis import ANALYZED_COLUMNS, analyzed_view, flag_rows, resolved_rows, warned_rows
 from ..operators.features import FEATURE_COLUMNS
 from ..operators.series import POS, canonical_rows
@@ -189,6 +190,20 @@ def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.rule_impact(judged, _specs(spark, data_dir))
 
 
+def _keeper(spark: SparkSession, data_dir: str, job: str):
+    """Writes an intermediate table of a job below the work folder and reads it back."""
+
+    def keep(table: DataFrame, name: str) -> DataFrame:
+        return store.publish_and_read(table, f"{output_dir(spark, data_dir)}/{job}/{name}")
+
+    return keep
+
+
+def verdict_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What operations knew when: each change of a series' verdict or action, by the day that brought it."""
+    return history.verdict_history(_delivered(spark, data_dir), _keeper(spark, data_dir, "verdict_history"))
+
+
 def _validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate(_specs(spark, data_dir), _judged(_warned(spark, data_dir)))
 

@@ -22,15 +22,20 @@ from .rules import rule_column
 GAP_MINUTES = 30
 
 
+def severe_rows(analyzed: DataFrame) -> DataFrame:
+    """The RED and BLACKOUT rows that have a cell and a time."""
+    return analyzed.where(
+        F.col("state").isin(RED, BLACKOUT) & F.col("cell_id").isNotNull() & F.col("measurement_time").isNotNull()
+    )
+
+
 def severe_intervals(analyzed: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Counts of RED and BLACKOUT rows per (cell, interval, series).
 
     Needs ``state`` and the ``r_<label>`` rule booleans.  Rows without a cell or
     a time are left out.
     """
-    severe = analyzed.where(
-        F.col("state").isin(RED, BLACKOUT) & F.col("cell_id").isNotNull() & F.col("measurement_time").isNotNull()
-    )
+    severe = severe_rows(analyzed)
     interval = F.window("measurement_time", f"{gap_minutes} minutes")
     counts = severe.groupBy("cell_id", interval, "scenario_id").agg(
         F.min("measurement_time").alias("first_time"),
@@ -42,21 +47,26 @@ def severe_intervals(analyzed: DataFrame, gap_minutes: int = GAP_MINUTES) -> Dat
     return counts.withColumn("interval_start", F.col("window.start")).drop("window")
 
 
-def cell_incidents(intervals: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """One row per incident from ``severe_intervals`` with the same gap.
-
-    ``intervals`` is read twice, so it should be stored first.
-    """
+def numbered_intervals(intervals: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """(cell, interval, ``incident``): which of the cell's incidents each interval with severe rows belongs to."""
     spans = intervals.groupBy("cell_id", "interval_start").agg(
         F.min("first_time").alias("_first"), F.max("last_time").alias("_last")
     )
     in_time = Window.partitionBy("cell_id").orderBy("interval_start")
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
     opens = F.coalesce(F.col("_first") > F.lag("_last").over(in_time) + gap, F.lit(True))
-    numbered = spans.withColumn("_opens", opens.cast("long")).select(
+    return spans.withColumn("_opens", opens.cast("long")).select(
         "cell_id", "interval_start", F.sum("_opens").over(in_time).alias("incident")
     )
 
+
+def cell_incidents(intervals: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """One row per incident from ``severe_intervals`` with the same gap.
+
+    ``intervals`` is read twice, so it should be stored first.
+    """
+    numbered = numbered_intervals(intervals, gap_minutes)
+
     def fired(label: str) -> Column:
         return F.when(F.bool_or(rule_column(label)), F.lit(label))
 

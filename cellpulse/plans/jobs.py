@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
 from ..operators import backtest as bt
-from ..operators import diagnosis, health_checks, incidents, quality, reports, spc, states, validation, verdicts, views
+from ..operators import diagnosis, health_checks, incidents, quality, recovery, reports, spc, states, validation, verdicts, views
+from ..operators import drift, level_shifts as shifts
+from ..operators import fault_spread as spread
 from ..operators import rule_impact as impact
 from ..operators import verdict_history as history
 from ..operators.analysis import ANALYZED_COLUMNS, analyzed_view, flag_rows, resolved_rows, warned_rows
@@ -70,6 +72,15 @@ def _stored_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.publish_and_read(judged, f"{output_dir(spark, data_dir)}/verdicts")
 
 
+def _keeper(spark: SparkSession, data_dir: str, job: str):
+    """Writes an intermediate table of a job below the work folder and reads it back."""
+
+    def keep(table: DataFrame, name: str) -> DataFrame:
+        return store.publish_and_read(table, f"{output_dir(spark, data_dir)}/{job}/{name}")
+
+    return keep
+
+
 def _public_verdicts(judged: DataFrame) -> DataFrame:
     return judged.select(*verdicts.VERDICT_COLUMNS)
 
@@ -190,15 +201,6 @@ def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.rule_impact(judged, _specs(spark, data_dir))
 
 
-def _keeper(spark: SparkSession, data_dir: str, job: str):
-    """Writes an intermediate table of a job below the work folder and reads it back."""
-
-    def keep(table: DataFrame, name: str) -> DataFrame:
-        return store.publish_and_read(table, f"{output_dir(spark, data_dir)}/{job}/{name}")
-
-    return keep
-
-
 def verdict_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What operations knew when: each change of a series' verdict or action, by the day that brought it."""
     return history.verdict_history(_delivered(spark, data_dir), _keeper(spark, data_dir, "verdict_history"))
@@ -270,6 +272,23 @@ def cell_incidents(spark: SparkSession, data_dir: str, gap_minutes: int = incide
     return incidents.cell_incidents(stored, gap_minutes)
 
 
+def fault_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incident from which each cell incident spread, through cells that share a neighbour."""
+    return spread.fault_spread(_warned(spark, data_dir), _keeper(spark, data_dir, "fault_spread"))
+
+
+def incident_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last normal measurement before each cell incident and the first one after it."""
+    keep = _keeper(spark, data_dir, "incident_recovery")
+    analyzed = _warned(spark, data_dir)
+    columns = [c for c in analyzed.columns if c.startswith("r_")]
+    rows = keep(
+        analyzed.select("cell_id", "measurement_time", "scenario_id", "timestamp", "latency_ms", "anomaly_flag", "state", *columns), "rows"
+    )
+    found = incidents.cell_incidents(keep(incidents.severe_intervals(rows), "severe_intervals"))
+    return recovery.incident_recovery(keep(found, "incidents"), rows.where("anomaly_flag = 0"))
+
+
 def kpi_timeline(spark: SparkSession, data_dir: str, series: list[str] | None = None) -> DataFrame:
     """KPIs and state of the chosen series; with no choice, of every series."""
     analyzed = _analyzed(spark, data_dir)
@@ -369,6 +388,19 @@ def control_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return spc.control_chart_series(points, limits)
 
 
+def drift_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative sums and smoothed means of each KPI per series, for drifts too slow for the run rules."""
+    rows = canonical_rows(_delivered(spark, data_dir), columns=[])
+    return drift.drift_charts(rows, _keeper(spark, data_dir, "drift_charts"))
+
+
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each KPI of a series moved to a new level."""
+    keep = _keeper(spark, data_dir, "level_shifts")
+    rows = keep(canonical_rows(_delivered(spark, data_dir), columns=["measurement_time"]), "series_rows")
+    return shifts.level_shifts(rows, keep)
+
+
 # ---------------------------------------------------------------- data quality
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellpulse.llm.components import connected
-from cellpulse.llm.text import ascii_lower, stored, words
+from cellpulse.llm.text import ascii_lower, small, stored, words
 
 #: Hash functions; each gives two signature values.
 HASHES = 60
@@ -240,8 +240,19 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
 def one_of_each_group(documents: DataFrame) -> DataFrame:
     """The documents without near copies of others: of each group the smallest id stays.
 
-    Five-word shingles, similarity 0.8.  Rows without an id and texts without words stay.
+    Five-word shingles, similarity 0.8.  Texts without words stay.  Rows are
+    told apart by id and text: a document that shares its id with a near copy
+    stays, and of rows equal in both one stays.  A row without an id goes if a
+    near copy has one.
     """
-    found = near_duplicates(documents.select("doc_id", "text"))
-    dropped = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    found = near_duplicates(documents.select("doc_id", "text")).where("n_shingles > 0")
+    least = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    counted = found.groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__of")).agg(F.count("*").alias("n"), F.bool_or(least).alias("least"))
+    listed = stored(counted.where("n > 1 OR NOT least"), "near_copies")
+    rows = documents.withColumn("__hash", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__hash") == F.col("__of"))
+    kept = rows.join(small(listed), same, "left_anti")
+    repeated = listed.where("least")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(small(repeated), same, "left_semi").dropDuplicates(["doc_id", "__hash"]))
+    return kept.select(*documents.columns)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellpulse.llm.text import stored
+from cellpulse.llm.text import small, stored
 
 QUERY_BLOCK, CANDIDATE_BLOCK = 4_096, 8_192
 
@@ -84,20 +84,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
     A query is not its own neighbour.  Vectors that are null, all zero, or hold
     a null or non-finite component take no part, nor do rows without an id.
     Vectors of different lengths do not meet.  Rows with equal ids are one
-    vector; which of them counts is left open.
+    vector, the smallest in order of its components.
     """
     values = F.col(vector).cast("array<double>")
     finite = F.forall(values, lambda x: x.isNotNull() & (F.abs(x) < F.lit(math.inf)))
     usable = vectors.where(F.col(id_column).isNotNull() & F.coalesce(finite & F.exists(values, lambda x: x != 0), F.lit(False)))
     rows = stored(
-        usable.select(F.col(id_column).alias("id"), values.alias("vector"), F.size(vector).alias("width"), is_query.alias("query"))
-        .dropDuplicates(["id"]),
+        usable.select(F.col(id_column).alias("id"), F.struct(values.alias("vector"), F.size(vector).alias("width"), is_query.alias("query")).alias("row"))
+        .groupBy("id")
+        .agg(F.min("row").alias("row"))
+        .select("id", "row.*"),
         "vectors",
     )
     blocks = rows.groupBy("width").agg(
         F.ceil(F.count_if("query") / QUERY_BLOCK).cast("int").alias("query_blocks"),
         F.ceil(F.count("*") / CANDIDATE_BLOCK).cast("int").alias("row_blocks"),
     )
+    blocks = small(stored(blocks, "vector_blocks"))  # one row for each length of vectors
     placed = rows.join(blocks, "width").where("query_blocks > 0")
 
     def dealt(own: str, others: str, by: str, against: str) -> list[Column]:
@@ -119,7 +122,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
         query, row, score = zip(*found) if found else ((), (), ())
         return pa.table({"query_id": pa.array(query, pa.int64()), "vec_id": pa.array(row, pa.int64()), "score": pa.array(score, pa.float64())})
 
-    tiles = asking.select(*columns).union(answering.select(*columns)).groupBy("width", "query_block", "row_block")
+    tile_key = ["width", "query_block", "row_block"]
+    # Dealt by tile: by length alone, all vectors could end up in one task.
+    tiles = asking.select(*columns).union(answering.select(*columns)).repartition(*tile_key).groupBy(*tile_key)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         tiles.applyInArrow(tile, "query_id long, vec_id long, score double")

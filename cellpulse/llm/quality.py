@@ -146,12 +146,16 @@ def fit_rules(patterns: list[tuple[tuple[int, ...], int]], names: list[str], rou
     return RuleModel(prior, weights)
 
 
-def judge(measured: DataFrame) -> DataFrame:
-    """Add ``base_failed``, ``quality`` (posterior probability) and ``kept`` to a table with ``SIGNALS``."""
+def fit(measured: DataFrame) -> RuleModel:
+    """The model learned from a table with ``SIGNALS``."""
     rules = votes()
     counted = measured.groupBy(*[vote.alias(name) for name, vote in rules.items()]).count().collect()
     patterns = sorted((tuple(r[name] for name in rules), r["count"]) for r in counted)
-    model = fit_rules(patterns, list(rules))
+    return fit_rules(patterns, list(rules))
+
+
+def judge(measured: DataFrame, model: RuleModel) -> DataFrame:
+    """Add ``base_failed``, ``quality`` (posterior probability) and ``kept`` to a table with ``SIGNALS``."""
     quality = 1 / (1 + F.exp(-model.log_odds()))
     return measured.withColumns({"base_failed": too_plain(), "quality": quality}).withColumn(
         "kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)
@@ -161,10 +165,15 @@ def judge(measured: DataFrame) -> DataFrame:
 def document_quality(documents: DataFrame) -> DataFrame:
     """Signals, posterior quality and verdict of every document."""
     measured = stored(signals(documents.select("doc_id", "text")).drop("text"), "quality_signals")
-    return judge(measured).select("doc_id", *SIGNALS[:5], "base_failed", "kept", "quality", *SIGNALS[5:])
+    return judge(measured, fit(measured)).select("doc_id", *SIGNALS[:5], "base_failed", "kept", "quality", *SIGNALS[5:])
 
 
 def good_documents(documents: DataFrame) -> DataFrame:
-    """The documents that the rules keep, in their own columns."""
-    measured = stored(signals(documents.select(F.struct(*documents.columns).alias("row"), "text")), "quality_signals")
-    return judge(measured).where("kept").select("row.*")
+    """The documents that the rules keep, in their own columns.
+
+    Texts are measured once to learn and once to judge, so that no text is
+    written on the way.  Rows with the same id are judged by their own texts.
+    """
+    # Generated columns are computed once a row; plain ones would be again in every vote that uses them.
+    measured = signals(documents.select(F.struct(*documents.columns).alias("row"), "text")).select("row", F.inline(F.array(F.struct(*SIGNALS))))
+    return judge(measured, fit(measured)).where("kept").select("row.*")

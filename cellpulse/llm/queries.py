@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,8 +69,13 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with pseudonyms for personal data. The key comes from ``spark.cellpulse.pseudonym.key``."""
-    key = spark.conf.get("spark.cellpulse.pseudonym.key", "unset")
+    """All documents with pseudonyms for personal data.
+
+    The key comes from ``spark.cellpulse.pseudonym.key``.  Without one a run
+    draws its own: nobody can then undo its pseudonyms or link them to those of
+    other runs.
+    """
+    key = spark.conf.get("spark.cellpulse.pseudonym.key", None) or secrets.token_hex(32)
     return pseudonyms.pseudonymised_documents(_documents(spark, data_dir), key)
 
 

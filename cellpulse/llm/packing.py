@@ -17,13 +17,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -43,8 +44,8 @@ FITS = 2
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED = 600_000
 
-#: Texts are tokenised in groups of about this many characters.
-CHARS_PER_STEP = 1_000_000
+#: Texts are tokenised in groups of about this many bytes.
+BYTES_PER_STEP = 1_000_000
 
 #: A single mark between a word and a space. Tokens never reach across its ends, so it may stand alone.
 CLOSING_MARK = re.compile(r"(?<=[a-z0-9])([.,;:!?])(?=[ \n])")
@@ -84,15 +85,18 @@ class WordCoder:
         self.letters = tiktoken.Encoding("letters", pat_str="[^ ]+", mergeable_ranks=ranks, special_tokens={})
         self.ends_word = np.zeros(max(ranks.values()) + 1, dtype=bool)
         self.ends_word[[rank for token, rank in ranks.items() if len(token) > 1 and token.endswith(WORD_END)]] = True
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers, which join fast
 
     def learn(self, words: set[str]) -> None:
         letters = [word for word in words if LETTERS.fullmatch(word)]
         others = list(words.difference(letters))
         ids = self.letters.encode_ordinary(" ".join(word + "\0" for word in letters))
-        ends = (np.flatnonzero(self.ends_word[np.array(ids, dtype=np.int64)]) + 1).tolist()
-        self.known.update(zip(letters, [ids[start:stop] for start, stop in zip([0, *ends], ends)]))
-        self.known.update(zip(others, [found.ids for found in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]))
+        listed = np.array(ids, dtype=np.int32)
+        ends = (4 * np.flatnonzero(self.ends_word[listed]) + 4).tolist()
+        raw = listed.tobytes()
+        self.known.update(zip(letters, [raw[start:stop] for start, stop in zip([0, *ends], ends)]))
+        coded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update(zip(others, [array("i", found.ids).tobytes() for found in coded]))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by ``END_ID``, and where each text begins; the last entry is the end."""
@@ -103,13 +107,10 @@ class WordCoder:
             self.known = {}
             new = set().union(*words)
         self.learn(new)
-        ids: list[int] = []
-        starts = [0]
-        for found in words:
-            ids.extend(chain.from_iterable(map(self.known.__getitem__, found)))
-            ids.append(END_ID)
-            starts.append(len(ids))
-        return np.array(ids, dtype=np.int32), np.array(starts, dtype=np.int32)
+        end = array("i", [END_ID]).tobytes()
+        parts = [b"".join(map(self.known.__getitem__, found)) + end for found in words]
+        starts = np.cumsum([0, *map(len, parts)]) // 4
+        return np.frombuffer(b"".join(parts), np.int32), starts.astype(np.int32)
 
 
 _coder = lru_cache(maxsize=1)(WordCoder)
@@ -121,8 +122,8 @@ def _tokenise(batches: Iterator[pa.RecordBatch], path: str, window: int) -> Iter
     tails_before, windows_before = [0] * window, [0] * window
     for batch in batches:
         texts = batch.column("text")
-        chars = np.cumsum([len(text.as_py() or "") for text in texts]) // CHARS_PER_STEP
-        cuts = [0, *(np.flatnonzero(np.diff(chars)) + 1).tolist(), batch.num_rows]
+        size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)) // BYTES_PER_STEP
+        cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), batch.num_rows]
         for start, stop in zip(cuts, cuts[1:]):
             ids, starts = coder.encode([text or "" for text in texts.slice(start, stop - start).to_pylist()])
             places = []

@@ -63,7 +63,7 @@ def test_plain_words_are_merged_as_the_tokenizer_does():
     words = {"".join(pick.choices(stems, k=2)).lower() for _ in range(20_000)} | {"".join(pick.choices("aeéßtsh", k=9)) for _ in range(5_000)}
     coder.learn(words)
     listed = sorted(words)
-    assert [coder.known[w] for w in listed] == [x.ids for x in coder.tokenizer.encode_batch(listed, add_special_tokens=False)]
+    assert [np.frombuffer(coder.known[w], np.int32).tolist() for w in listed] == [x.ids for x in coder.tokenizer.encode_batch(listed, add_special_tokens=False)]
 
 
 def test_repeated_rows_and_missing_ids_are_packed_too(spark):

@@ -171,9 +171,7 @@ def document_quality(documents: DataFrame) -> DataFrame:
 def good_documents(documents: DataFrame) -> DataFrame:
     """The documents that the rules keep, in their own columns.
 
-    Texts are measured once to learn and once to judge, so that no text is
-    written on the way.  Rows with the same id are judged by their own texts.
+    Rows with the same id are judged by their own texts.
     """
-    # Generated columns are computed once a row; plain ones would be again in every vote that uses them.
-    measured = signals(documents.select(F.struct(*documents.columns).alias("row"), "text")).select("row", F.inline(F.array(F.struct(*SIGNALS))))
+    measured = stored(signals(documents.select(F.struct(*documents.columns).alias("row"), "text")).drop("text"), "quality_signals")
     return judge(measured, fit(measured)).where("kept").select("row.*")

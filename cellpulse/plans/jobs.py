@@ -22,6 +22,7 @@ from ..operators import backtest as bt
 from ..operators import diagnosis, health_checks, incidents, quality, recovery, reports, spc, states, validation, verdicts, views
 from ..operators import drift, level_shifts as shifts
 from ..operators import fault_spread as spread
+from ..operators import gaps, network_report, precursors, seasonal
 from ..operators import rule_impact as impact
 from ..operators import verdict_history as history
 from ..operators.analysis import ANALYZED_COLUMNS, analyzed_view, flag_rows, resolved_rows, warned_rows
@@ -289,6 +290,30 @@ def incident_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.incident_recovery(keep(found, "incidents"), rows.where("anomaly_flag = 0"))
 
 
+def measurement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where probes fell silent: measurements missing from a series."""
+    return gaps.measurement_gaps(canonical_rows(_delivered(spark, data_dir), columns=["measurement_time", "cell_id"]))
+
+
+def network_quality_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Daily volumes, anomalies and latency percentiles at every level of the network; the report is published."""
+    target = target or f"{output_dir(spark, data_dir)}/network_quality_report"
+    return store.publish_and_read(network_report.network_quality_report(_warned(spark, data_dir)), target)
+
+
+def seasonal_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latency spikes that ordinary load of the hour explains, and those that it doesn't."""
+    return seasonal.seasonal_spikes(_warned(spark, data_dir), _keeper(spark, data_dir, "seasonal_spikes"))
+
+
+def blackout_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of anomalies that come before a BLACKOUT, and how common they are without one."""
+    keep = _keeper(spark, data_dir, "blackout_precursors")
+    rows = _warned(spark, data_dir)
+    columns = [c for c in rows.columns if c.startswith("r_")]
+    return precursors.blackout_precursors(keep(rows.select("scenario_id", POS, "anomaly_flag", "state", *columns), "rows"), keep)
+
+
 def kpi_timeline(spark: SparkSession, data_dir: str, series: list[str] | None = None) -> DataFrame:
     """KPIs and state of the chosen series; with no choice, of every series."""
     analyzed = _analyzed(spark, data_dir)

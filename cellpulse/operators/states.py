@@ -24,6 +24,9 @@ _OTHER = "_"
 EARLIER_IN_SLICE = "_earlier_in_slice"
 FIRST_ANOMALY = "_first_anomaly"
 
+#: All that ``resolve_states`` needs of a flagged row.
+RESOLVED_FROM = ("scenario_id", "timestamp", POS, SLICE, "anomaly_flag", "warning_state", EARLIER_IN_SLICE)
+
 
 def _fires(label: str, off: str | None) -> Column:
     return F.lit(False) if label == off else F.col(rule_column(label))

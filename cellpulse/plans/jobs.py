@@ -56,6 +56,13 @@ def _analyzed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT)
     return resolved_rows(stored, settings, keep_rules=True)
 
 
+def _states(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """As ``_analyzed``, but only the key, position, anomaly flag and state of each row are written and returned."""
+    flagged = flag_rows(canonical_rows(_delivered(spark, data_dir), settings.layout), settings).select(*states.RESOLVED_FROM)
+    stored = store.publish_and_read(flagged, f"{output_dir(spark, data_dir)}/warning_states")
+    return resolved_rows(stored, settings)
+
+
 def _warned(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """As ``_analyzed``, but rows in no warning state have a NULL state: one pass over the rows."""
     return warned_rows(canonical_rows(_delivered(spark, data_dir), settings.layout), settings)
@@ -117,11 +124,11 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def health_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _analyzed(spark, data_dir).select("scenario_id", "timestamp", "state")
+    return _states(spark, data_dir).select("scenario_id", "timestamp", "state")
 
 
 def final_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return states.final_states(_analyzed(spark, data_dir))
+    return states.final_states(_states(spark, data_dir))
 
 
 def warning_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +150,7 @@ def rule_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return states.state_distribution(_analyzed(spark, data_dir))
+    return states.state_distribution(_states(spark, data_dir))
 
 
 def _rule_job(label: str):

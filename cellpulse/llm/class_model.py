@@ -34,8 +34,11 @@ from cellpulse.llm.text import stored
 
 FREQUENT, CLASSES = 600, 64
 
-#: Bytes of text in a chunk, and how many of its most frequent words a chunk proposes.
-CHUNK_BYTES, PROPOSED = 16_000_000, 4_000
+#: Bytes of text in a chunk.
+CHUNK_BYTES = 16_000_000
+
+#: Counts that a task adds up before it passes them on.
+COUNTS_HELD = 2_000_000
 
 #: Tokens scored at a time.
 TOKENS_PER_STEP = 1_000_000
@@ -50,16 +53,17 @@ CLASS_PRIOR, WORD_PRIOR = 50.0, 0.5
 
 def _pack(values: np.ndarray) -> bytes:
     """Whole numbers as bytes: all lowest bytes first, so that the mostly empty high ones take little room."""
-    planes = values.astype(np.int32).view(np.uint8).reshape(-1, 4).T
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
     return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-def _unpack(packed: bytes, length: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, decompressed_size=4 * length, codec="zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, -1).T).view(np.int32).ravel()
+def _unpack(packed: bytes, length: int, kind: type = np.int32) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed, decompressed_size=size * length, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, -1).T).view(kind).ravel()
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     numbers = count(TaskContext.get().partitionId() << 32)
 
     def chunk(ids: list, held_out: list, numbered: dict, tokens: list[np.ndarray]) -> pa.RecordBatch:
@@ -86,7 +90,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids.append(doc.as_py())
             held_out.append(held.as_py())
             size += len(text)
-            if size >= CHUNK_BYTES:
+            if size >= chunk_bytes:
                 yield chunk(ids, held_out, numbered, tokens)
                 ids, held_out, tokens, numbered, size = [], [], [], defaultdict(count().__next__), 0
     if ids:
@@ -122,11 +126,38 @@ def _table(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns.values()], list(columns))
 
 
-def _common_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row, _, tokens, training in _rows(batches):
-        counts = np.bincount(tokens[training], minlength=len(row["words"]))
-        top = np.argsort(-counts, kind="stable")[:PROPOSED]
-        yield _table(word=row["words"].values.to_numpy()[top], n=counts[top])
+def _summed(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts ``n`` of equal rows added up, as far as they fit into ``COUNTS_HELD`` rows."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in counts:
+        held.append(batch)
+        size += batch.num_rows
+        if size > COUNTS_HELD:
+            held = _sum_batches(held)
+            size = sum(part.num_rows for part in held)
+            if size > COUNTS_HELD // 2:
+                yield from held
+                held, size = [], 0
+    if held:
+        yield from _sum_batches(held)
+
+
+def _sum_batches(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    names = batches[0].schema.names
+    keys = [name for name in names if name != "n"]
+    summed = pa.Table.from_batches(batches).group_by(keys, use_threads=False).aggregate([("n", "sum")])
+    return summed.select([*keys, "n_sum"]).rename_columns([*keys, "n"]).to_batches()
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def per_chunk() -> Iterator[pa.RecordBatch]:
+        for row, _, tokens, training in _rows(batches):
+            counts = np.bincount(tokens[training], minlength=len(row["words"]))
+            seen = np.flatnonzero(counts)
+            yield _table(word=row["words"].values.to_numpy()[seen], n=counts[seen])
+
+    return _summed(per_chunk())
 
 
 def _places(words: np.ndarray, listed: np.ndarray, other: int) -> np.ndarray:
@@ -151,14 +182,17 @@ def _frequent_pairs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) ->
 
 
 def _after_classes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, classes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for row, _, tokens, training in _rows(batches):
-        words = row["words"].values.to_numpy()
-        word_class = classes[_places(words, frequent, len(frequent))].astype(np.int32)
-        previous = _before(word_class[tokens], 0)[training]
-        pairs = tokens[training].astype(np.int64) * (CLASSES + 1)
-        pairs += previous
-        seen, n = np.unique(pairs, return_counts=True)
-        yield _table(word=words[seen // (CLASSES + 1)], previous=seen % (CLASSES + 1), n=n)
+    def per_chunk() -> Iterator[pa.RecordBatch]:
+        for row, _, tokens, training in _rows(batches):
+            words = row["words"].values.to_numpy()
+            word_class = classes[_places(words, frequent, len(frequent))].astype(np.int32)
+            previous = _before(word_class[tokens], 0)[training]
+            pairs = tokens[training].astype(np.int64) * (CLASSES + 1)
+            pairs += previous
+            seen, n = np.unique(pairs, return_counts=True)
+            yield _table(word=words[seen // (CLASSES + 1)], previous=seen % (CLASSES + 1), n=n)
+
+    return _summed(per_chunk())
 
 
 def _x_log_x(x: np.ndarray) -> np.ndarray:
@@ -231,7 +265,7 @@ def _scores(batches: Iterator[pa.RecordBatch], after: np.ndarray, unseen: np.nda
     log_after, log_unknown = np.log10(after), np.log10(after @ unseen)
     for row, part, tokens, _ in _rows(batches, TOKENS_PER_STEP):
         size = row["n_words"].as_py()
-        word_class, word_count = _unpack(row["classes"].as_py(), size), _unpack(row["counts"].as_py(), size)
+        word_class, word_count = _unpack(row["classes"].as_py(), size), _unpack(row["counts"].as_py(), size, np.int64)
         base = np.log10((word_count + 0.5) / (n_all + 0.5 * (n_words + 1)))[tokens]
         within = np.log10((word_count + WORD_PRIOR) / totals[np.maximum(word_class, 0)])
         classes = word_class[tokens]
@@ -250,13 +284,13 @@ def _attach(chunk: pa.Table, words: pa.Table) -> pa.Table:
     """A chunk with the class (-1: unknown) and training count of each of its words, in its own order."""
     order = np.argsort(words.column("place").to_numpy())
     classes, counts = (words.column(name).to_numpy()[order] for name in ("word_class", "n"))
-    added = {"n_words": pa.array([len(order)]), "classes": pa.array([_pack(classes)]), "counts": pa.array([_pack(counts)])}
+    added = {"n_words": pa.array([len(order)]), "classes": pa.array([_pack(classes.astype(np.int32))]), "counts": pa.array([_pack(counts.astype(np.int64))])}
     for name, column in added.items():
         chunk = chunk.append_column(name, column)
     return chunk
 
 
-def score_texts(documents: DataFrame, held_out, id_column: str = "doc_id") -> DataFrame:
+def score_texts(documents: DataFrame, held_out, id_column: str = "doc_id", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Learn from the rows where ``held_out`` is not true, and score all rows.
 
     Returns (id, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
@@ -271,10 +305,10 @@ def score_texts(documents: DataFrame, held_out, id_column: str = "doc_id") -> Da
     texts = documents.select(
         F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("raw")
     )
-    chunks = stored(texts.mapInArrow(_chunks, schema), "text_chunks")
+    chunks = stored(texts.mapInArrow(partial(_chunks, chunk_bytes=chunk_bytes), schema), "text_chunks")
 
-    proposed = chunks.mapInArrow(_common_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
-    top = proposed.where(F.col("word") != END_HASH).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    counted = chunks.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counted.where(F.col("word") != END_HASH).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     frequent = np.array([END_HASH, *(row["word"] for row in top)], dtype=np.int64)
     pairs = np.zeros((len(frequent) + 1,) * 2)
     counted = chunks.mapInArrow(partial(_frequent_pairs, frequent=frequent), "a long, b long, n long")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -141,6 +143,28 @@ def test_class_model_beats_word_frequencies(spark, odd):
     assert score > base + 1_000 * 0.1
 
 
+def test_base_scores_match_word_counts_however_texts_fall_into_chunks(spark):
+    pick = random.Random(4)
+    texts = {i: " ".join(f"{pick.choice('xYz')}{int(pick.paretovariate(0.6)) % 5_000}" for _ in range(pick.randint(0, 80))) for i in range(200)}
+    table = spark.createDataFrame([*texts.items(), (200, None)], "doc_id long, text string")
+    whole, cut = (
+        {r["doc_id"]: r for r in class_model.score_texts(table, F.col("doc_id") % 4 == 1, chunk_bytes=size).collect()} for size in (1 << 30, 500)
+    )
+    words = {i: [*(text or "").lower().split(), "\n"] for i, text in [*texts.items(), (200, None)]}
+    counts = Counter(word for i, found in words.items() if i % 4 != 1 for word in found)
+    below = sum(counts.values()) + 0.5 * (len(counts) + 1)
+    for i, found in words.items():
+        assert (whole[i]["n_tokens"], whole[i]["n_known"]) == (len(found), sum(word in counts for word in found))
+        assert whole[i]["base_score"] == pytest.approx(sum(math.log10((counts[word] + 0.5) / below) for word in found))
+        assert whole[i]["train_tokens"] == sum(counts.values())
+        assert cut[i]["score"] == pytest.approx(whole[i]["score"]) and cut[i]["base_score"] == pytest.approx(whole[i]["base_score"])
+
+
+def test_word_counts_may_exceed_32_bits():
+    counts = np.array([3_000_000_000, 0, 1 << 50])
+    assert class_model._unpack(class_model._pack(counts), 3, np.int64).tolist() == counts.tolist()
+
+
 def test_shares_are_clamped_and_shared_again(spark, odd):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), (None, 1000)], "source string, source_size long")
     targets = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}

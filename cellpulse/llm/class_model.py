@@ -38,7 +38,7 @@ FREQUENT, CLASSES = 600, 64
 CHUNK_BYTES = 16_000_000
 
 #: Counts that a task adds up before it passes them on.
-COUNTS_HELD = 2_000_000
+COUNTS_HELD = 1_000_000
 
 #: Tokens scored at a time.
 TOKENS_PER_STEP = 1_000_000

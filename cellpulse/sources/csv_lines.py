@@ -31,9 +31,13 @@ def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
 
     Large files are read in blocks by several tasks.  A line's number is its
     place in the block plus the lines of the blocks before.  The lines are
-    written once, since another read may cut the files elsewhere.  Spark takes
-    names that start with a dot or an underscore for hidden files.
+    written once, since another read may cut the files elsewhere.  Spark can't
+    read names that start with a dot or an underscore; exports named so raise an
+    error, as their series would otherwise be missing without notice.
     """
+    unreadable = store.hidden_files(spark, path)
+    if unreadable:
+        raise ValueError(f"rename these exports, names must not start with a dot or an underscore: {', '.join(unreadable)}")
     read = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),

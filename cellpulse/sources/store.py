@@ -91,6 +91,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """Files with data below ``folder`` that Spark skips for their own or a folder's name; checksum files hold none."""
+    fs, p, _ = _hadoop(spark, folder)
+    root = fs.makeQualified(p).toString().rstrip("/")
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        file = files.next()
+        names = file.getPath().toString()[len(root) + 1 :].split("/")
+        checksum = names[-1].startswith(".") and names[-1].endswith(".crc")
+        if file.getLen() and not checksum and any(n.startswith(".") or (n.startswith("_") and "=" not in n) for n in names):
+            found.append("/".join(names))
+    return sorted(found)
+
+
 def begin_run(table_dir: str) -> tuple[str, str]:
     """A new version of a multi-table run: (version, folder to write into)."""
     version = new_version()

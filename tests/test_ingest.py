@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from cellpulse.config import MEASUREMENT_COLUMNS
 from cellpulse.plans import jobs
 from cellpulse.sources.csv_lines import parse_lines, read_export_folder
@@ -117,3 +119,15 @@ def test_moved_and_copied_exports_change_no_verdict(spark, tmp_path):
     (exports / "copy.txt").write_text(export("quiet", 10.0))
     assert sorted(jobs.monitor_export_folder(spark, str(exports), target).collect()) == first
     assert sorted(jobs.monitor_export_folder(spark, str(exports), str(tmp_path / "other")).collect()) == first
+
+
+@pytest.mark.parametrize("name", ["_night.csv", ".cells.csv", "_old/day.csv"])
+def test_exports_that_spark_would_skip_are_named(spark, tmp_path, name):
+    (tmp_path / "good.csv").write_text("timestamp\n1\n")
+    (tmp_path / "_SUCCESS").touch()
+    (tmp_path / ".good.csv.crc").write_text("sum")
+    assert read_export_folder(spark, str(tmp_path)).count() == 2
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("timestamp\n2\n")
+    with pytest.raises(ValueError, match=name):
+        read_export_folder(spark, str(tmp_path))

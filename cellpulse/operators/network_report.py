@@ -1,8 +1,9 @@
 """Daily quality of the whole network, at every level in one pass.
 
 A row counts for the network, its region, cell, sector and measurement type.
-Distinct series and latency percentiles are kept as mergeable sketches, so a
-group of any size is combined from small partial results.
+Rows are counted per series first and latencies per narrow bucket, so a group of
+any size is combined from small partial results.  These are plain counts, which
+Spark can spill; a sketch for each of a busy day's cells would have to stay in memory.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import BLACKOUT
 from ..functions.exprs import count_where
+from ..functions.percentiles import exact_percentiles
 
 #: The id columns that name a member of each level.
 LEVELS = {
@@ -23,18 +25,18 @@ LEVELS = {
 }
 MEMBER_COLUMNS = ("region_id", "cell_id", "sector_id", "measurement_type")
 
-#: Percentile ranks are off by at most one part in this many of a group's values.
-RANK_ACCURACY = 10_000
+#: The columns of analysed rows that the report needs.
+REPORT_INPUT = ("measurement_time", *MEMBER_COLUMNS, "scenario_id", "latency_ms", "anomaly_flag", "state")
 
-#: Distinct counts use 2^14 registers: a standard error of about 0.8%, and none for small groups.
-LOG_REGISTERS = 14
+SHARES = {"latency_p50": 0.5, "latency_p95": 0.95, "latency_p99": 0.99}
 
 
 def network_quality_report(analyzed: DataFrame) -> DataFrame:
     """One row per date, level and member.
 
     Rows without a time are left out; a row without an id is left out only at
-    the levels which that id names.
+    the levels which that id names.  ``analyzed`` is read three times, so it
+    should be stored first.
     """
 
     def member(level: str, ids: tuple[str, ...]):
@@ -53,20 +55,19 @@ def network_quality_report(analyzed: DataFrame) -> DataFrame:
         "anomaly_flag",
         "state",
     )
-    shares = F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99))
-    report = counted.groupBy("report_date", "member").agg(
-        F.count(F.lit(1)).alias("measurement_count"),
-        count_where(F.col("anomaly_flag") == 1).alias("anomaly_count"),
-        count_where(F.col("state") == BLACKOUT).alias("blackout_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("scenario_id", F.lit(LOG_REGISTERS))).alias("series_count"),
-        F.percentile_approx("latency_ms", shares, RANK_ACCURACY).alias("latency"),
+    keys = ["report_date", "member"]
+    by_series = counted.groupBy(*keys, "scenario_id").agg(
+        F.count(F.lit(1)).alias("measurements"),
+        count_where(F.col("anomaly_flag") == 1).alias("anomalies"),
+        count_where(F.col("state") == BLACKOUT).alias("blackouts"),
     )
-    return report.select(
-        "report_date",
-        "member.*",
-        "measurement_count",
-        "anomaly_count",
-        "blackout_count",
-        "series_count",
-        *[F.get("latency", F.lit(k)).alias(f"latency_{name}") for k, name in enumerate(("p50", "p95", "p99"))],
+    volumes = by_series.groupBy(*keys).agg(
+        F.sum("measurements").alias("measurement_count"),
+        F.sum("anomalies").alias("anomaly_count"),
+        F.sum("blackouts").alias("blackout_count"),
+        F.count("scenario_id").alias("series_count"),
+    )
+    latencies = exact_percentiles(counted, keys, "latency_ms", SHARES, interpolated=False)
+    return volumes.join(latencies, keys, "left").select(
+        "report_date", "member.*", "measurement_count", "anomaly_count", "blackout_count", "series_count", *SHARES
     )

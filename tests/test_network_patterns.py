@@ -95,6 +95,13 @@ def test_report_counts_every_level(analyzed, rows):
             assert r[name] == (values[math.ceil(share * len(values)) - 1] if values else None)
 
 
+def test_report_keeps_no_sketch_per_group(analyzed, capsys):
+    """Sketches can't be spilled, and a day's cells are many."""
+    network_quality_report(analyzed).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan
+
+
 def test_spikes_are_judged_by_other_weeks(analyzed, rows, keep):
     def slot(r):
         when = r["measurement_time"]

@@ -15,11 +15,13 @@ delivers rows for:
    its first anomaly.  The summaries of earlier periods give the first position
    and tell GREEN from RECOVERING; all of a series' summaries give its verdict.
 
-Rows are stored in parts by period, then by series hash.  A batch reads and
-replaces only the parts it touches, so the cost of in-order deliveries does not
-depend on the history before them; a late row costs the periods after it.
+A batch stores the rows it analysed in a few parts by series hash, however widely
+their timestamps are spread, and each summary names the batch that holds its period's current rows.
+A later batch reads only the parts that its periods name, so the cost of in-order
+deliveries does not depend on the history before them; a late row costs the periods
+after it.
 
-A batch writes its parts, summaries and state changes under one version name and
+A batch writes its rows, summaries and state changes under one version name and
 marks that version last, so a batch that stops part-way is invisible.  The name
 holds the stream and the batch number: a batch that is replayed after a restart
 is skipped, and a new stream may go on from the same stored rows.
@@ -41,15 +43,15 @@ from ..operators.rules import rule_column
 from ..operators.series import POS, canonical_rows, floor_div, number_within
 from ..session import work_dir
 from ..sources import store, tables
-from ..sources.measurements import part_of
 
-#: Timestamps per period, and parts per period.  Both must stay the same for a state folder.
+#: Timestamps per period, and parts by series hash.  Both must stay the same for a state folder.
 PERIOD = 1024
 BUCKETS = 16
 
 DELIVERY_COLUMNS = [f.name for f in tables.DELIVERY_SCHEMA.fields]
 RULE_COLUMNS = [rule_column(label) for label in RULE_LABELS]
 ROW_COLUMNS = [*DELIVERY_COLUMNS, *FEATURE_COLUMNS, "anomaly_flag", "anomaly_reason", "state", *RULE_COLUMNS, POS]
+BATCH = "batch"
 COUNT_COLUMNS = ["total_count", "fail_count", "critical_count", "warning_count", *[f"hits_{x}" for x in RULE_LABELS]]
 SCHEMAS = {
     "rows": tables.DELIVERY_SCHEMA.simpleString()[len("struct<") : -1].replace(":", " ")
@@ -57,10 +59,10 @@ SCHEMAS = {
     + ", ".join(f"{c} double" for c in FEATURE_COLUMNS)
     + ", anomaly_flag int, anomaly_reason string, state string, "
     + ", ".join(f"{c} boolean" for c in RULE_COLUMNS)
-    + f", {POS} bigint",
+    + f", {POS} bigint, {BATCH} bigint",
     "summaries": "scenario_id string, period bigint, "
     + ", ".join(f"{c} bigint" for c in COUNT_COLUMNS)
-    + ", first_anomaly bigint",
+    + f", first_anomaly bigint, {BATCH} bigint",
     "state_changes": "scenario_id string, timestamp bigint, previous_state string, state string, epoch bigint",
 }
 
@@ -79,7 +81,10 @@ def _write(df: DataFrame, state_dir: str, name: str, part: Column, version: str)
 
 def current_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current analyzed rows of every series seen so far."""
-    return _read(spark, state_dir, "rows", store.versions(spark, state_dir))
+    done = store.versions(spark, state_dir)
+    held = _read(spark, state_dir, "summaries", done).select("scenario_id", "period", BATCH)
+    rows = _read(spark, state_dir, "rows", done).withColumn("period", floor_div(F.col("timestamp"), PERIOD))
+    return rows.join(held, ["scenario_id", "period", BATCH], "left_semi").select(*ROW_COLUMNS)
 
 
 def current_profiles(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -130,18 +135,19 @@ def process_batch(
         return
     number = int(done[-1].split("-")[0]) + 1 if done else 0
     with _Held() as held:
-        _process(batch, epoch_id, state_dir, settings, done, f"{number:012d}-{uuid.uuid4().hex[:8]}-{name}", held)
+        _process(batch, epoch_id, state_dir, settings, done, number, f"{number:012d}-{uuid.uuid4().hex[:8]}-{name}", held)
 
 
 def _spans(incoming: DataFrame, summaries: DataFrame, lookback: int, keys: list[str]) -> DataFrame:
     """The periods of each touched series that its new rows need or change.
 
+    ``_held_in`` is the batch with a period's current rows, if it has any.
     ``_from`` is the first changed period; ``_kept`` and ``_first_kept`` are the
     number of rows and the first anomaly before it.
     """
     delivered = incoming.select(*keys, "period").distinct()
     starts = delivered.groupBy(*keys).agg(F.min("period").alias("_from"))
-    known = starts.join(summaries.select(*keys, "period", "total_count", "first_anomaly"), keys, "left")
+    known = starts.join(summaries.select(*keys, "period", "total_count", "first_anomaly", BATCH), keys, "left")
     earlier = F.col("period") < F.col("_from")
     kept = known.groupBy(*keys, "_from").agg(
         F.coalesce(F.sum(F.when(earlier, F.col("total_count"))), F.lit(0)).alias("_kept"),
@@ -154,18 +160,18 @@ def _spans(incoming: DataFrame, summaries: DataFrame, lookback: int, keys: list[
         .where(F.col("_after") < lookback)
     )
     changed = known.where(F.col("period") >= F.col("_from"))
-    needed = context.select(*keys, "period").union(changed.select(*keys, "period")).union(delivered).distinct()
-    return needed.join(kept, keys)
+    stored = context.select(*keys, "period", BATCH).union(changed.select(*keys, "period", BATCH))
+    needed = stored.union(delivered.withColumn(BATCH, F.lit(None).cast("long")))
+    return needed.groupBy(*keys, "period").agg(F.max(BATCH).alias("_held_in")).join(kept, keys)
 
 
 def _process(
-    batch: DataFrame, epoch_id: int, state_dir: str, settings: Settings, done: list[str], version: str, held: _Held
+    batch: DataFrame, epoch_id: int, state_dir: str, settings: Settings, done: list[str], number: int, version: str, held: _Held
 ) -> None:
     spark = batch.sparkSession
     layout = settings.layout
     keys, order = list(layout.keys), layout.order
     period = floor_div(F.col(order), PERIOD)
-    part = part_of(layout, PERIOD, BUCKETS)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("string")
     lookback = lookback_rows(settings)
 
@@ -175,24 +181,20 @@ def _process(
         return
     summaries = _read(spark, state_dir, "summaries", done, buckets)
     spans = held.keep(_spans(incoming, summaries, lookback, keys))
-    # Names of parts only: one for each period and series hash that the batch touches.
-    span_part = F.concat_ws("_", "period", bucket)
-    touched = spans.groupBy(span_part.alias("part")).agg(F.max(F.col("period") >= F.col("_from")).alias("changed")).collect()
-    changed = [r["part"] for r in touched if r["changed"]]
-    before = [r["part"] for r in touched if not r["changed"]]
+    # Names of parts only: at most one for each earlier batch and series hash.
+    holders = spans.where("_held_in IS NOT NULL").select(F.concat_ws("_", "_held_in", bucket))
+    needed = [r[0] for r in holders.distinct().collect()]
 
     def placed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("period", period).join(spans, [*keys, "period"], "left")
+        return rows.withColumn("period", period).join(spans, [*keys, "period"])
 
-    old = held.keep(placed(_read(spark, state_dir, "rows", done, changed)))
-    redone = F.coalesce(F.col("period") >= F.col("_from"), F.lit(False))
-    context = (
-        old.unionByName(placed(_read(spark, state_dir, "rows", done, before)))
-        .where((F.col("period") < F.col("_from")) & (F.col(POS) >= F.col("_kept") - lookback))
-        .select(*DELIVERY_COLUMNS, POS, F.lit(True).alias("_lookback_row"))
+    stored = held.keep(placed(_read(spark, state_dir, "rows", done, needed)).where(F.col(BATCH) == F.col("_held_in")))
+    old = stored.where(F.col("period") >= F.col("_from"))
+    context = stored.where((F.col("period") < F.col("_from")) & (F.col(POS) >= F.col("_kept") - lookback)).select(
+        *DELIVERY_COLUMNS, POS, F.lit(True).alias("_lookback_row")
     )
     merged = canonical_rows(
-        old.where(redone).select(*DELIVERY_COLUMNS).unionByName(incoming.select(*DELIVERY_COLUMNS)), layout, positions=False
+        old.select(*DELIVERY_COLUMNS).unionByName(incoming.select(*DELIVERY_COLUMNS)), layout, positions=False
     )
     ranked = placed(number_within(merged, keys, order, "_rank", layout.order_chunk))
     suffix = ranked.select(*DELIVERY_COLUMNS, (F.col("_kept") + F.col("_rank")).alias(POS), F.lit(False).alias("_lookback_row"))
@@ -206,12 +208,12 @@ def _process(
         flagged.withColumn("period", period)
         .join(first, [*keys, "period"], "left")
         .withColumn("state", F.coalesce(F.col("warning_state"), recovering))
-        .select(*ROW_COLUMNS)
+        .select(*ROW_COLUMNS, F.lit(number).cast("long").alias(BATCH))
     )
-    _write(analyzed.unionByName(old.where(~redone).select(*ROW_COLUMNS)), state_dir, "rows", part, version)
+    _write(analyzed, state_dir, "rows", F.concat_ws("_", BATCH, bucket), version)
 
-    rows = _read(spark, state_dir, "rows", [version], changed)
-    fresh = rows.groupBy(*keys, period.alias("period")).agg(*_summary())
+    rows = _read(spark, state_dir, "rows", [version], [f"{number}_{b}" for b in buckets])
+    fresh = rows.groupBy(*keys, period.alias("period")).agg(*_summary(), F.lit(number).cast("long").alias(BATCH))
     unchanged = summaries.join(fresh.select(*keys, "period"), [*keys, "period"], "left_anti")
     _write(unchanged.unionByName(fresh), state_dir, "summaries", bucket, version)
 

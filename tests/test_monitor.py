@@ -70,3 +70,19 @@ def test_a_batch_that_stopped_early_is_invisible(spark, short_periods, monkeypat
     assert monitor.series_verdicts(spark, state).isEmpty()
     monitor.process_batch(frame(spark, rows), 0, state)
     assert monitor.health_states(spark, state).count() == analyze(frame(spark, rows)).count()
+
+
+def test_sparse_timestamps_make_no_more_parts_and_rewrite_only_late_rows(spark, short_periods):
+    rows = [r | {"timestamp": r["timestamp"] * 1000} for r in measurement_rows(seed=5, n_series=4) if r["scenario_id"] and r["timestamp"] is not None]
+    early = [r for r in rows if r["timestamp"] < 110_000]
+    later = [r for r in rows if r["timestamp"] >= 110_000]
+    state = os.path.join(tempfile.mkdtemp(prefix="monitor-"), "state")
+    monitor.process_batch(frame(spark, early), 0, state)
+    monitor.process_batch(frame(spark, later), 1, state)
+
+    folders = store.newest_of_parts(spark, f"{state}/rows", store.versions(spark, state))
+    assert len(folders) <= 2 * monitor.BUCKETS
+    rewritten = spark.read.parquet(*[f for f in folders if "part=1_" in f])
+    assert rewritten.agg({"timestamp": "min"}).first()[0] >= 110_000
+    bad = diff(monitor.current_rows(spark, state).select(*SHOWN).toPandas(), analyze(frame(spark, rows)).select(*SHOWN).toPandas())
+    assert not bad, bad[:3]

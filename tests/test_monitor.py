@@ -84,5 +84,8 @@ def test_sparse_timestamps_make_no_more_parts_and_rewrite_only_late_rows(spark,
     assert len(folders) <= 2 * monitor.BUCKETS
     rewritten = spark.read.parquet(*[f for f in folders if "part=1_" in f])
     assert rewritten.agg({"timestamp": "min"}).first()[0] >= 110_000
-    bad = diff(monitor.current_rows(spark, state).select(*SHOWN).toPandas(), analyze(frame(spark, rows)).select(*SHOWN).toPandas())
+    analyzed = analyze(frame(spark, rows), keep_rules=True)
+    bad = diff(monitor.current_rows(spark, state).select(*SHOWN).toPandas(), analyzed.select(*SHOWN).toPandas())
     assert not bad, bad[:3]
+    states = analyzed.select("scenario_id", "timestamp", "state").toPandas()
+    assert not diff(monitor.health_states(spark, state).toPandas(), states)

@@ -12,8 +12,14 @@ delivers rows for:
    together with the last ``lookback`` of those as read-only context, which
    is all the look-back the baselines and the 30-row severe run need;
 3. a summary per series and period holds its row, state and rule counts and
-   its first anomaly.  The summaries of earlier periods give the first position
-   and tell GREEN from RECOVERING; all of a series' summaries give its verdict.
+   its first anomaly.  The summaries of earlier periods give the first position;
+   all of a series' summaries give its verdict.
+
+Stored rows hold their warning state only.  Whether any other row is GREEN or
+RECOVERING depends on the first anomaly of its series, which the summaries tell
+whoever reads the rows, so a batch goes through its rows once.  All rows travel
+by series and period: one exchange brings together a period's stored rows, its new
+rows and what the summaries say about it.
 
 A batch stores the rows it analysed in a few parts by series hash, however widely
 their timestamps are spread, and each summary names the batch that holds its period's current rows.
@@ -35,12 +41,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..config import BLACKOUT, GREEN, RECOVERING, RED, RULE_LABELS, YELLOW, Settings, DEFAULT
+from ..config import BLACKOUT, GREEN, RECOVERING, RED, RULE_LABELS, YELLOW, SeriesLayout, Settings, DEFAULT
 from ..operators import verdicts
 from ..operators.analysis import flag_rows, lookback_rows
 from ..operators.features import FEATURE_COLUMNS
 from ..operators.rules import rule_column
-from ..operators.series import POS, canonical_rows, floor_div, number_within
+from ..operators.series import POS, best_first, floor_div, usable_rows
 from ..session import work_dir
 from ..sources import store, tables
 
@@ -51,15 +57,16 @@ BUCKETS = 16
 DELIVERY_COLUMNS = [f.name for f in tables.DELIVERY_SCHEMA.fields]
 RULE_COLUMNS = [rule_column(label) for label in RULE_LABELS]
 ROW_COLUMNS = [*DELIVERY_COLUMNS, *FEATURE_COLUMNS, "anomaly_flag", "anomaly_reason", "state", *RULE_COLUMNS, POS]
+STORED_COLUMNS = [c if c != "state" else "warning_state" for c in ROW_COLUMNS] + ["previous_state"]
 BATCH = "batch"
 COUNT_COLUMNS = ["total_count", "fail_count", "critical_count", "warning_count", *[f"hits_{x}" for x in RULE_LABELS]]
 SCHEMAS = {
     "rows": tables.DELIVERY_SCHEMA.simpleString()[len("struct<") : -1].replace(":", " ")
     + ", "
     + ", ".join(f"{c} double" for c in FEATURE_COLUMNS)
-    + ", anomaly_flag int, anomaly_reason string, state string, "
+    + ", anomaly_flag int, anomaly_reason string, warning_state string, "
     + ", ".join(f"{c} boolean" for c in RULE_COLUMNS)
-    + f", {POS} bigint, {BATCH} bigint",
+    + f", {POS} bigint, previous_state string, {BATCH} bigint",
     "summaries": "scenario_id string, period bigint, "
     + ", ".join(f"{c} bigint" for c in COUNT_COLUMNS)
     + f", first_anomaly bigint, {BATCH} bigint",
@@ -79,12 +86,27 @@ def _write(df: DataFrame, state_dir: str, name: str, part: Column, version: str)
     placed.write.mode("append").partitionBy("part", "v").parquet(f"{state_dir}/{name}")
 
 
+def _with_first_anomaly(summaries: DataFrame, keys: list[str]) -> DataFrame:
+    """(series, ``period``, ``batch``) with the first anomaly of the whole series as ``_first``."""
+    return summaries.select(*keys, "period", BATCH, F.min("first_anomaly").over(Window.partitionBy(*keys)).alias("_first"))
+
+
+def _state(order: str, first: str) -> Column:
+    """The state of a row whose series has its first anomaly at ``first``."""
+    return F.coalesce("warning_state", F.when(F.col(order) > F.col(first), F.lit(RECOVERING)).otherwise(F.lit(GREEN)))
+
+
+def _with_state(rows: DataFrame, held: DataFrame, order: str) -> DataFrame:
+    """The stored rows that are current by ``held`` (see ``_with_first_anomaly``), with their ``state``."""
+    placed = rows.withColumn("period", floor_div(F.col(order), PERIOD))
+    return placed.join(held, [c for c in held.columns if c != "_first"]).withColumn("state", _state(order, "_first"))
+
+
 def current_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current analyzed rows of every series seen so far."""
     done = store.versions(spark, state_dir)
-    held = _read(spark, state_dir, "summaries", done).select("scenario_id", "period", BATCH)
-    rows = _read(spark, state_dir, "rows", done).withColumn("period", floor_div(F.col("timestamp"), PERIOD))
-    return rows.join(held, ["scenario_id", "period", BATCH], "left_semi").select(*ROW_COLUMNS)
+    held = _with_first_anomaly(_read(spark, state_dir, "summaries", done), ["scenario_id"])
+    return _with_state(_read(spark, state_dir, "rows", done), held, "timestamp").select(*ROW_COLUMNS)
 
 
 def current_profiles(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -95,10 +117,10 @@ def current_profiles(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def _summary() -> list[Column]:
     """``COUNT_COLUMNS`` and the first anomaly of a group of analyzed rows."""
-    states = {"fail_count": BLACKOUT, "critical_count": RED, "warning_count": YELLOW}
+    warnings = {"fail_count": BLACKOUT, "critical_count": RED, "warning_count": YELLOW}
     return [
         F.count(F.lit(1)).alias("total_count"),
-        *[F.count_if(F.col("state") == state).alias(name) for name, state in states.items()],
+        *[F.count_if(F.col("warning_state") == state).alias(name) for name, state in warnings.items()],
         *[F.count_if(F.col(rule_column(x))).alias(f"hits_{x}") for x in RULE_LABELS],
         F.min(F.when(F.col("anomaly_flag") == 1, F.col("timestamp"))).alias("first_anomaly"),
     ]
@@ -142,8 +164,8 @@ def _spans(incoming: DataFrame, summaries: DataFrame, lookback: int, keys: list[
     """The periods of each touched series that its new rows need or change.
 
     ``_held_in`` is the batch with a period's current rows, if it has any.
-    ``_from`` is the first changed period; ``_kept`` and ``_first_kept`` are the
-    number of rows and the first anomaly before it.
+    ``_from`` is the first changed period and ``_kept`` the number of rows before
+    it; ``_first`` is the first anomaly of the series so far.
     """
     delivered = incoming.select(*keys, "period").distinct()
     starts = delivered.groupBy(*keys).agg(F.min("period").alias("_from"))
@@ -151,7 +173,7 @@ def _spans(incoming: DataFrame, summaries: DataFrame, lookback: int, keys: list[
     earlier = F.col("period") < F.col("_from")
     kept = known.groupBy(*keys, "_from").agg(
         F.coalesce(F.sum(F.when(earlier, F.col("total_count"))), F.lit(0)).alias("_kept"),
-        F.min(F.when(earlier, F.col("first_anomaly"))).alias("_first_kept"),
+        F.min("first_anomaly").alias("_first"),
     )
     later = Window.partitionBy(*keys).orderBy(F.desc("period")).rowsBetween(Window.unboundedPreceding, -1)
     context = (
@@ -165,6 +187,42 @@ def _spans(incoming: DataFrame, summaries: DataFrame, lookback: int, keys: list[
     return needed.groupBy(*keys, "period").agg(F.max(BATCH).alias("_held_in")).join(kept, keys)
 
 
+def _merged_rows(stored: DataFrame, incoming: DataFrame, spans: DataFrame, lookback: int, layout: SeriesLayout) -> DataFrame:
+    """The canonical rows of the changed periods and the ``lookback`` rows before them, with their positions.
+
+    ``previous_state`` is the state that a row's place in the series had so far.
+    """
+    keys, order = list(layout.keys), layout.order
+    part = [*keys, "period"]
+    delivered = usable_rows(stored.unionByName(incoming.select(*DELIVERY_COLUMNS), allowMissingColumns=True), layout)
+    before = F.col("period") < F.col("_from")
+    placed = (
+        delivered.withColumn("period", floor_div(F.col(order), PERIOD))
+        .join(spans, part)
+        .where(F.col(BATCH).isNull() | (F.col(BATCH) == F.col("_held_in")))
+        .where(~before | (F.col(POS) >= F.col("_kept") - lookback))
+    )
+    # Numbers of rows come from a narrow branch, as in ``canonical_rows``.
+    sizes = placed.groupBy(*part, "_kept").agg(F.count_distinct(order).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    first_place = F.greatest(F.col("_kept") - lookback, F.lit(0)) + F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    offsets = sizes.select(*part, first_place.alias("_offset"))
+
+    same_place = Window.partitionBy(*part, order)
+    in_period = Window.partitionBy(*part).orderBy(order)
+    best = Window.partitionBy(*part).orderBy(order, *best_first(delivered.select(*DELIVERY_COLUMNS), layout))
+    held_state = F.when(F.col(BATCH).isNotNull(), _state(order, "_first"))
+    return (
+        placed.withColumns({"_held_state": held_state, "_lookback_row": before})
+        .withColumn("_place_before", F.lag(order).over(best))
+        .withColumn("previous_state", F.max("_held_state").over(same_place))
+        .where(F.col("_place_before").isNull() | (F.col("_place_before") != F.col(order)))
+        .withColumn("_number", F.row_number().over(in_period) - 1)
+        .join(offsets, part)
+        .select(*DELIVERY_COLUMNS, "previous_state", "_lookback_row", (F.col("_offset") + F.col("_number")).cast("long").alias(POS))
+    )
+
+
 def _process(
     batch: DataFrame, epoch_id: int, state_dir: str, settings: Settings, done: list[str], number: int, version: str, held: _Held
 ) -> None:
@@ -185,41 +243,19 @@ def _process(
     holders = spans.where("_held_in IS NOT NULL").select(F.concat_ws("_", "_held_in", bucket))
     needed = [r[0] for r in holders.distinct().collect()]
 
-    def placed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("period", period).join(spans, [*keys, "period"])
-
-    stored = held.keep(placed(_read(spark, state_dir, "rows", done, needed)).where(F.col(BATCH) == F.col("_held_in")))
-    old = stored.where(F.col("period") >= F.col("_from"))
-    context = stored.where((F.col("period") < F.col("_from")) & (F.col(POS) >= F.col("_kept") - lookback)).select(
-        *DELIVERY_COLUMNS, POS, F.lit(True).alias("_lookback_row")
-    )
-    merged = canonical_rows(
-        old.select(*DELIVERY_COLUMNS).unionByName(incoming.select(*DELIVERY_COLUMNS)), layout, positions=False
-    )
-    ranked = placed(number_within(merged, keys, order, "_rank", layout.order_chunk))
-    suffix = ranked.select(*DELIVERY_COLUMNS, (F.col("_kept") + F.col("_rank")).alias(POS), F.lit(False).alias("_lookback_row"))
-    flagged = held.keep(flag_rows(context.unionByName(suffix), settings).where(~F.col("_lookback_row")))
-    anomalies = flagged.where(F.col("anomaly_flag") == 1).groupBy(*keys).agg(F.min(order).alias("_first_new"))
-    first = spans.join(anomalies, keys, "left").select(
-        *keys, "period", F.coalesce("_first_kept", "_first_new").alias("_first")
-    )
-    recovering = F.when(F.col(order) > F.col("_first"), F.lit(RECOVERING)).otherwise(F.lit(GREEN))
-    analyzed = (
-        flagged.withColumn("period", period)
-        .join(first, [*keys, "period"], "left")
-        .withColumn("state", F.coalesce(F.col("warning_state"), recovering))
-        .select(*ROW_COLUMNS, F.lit(number).cast("long").alias(BATCH))
-    )
-    _write(analyzed, state_dir, "rows", F.concat_ws("_", BATCH, bucket), version)
+    stored = _read(spark, state_dir, "rows", done, needed).select(*DELIVERY_COLUMNS, "warning_state", POS, BATCH)
+    merged = _merged_rows(stored, incoming, spans, lookback, layout)
+    flagged = flag_rows(merged, settings).where(~F.col("_lookback_row"))
+    _write(flagged.select(*STORED_COLUMNS, F.lit(number).cast("long").alias(BATCH)), state_dir, "rows", F.concat_ws("_", BATCH, bucket), version)
 
     rows = _read(spark, state_dir, "rows", [version], [f"{number}_{b}" for b in buckets])
     fresh = rows.groupBy(*keys, period.alias("period")).agg(*_summary(), F.lit(number).cast("long").alias(BATCH))
     unchanged = summaries.join(fresh.select(*keys, "period"), [*keys, "period"], "left_anti")
     _write(unchanged.unionByName(fresh), state_dir, "summaries", bucket, version)
 
+    firsts = _with_first_anomaly(_read(spark, state_dir, "summaries", [version], buckets), keys)
     changes = (
-        rows.select(*keys, order, "state")
-        .join(old.select(*keys, order, F.col("state").alias("previous_state")), [*keys, order], "left")
+        _with_state(rows.select(*keys, order, "warning_state", "previous_state", BATCH), firsts, order)
         .where(~F.col("state").eqNullSafe(F.col("previous_state")))
         .select(*keys, order, "previous_state", "state", F.lit(epoch_id).cast("long").alias("epoch"))
     )

@@ -95,3 +95,35 @@ def test_sparse_timestamps_make_no_more_parts_and_rewrite_only_late_rows(spark,
     assert not diff(monitor.series_verdicts(spark, state).toPandas(), judged.toPandas())
     newest = monitor.state_changes(spark, state).groupBy("scenario_id", "timestamp").agg(F.max_by("state", "epoch").alias("state"))
     assert not diff(newest.toPandas(), states)
+
+
+def test_a_batch_brings_its_rows_together_once_and_keeps_none_of_them(spark, short_periods, monkeypatch):
+    rows = measurement_rows(seed=6, n_series=4)
+    state = os.path.join(tempfile.mkdtemp(prefix="monitor-"), "state")
+    monitor.process_batch(frame(spark, [r for r in rows if (r["timestamp"] or 0) < 110]), 0, state)
+
+    plans, write = {}, monitor._write
+
+    def noted(df, state_dir, name, *rest):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, state_dir, name, *rest)
+
+    monkeypatch.setattr(monitor, "_write", noted)
+    monitor.process_batch(frame(spark, [r for r in rows if (r["timestamp"] or 0) >= 110]), 1, state)
+    # Writing to a table drops what was kept of its older rows, so whatever used that again would read them again.
+    assert "InMemoryRelation" not in plans["state_changes"]
+    kept = [line for line in plans["rows"].splitlines() if "InMemoryRelation" in line]
+    assert kept and not any("latency_ms" in line for line in kept)
+
+
+def test_an_earlier_first_anomaly_turns_later_rows_to_recovering(spark, short_periods):
+    calm = {"latency_ms": 10.0, "jitter_ms": 2.0, "packet_loss_pct": 0.1, "alarm_code": 0, "interference_flag": 0}
+    template = next(r for r in measurement_rows(seed=7, n_series=1) if r["scenario_id"] and r["timestamp"] is not None) | calm
+    rows = [template | {"timestamp": t} for t in range(60)]
+    state = os.path.join(tempfile.mkdtemp(prefix="monitor-"), "state")
+    monitor.process_batch(frame(spark, [r for r in rows if r["timestamp"] != 5]), 0, state)
+    assert {r.state for r in monitor.health_states(spark, state).collect()} == {"GREEN"}
+
+    monitor.process_batch(frame(spark, [rows[5] | {"alarm_code": 7}]), 1, state)
+    changes = {r.timestamp: (r.previous_state, r.state) for r in monitor.state_changes(spark, state).where("epoch = 1").collect()}
+    assert changes == {5: (None, "YELLOW")} | {t: ("GREEN", "RECOVERING") for t in range(6, 60)}

@@ -9,7 +9,7 @@ import pytest
 
 from cellpulse.config import DEFAULT, SeriesLayout
 from cellpulse.operators import states
-from cellpulse.operators.analysis import analyze
+from cellpulse.operators.analysis import analyze, flag_rows
 from cellpulse.operators.rules import rule_column
 from cellpulse.operators.series import canonical_rows
 from cellpulse.plans import jobs
@@ -104,3 +104,11 @@ def test_verdict_rows_are_read_in_one_pass(spark, sf001):
     plan = jobs.judge_series(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     full_reads = [line for line in plan.splitlines() if "Relation" in line]
     assert len(full_reads) <= 2  # the rows, and the key and order columns for positions
+
+
+def test_severe_runs_are_found_without_going_back_over_each_row(spark):
+    rows = canonical_rows(generated.frame(spark, generated.measurement_rows(seed=8, n_series=2)))
+    plan = flag_rows(rows)._jdf.queryExecution().optimizedPlan().toString()
+    run = DEFAULT.states.blackout_run
+    assert f"RowFrame, -{DEFAULT.features.window_rows - 1}" in plan
+    assert f"RowFrame, -{run - 1}" not in plan

@@ -9,7 +9,7 @@ import pytest
 
 from cellpulse.config import DEFAULT, SeriesLayout
 from cellpulse.operators import states
-from cellpulse.operators.analysis import analyze, flag_rows
+from cellpulse.operators.analysis import analyze, flag_rows, resolved_rows
 from cellpulse.operators.rules import rule_column
 from cellpulse.operators.series import canonical_rows
 from cellpulse.plans import jobs
@@ -112,3 +112,15 @@ def test_severe_runs_are_found_without_going_back_over_each_row(spark):
     run = DEFAULT.states.blackout_run
     assert f"RowFrame, -{DEFAULT.features.window_rows - 1}" in plan
     assert f"RowFrame, -{run - 1}" not in plan
+
+
+def test_flagged_rows_stay_in_place_while_their_states_are_told(spark, tmp_path):
+    flag_rows(canonical_rows(generated.frame(spark, generated.measurement_rows(seed=8, n_series=2)))).write.parquet(f"{tmp_path}/flagged")
+    resolved = resolved_rows(spark.read.parquet(f"{tmp_path}/flagged"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = resolved._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

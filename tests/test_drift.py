@@ -77,6 +77,18 @@ def test_drift_matches_loop(spark, tmp_path, slice_rows):
     assert {v[4] for v in want.values()} == {v[5] for v in want.values()} == {0, 1}
 
 
+def test_drift_charts_store_each_value_once(spark, tmp_path):
+    keep, sizes = _keep(spark, tmp_path), {}
+
+    def noted(table, name):
+        stored = keep(table, name)
+        sizes[name] = stored.count()
+        return stored
+
+    assert drift_charts(_frame(spark, _series(1)), noted, 64).count() > 1000
+    assert [name for name, size in sizes.items() if size > 1000] == ["kpi_values"]
+
+
 def _splits(z: np.ndarray, first: int, end: int) -> list[int]:
     best = (30.0, 0)
     for at in range(first + 20, end - 19):
@@ -100,6 +112,22 @@ def test_shifts_match_loop(spark, tmp_path, slice_rows):
     assert found == want and len(want) > 4
 
 
+def test_series_without_further_shifts_are_left_out_of_the_search(spark, tmp_path):
+    keep, searched = _keep(spark, tmp_path), []
+
+    def noted(table, name):
+        stored = keep(table, name)
+        if name == "open_values":
+            searched.append({(r.scenario_id, r.param) for r in stored.select("scenario_id", "param").distinct().collect()})
+        return stored
+
+    pick = random.Random(5)
+    moved = [(k, pick.gauss(10 if k < 150 else 20, 1), pick.gauss(3, 1), 1.0) for k in range(300)]
+    even = [(k, pick.gauss(10, 1), pick.gauss(3, 1), 1.0) for k in range(300)]
+    assert level_shifts(_frame(spark, {"moved": moved, "even": even}), noted).count() == 1
+    assert searched == [{("moved", "latency_ms")}]
+
+
 def test_even_noise_has_no_shifts(spark, tmp_path):
     pick = random.Random(4)
     flat = {"a": [(k, pick.gauss(10, 1), pick.gauss(3, 1), 1.0) for k in range(500)]}

@@ -3,7 +3,9 @@
 Both look back over the whole series.  Each slice of a series is first charted
 as if it were alone.  What it hands on is its total and where its own sums end,
 which is enough to find the sums that every slice starts from, so a series is
-never charted in one task however long it is.
+never charted in one task however long it is.  The slices are then charted again
+with these sums: that moves and writes less than keeping the first charts, which are
+several times as large as the values.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .standardised import KEYS, SLICE_ROWS, standardised_values
+from .standardised import KEYS, SLICE_ROWS, kpi_values, standardised, usual_levels
 
 #: Deviation that a cumulative sum forgives at each step, and the sum that signals a drift.
 SLACK, SUM_LIMIT = 0.5, 5.0
@@ -27,21 +29,29 @@ FORGOTTEN = 1e-20
 SIDES = {"high": 1, "low": -1}
 
 
+def _slice_charts(values: DataFrame, step: Column) -> DataFrame:
+    """Totals, sums and smoothed mean of every slice as if it were alone; ``step`` numbers its values from 0."""
+    here = Window.partitionBy(*KEYS, "slice").orderBy("place")
+    kept = F.lit(1 - NEWEST)
+    totals = {f"total_{side}": F.sum(sign * F.col("z") - SLACK).over(here) for side, sign in SIDES.items()}
+    mean = NEWEST * F.pow(kept, step) * F.sum(F.col("z") * F.pow(kept, -step)).over(here)
+    sums = {f"sum_{side}": F.col(f"total_{side}") - F.least(F.lit(0.0), F.min(f"total_{side}").over(here)) for side in SIDES}
+    return values.withColumns(totals | {"mean": mean}).withColumns(sums)
+
+
 def drift_charts(series_rows: DataFrame, store, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Per KPI value the running sums of upward and downward deviations, the smoothed mean, and whether they signal a drift.
 
     Series without any spread in a KPI have no rows for it.  ``slice_rows`` must
     be at most 3000, or weights leave the range of a double.
     """
-    values = standardised_values(series_rows, store, slice_rows)
-    here = Window.partitionBy(*KEYS, "slice").orderBy("place")
+    values = kpi_values(series_rows, store, slice_rows)
+    levels = store(usual_levels(values), "levels")
+    # Brought together while they are narrow: the charts need several columns more.
+    values = values.repartition(*KEYS, "slice")
     kept = 1 - NEWEST
     step = (F.col("place") % slice_rows).cast("double")
-    charted = values.withColumns(
-        {f"total_{side}": F.sum(sign * F.col("z") - SLACK).over(here) for side, sign in SIDES.items()}
-        | {"mean": NEWEST * F.pow(F.lit(kept), step) * F.sum(F.col("z") * F.pow(F.lit(kept), -step)).over(here)}
-    ).withColumns({f"sum_{side}": F.col(f"total_{side}") - F.least(F.lit(0.0), F.min(f"total_{side}").over(here)) for side in SIDES})
-    charted = store(charted.drop("z"), "slice_charts")
+    charted = _slice_charts(standardised(values, levels), step)
 
     handed_on = ["mean", *[f"{kind}_{side}" for side in SIDES for kind in ("total", "sum")]]
     ends = charted.groupBy(*KEYS, "slice").agg(*[F.max_by(c, "place").alias(c) for c in handed_on])
@@ -71,8 +81,9 @@ def drift_charts(series_rows: DataFrame, store, slice_rows: int = SLICE_ROWS) ->
         F.when((F.col(f"cusum_{side}") > SUM_LIMIT) | (sign * F.col("ewma") > MEAN_LIMIT), 1).otherwise(0).alias(f"drift_{side}")
         for side, sign in SIDES.items()
     ]
+    begun = store(levels.join(starts, [*KEYS, "slice"]), "slice_starts")
     return (
-        charted.join(starts, [*KEYS, "slice"])
+        _slice_charts(standardised(values, begun), step)
         .withColumns(sums | {"ewma": ewma})
         .select(*KEYS, "timestamp", "value", *sums, "ewma", *drifts)
     )

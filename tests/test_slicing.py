@@ -11,10 +11,12 @@ import dataclasses
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellpulse.config import DEFAULT, SeriesLayout
 from cellpulse.operators import states, verdicts
 from cellpulse.operators.analysis import analyze
+from cellpulse.operators.series import POS, SLICE, with_context
 from cellpulse.sources import tables
 
 from .frames import diff
@@ -70,3 +72,9 @@ def test_escalation_from_one_pass_equals_two_passes(delivered):
     bad = diff(_pd(one), _pd(two))
     assert not bad, bad[:3]
     assert one.count() > 0
+
+
+def test_a_long_series_is_dealt_to_several_tasks(spark):
+    rows = spark.range(200_000).select(F.lit("S").alias("scenario_id"), F.col("id").alias(POS))
+    sizes = [r["count"] for r in with_context(rows, 49).groupBy(SLICE).count().collect()]
+    assert len(sizes) > 2 and max(sizes) < 100_000

@@ -167,24 +167,24 @@ def _spans(incoming: DataFrame, summaries: DataFrame, lookback: int, keys: list[
     ``_from`` is the first changed period and ``_kept`` the number of rows before
     it; ``_first`` is the first anomaly of the series so far.
     """
-    delivered = incoming.select(*keys, "period").distinct()
-    starts = delivered.groupBy(*keys).agg(F.min("period").alias("_from"))
-    known = starts.join(summaries.select(*keys, "period", "total_count", "first_anomaly", BATCH), keys, "left")
-    earlier = F.col("period") < F.col("_from")
-    kept = known.groupBy(*keys, "_from").agg(
-        F.coalesce(F.sum(F.when(earlier, F.col("total_count"))), F.lit(0)).alias("_kept"),
-        F.min("first_anomaly").alias("_first"),
+    known = summaries.select(*keys, "period", "total_count", "first_anomaly", BATCH)
+    delivered = incoming.select(*keys, "period", F.lit(True).alias("_new")).distinct()
+    periods = (
+        known.unionByName(delivered, allowMissingColumns=True)
+        .groupBy(*keys, "period")
+        .agg(F.max(BATCH).alias("_held_in"), F.max("total_count").alias("_n"), F.min("first_anomaly").alias("_first"), F.max("_new").alias("_new"))
     )
-    later = Window.partitionBy(*keys).orderBy(F.desc("period")).rowsBetween(Window.unboundedPreceding, -1)
-    context = (
-        known.where(earlier)
-        .withColumn("_after", F.coalesce(F.sum("total_count").over(later), F.lit(0)))
-        .where(F.col("_after") < lookback)
+    series = Window.partitionBy(*keys)
+    later = series.orderBy(F.desc("period")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.col("period") < F.col("_from")
+    size = F.when(earlier, F.col("_n"))
+    return (
+        periods.withColumns({"_from": F.min(F.when(F.col("_new"), F.col("period"))).over(series), "_first": F.min("_first").over(series)})
+        .where(F.col("_from").isNotNull())
+        .withColumns({"_kept": F.coalesce(F.sum(size).over(series), F.lit(0)), "_after": F.coalesce(F.sum(size).over(later), F.lit(0))})
+        .where(~earlier | (F.col("_after") < lookback))
+        .select(*keys, "period", "_held_in", "_from", "_kept", "_first")
     )
-    changed = known.where(F.col("period") >= F.col("_from"))
-    stored = context.select(*keys, "period", BATCH).union(changed.select(*keys, "period", BATCH))
-    needed = stored.union(delivered.withColumn(BATCH, F.lit(None).cast("long")))
-    return needed.groupBy(*keys, "period").agg(F.max(BATCH).alias("_held_in")).join(kept, keys)
 
 
 def _merged_rows(stored: DataFrame, incoming: DataFrame, spans: DataFrame, lookback: int, layout: SeriesLayout) -> DataFrame:

@@ -16,7 +16,7 @@ every stretch in which it is open.
 from __future__ import annotations
 
 import heapq
-from itertools import groupby
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,25 +55,34 @@ def incident_neighbours(severe: DataFrame, intervals: DataFrame, gap_minutes: in
     return spans.drop("incident"), near
 
 
-def _follow(table: pa.Table) -> pa.Table:
-    """Each incident at one neighbour with the best label among its own and, one step on, those of open earlier ones."""
-    rows = sorted(table.to_pylist(), key=lambda row: (row["started_at"], row["cell_id"]))
+def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The incidents that get a better label from open earlier ones at the same neighbour, one step on.
+
+    Rows come by neighbour and stretch, then in order of time; only the incidents still open are held.
+    """
+    place = started_at = None
     still_open: list[tuple] = []  # (label, open until), the best label first
-    changed = []
-    for started_at, together in groupby(rows, lambda row: row["started_at"]):
-        while still_open and still_open[0][1] < started_at:
-            heapq.heappop(still_open)
-        best = still_open[0][0] if still_open else None
-        opened = []
-        for row in together:
+    opened: list[tuple] = []
+    for batch in batches:
+        changed = []
+        for row in batch.to_pylist():
+            if place != (row["neighbor_cell_id"], row["stretch"]):
+                place, started_at, still_open, opened = (row["neighbor_cell_id"], row["stretch"]), None, [], []
+            if row["started_at"] != started_at:
+                started_at = row["started_at"]
+                for entry in opened:  # incidents that begin together don't lead to each other
+                    heapq.heappush(still_open, entry)
+                opened = []
+                while still_open and still_open[0][1] < started_at:
+                    heapq.heappop(still_open)
             label = tuple(row[name] for name in LABEL)
-            if best and (best[0], best[1], best[2] + 1) < label:
-                label = (best[0], best[1], best[2] + 1)
-                changed.append({"cell_id": row["cell_id"], "started_at": started_at, **dict(zip(LABEL, label))})
+            if still_open:
+                best = still_open[0][0]
+                if (best[0], best[1], best[2] + 1) < label:
+                    label = (best[0], best[1], best[2] + 1)
+                    changed.append({"cell_id": row["cell_id"], "started_at": started_at, **dict(zip(LABEL, label))})
             opened.append((label, row["open_until"]))
-        for entry in opened:  # incidents that begin together don't lead to each other
-            heapq.heappush(still_open, entry)
-    return pa.Table.from_pylist(changed, table.select(["cell_id", "started_at", *LABEL]).schema)
+        yield pa.RecordBatch.from_pylist(changed, pa.schema([batch.schema.field(name) for name in ("cell_id", "started_at", *LABEL)]))
 
 
 def trace_sources(incidents: DataFrame, near: DataFrame, store, stretch_hours: int = STRETCH_HOURS) -> DataFrame:
@@ -82,19 +91,19 @@ def trace_sources(incidents: DataFrame, near: DataFrame, store, stretch_hours: i
     Of equally early sources the one with the smallest cell id counts.
     ``store`` writes a table under a name and reads it back.
     """
-    key = ["cell_id", "started_at"]
+    key, place = ["cell_id", "started_at"], ["neighbor_cell_id", "stretch"]
     stretch = F.make_dt_interval(hours=F.lit(stretch_hours))
     day = F.date_trunc("day", "started_at").cast("timestamp_ntz")
     stretches = F.sequence(day, F.col("open_until"), stretch)
     placed = near.withColumn("stretch", F.explode(F.filter(stretches, lambda at: at + stretch > F.col("started_at"))))
-    alone = placed.groupBy("neighbor_cell_id", "stretch").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    placed = store(placed.join(alone, ["neighbor_cell_id", "stretch"]), "open_incidents")
+    alone = placed.groupBy(*place).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    placed = store(placed.join(alone, place), "open_incidents")
     own = [F.col("started_at").alias(LABEL[0]), F.col("cell_id").alias(LABEL[1]), F.lit(0).cast("long").alias(LABEL[2])]
     labels = store(incidents.select(*key, *own), "fault_sources")
     schema = "cell_id string, started_at timestamp_ntz, source_started_at timestamp_ntz, source_cell_id string, step_count long"
     while True:
-        at_neighbours = placed.join(labels, key).groupBy("neighbor_cell_id", "stretch")
-        better = store(at_neighbours.applyInArrow(_follow, schema), "better_sources")
+        at_neighbours = placed.join(labels, key).repartition(*place).sortWithinPartitions(*place, "started_at")
+        better = store(at_neighbours.mapInArrow(_follow, schema), "better_sources")
         if better.isEmpty():
             return labels.select(*key, "source_cell_id", "source_started_at", "step_count")
         best = better.groupBy(*key).agg(F.min(F.struct(*LABEL)).alias("best"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pyarrow as pa
 import pytest
 
 from cellpulse.config import RULE_LABELS
-from cellpulse.operators.fault_spread import fault_spread
+from cellpulse.operators.fault_spread import _follow, fault_spread
 from cellpulse.operators.incidents import cell_incidents, severe_intervals
 from cellpulse.operators.recovery import incident_recovery
 from cellpulse.operators.rules import rule_column
@@ -109,3 +110,19 @@ def test_recovery_matches_loop(spark, tmp_path):
     found = incident_recovery(incidents, frame.where("state is null")).collect()
     assert {tuple(r) for r in found} == want and len(found) == len(want)
     assert any(r["last_normal_at"] is None for r in found) and any(r["outage_minutes"] for r in found)
+
+
+def test_incidents_at_a_neighbour_may_come_in_several_batches():
+    start = dt.datetime(2025, 1, 31)
+    rows = [
+        {"neighbor_cell_id": near, "stretch": start, "cell_id": f"{near}{k}", "started_at": at, "open_until": at + GAP}
+        | {"source_started_at": at, "source_cell_id": f"{near}{k}", "step_count": 0}
+        for near in "ab"
+        for k in range(6)
+        for at in [start + dt.timedelta(minutes=20 * (k // 2))]
+    ]
+    found = [r for batch in _follow(pa.RecordBatch.from_pylist([row]) for row in rows) for r in batch.to_pylist()]
+    # Incidents begin in pairs; those of a pair don't lead to each other.
+    assert [(r["cell_id"], r["source_cell_id"], r["step_count"]) for r in found] == [
+        (f"{near}{k}", f"{near}0", k // 2) for near in "ab" for k in range(2, 6)
+    ]

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+from dataclasses import replace
 
+from cellpulse.config import DEFAULT
+from cellpulse.operators.analysis import analyze
 from cellpulse.plans import jobs, pipeline
+from cellpulse.sources import tables
 
 from .frames import diff
 
@@ -34,3 +38,15 @@ def test_result_views_are_counted_in_sql(spark, data_root, tmp_path):
     assert len(counts) == 9
     series = jobs.judge_series(spark, data).count()
     assert (counts["anomaly_ratio_by_series"].row_count, counts["anomaly_ratio_by_series"].series_count) == (series, series)
+
+
+def test_saved_states_equal_those_of_one_analysis_also_in_long_series(spark, data_root, tmp_path):
+    data = os.path.join(data_root, "sf0.001")
+    short_slices = replace(DEFAULT, layout=replace(DEFAULT.layout, window_chunk=64))
+    saved = pipeline._save_analyzed(spark, data, str(tmp_path / "run"), short_slices)
+    columns = ["scenario_id", "timestamp", "pos", "anomaly_reason", "state"]
+    expected = analyze(tables.read_measurements(spark, data)).select(*columns)
+    assert sorted(saved.select(*columns).collect()) == sorted(expected.collect())
+    # Rows are written a second time only if their state depends on an earlier slice.
+    again = spark.read.parquet(str(tmp_path / "run" / "_waiting_rows"))
+    assert 0 < again.count() < saved.count() and again.where("pos < 64 OR anomaly_flag = 1").isEmpty()

@@ -9,7 +9,7 @@ so they run over position slices with 14 context rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import KPI_COLUMNS, SeriesLayout
@@ -130,8 +130,13 @@ def _flag_points(points: DataFrame, base: DataFrame, layout: SeriesLayout) -> Da
     df = df.withColumn("_flip", F.coalesce(F.col("_up") != F.lag("_up").over(w), F.lit(False)))
     zc = F.col("z")
 
+    # A run is as long as the way back to the last point outside it; a running maximum finds that point.
+    df = df.withColumn("_row", F.row_number().over(w))
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+
     def all_of(pred: Column, rows: int) -> Column:
-        return count_true(F.coalesce(pred, F.lit(False)), trailing(w, rows)) == rows
+        last_outside = F.max(F.when(~F.coalesce(pred, F.lit(False)), F.col("_row"))).over(so_far)
+        return F.col("_row") - F.coalesce(last_outside, F.lit(0)) >= rows
 
     def at_least(pred: Column, rows: int, k: int) -> Column:
         return count_true(F.coalesce(pred, F.lit(False)), trailing(w, rows)) >= k

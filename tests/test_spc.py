@@ -144,3 +144,13 @@ def test_limits_of_a_series_change_only_its_capability(spark):
     assert found.keys() == shared.keys()
     assert all(r.lsl is None and r.cpk is None and r.ppk is None for r in found.values())
     assert all(found[k].ooc_count == shared[k]["ooc_count"] for k in shared)
+
+
+def test_long_runs_are_found_without_going_back_over_them(spark):
+    points = spark.range(40).selectExpr("'s' scenario_id", "'latency_ms' param", "id timestamp", "id pos", "double(if(id < 20, id, 19)) value")
+    flags = spc.run_rules(points, spc.control_limits(points))
+    found = {r.timestamp: r for r in flags.collect()}
+    # The values rise up to the 20th point: five rises in a row from the sixth on.
+    assert [t for t, r in sorted(found.items()) if r.rule3_six_monotone] == list(range(5, 20))
+    plan = flags._jdf.queryExecution().optimizedPlan().toString()
+    assert not any(f"-{rows - 1}, currentrow" in plan for rows in (8, 9, 12, 15))

@@ -9,20 +9,21 @@ text.
 
 Equal runs also agree on the smallest hash among their shorter runs of words.
 Neighbouring runs mostly share it, so a first pass compares these few marks;
-only runs whose mark repeats are then compared themselves.
+only runs whose mark repeats are then compared themselves.  A copy of a whole
+earlier text is told by its marks and needs no comparison of its runs.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from hashlib import blake2b
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellpulse.llm.text import stored
@@ -73,7 +74,7 @@ def word_runs(texts: list[str], length: int) -> tuple[np.ndarray, np.ndarray, np
     return of[inside], place[inside], marks[inside], _joined(hashes, length)[inside]
 
 
-def passages(text: str, places: list[int], length: int) -> list[tuple[int, int]]:
+def passages(text: str, places: Iterable[int], length: int) -> list[tuple[int, int]]:
     """(start, end) in characters of the passages made by the runs of ``length`` words that begin at ``places``."""
     words = list(WORD.finditer(text))
     starts = [word.start() for word in words] + [len(text)]
@@ -117,15 +118,18 @@ def _mark_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
 
 
 def _run_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The runs whose mark is among the repeated ones."""
+    """The runs whose mark is among the repeated ones, once for each text with all their places in order."""
     for batch, texts in _steps(batches):
         of, place, marks, digests = word_runs(texts, length)
         kept = np.flatnonzero(np.isin(marks.view(np.int64), batch.column("marks").flatten().to_numpy()))
-        rows = pa.array(of[kept])
-        columns = [pa.array(place[kept].astype(np.int32)), pa.array(digests[kept].view(np.int64))]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(rows), batch.column("text_hash").take(rows), *columns], ["id", "text_hash", "place", "digest"]
-        )
+        kept = kept[np.lexsort((digests[kept], of[kept]))]
+        new = np.ones(len(kept), dtype=bool)
+        new[1:] = (of[kept[1:]] != of[kept[:-1]]) | (digests[kept[1:]] != digests[kept[:-1]])
+        ends = np.append(np.flatnonzero(new), len(kept)).astype(np.int32)
+        rows = pa.array(of[kept[new]])
+        places = pa.ListArray.from_arrays(pa.array(ends), pa.array(place[kept].astype(np.int32)))
+        columns = [batch.column("id").take(rows), batch.column("text_hash").take(rows), places, pa.array(digests[kept[new]].view(np.int64))]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "places", "digest"])
 
 
 def remove_repeated_passages(documents: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -139,34 +143,40 @@ def remove_repeated_passages(documents: DataFrame, least_words: int = PASSAGE_WO
     rows = documents.select(*keep).withColumn("__hash", F.xxhash64("text"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
     texts = rows.select(F.col("doc_id").alias("id"), F.col("__hash").alias("text_hash"), "text")
-    marks = stored(texts.mapInArrow(partial(_mark_rows, length=least_words), f"id {id_type}, text_hash long, mark long"), "passage_marks")
-    common = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    held = marks.join(common, "mark").groupBy(F.col("id").alias("__id"), "text_hash").agg(F.collect_set("mark").alias("marks"))
-    runs = stored(
-        texts.join(held, "text_hash")
-        .where(F.col("id").eqNullSafe(F.col("__id")))
-        .select("id", "text_hash", "text", "marks")
-        .mapInArrow(partial(_run_rows, length=least_words), f"id {id_type}, text_hash long, place int, digest long"),
-        "passage_runs",
-    )
-    at = F.struct("id", "text_hash", "place")
-    first = runs.groupBy("digest").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    overlaps_first = (
-        F.col("id").eqNullSafe(F.col("first.id"))
-        & (F.col("text_hash") == F.col("first.text_hash"))
-        & (F.col("place") < F.col("first.place") + least_words)
+    same_row = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__hash") == F.col("__text_hash"))
+    row_key = [F.col("id").alias("__id"), F.col("text_hash").alias("__text_hash")]
+
+    # A text names each run once and a mark seldom twice, so none of them has more than a small share of the rows.
+    marks = texts.mapInArrow(partial(_mark_rows, length=least_words), f"id {id_type}, text_hash long, mark long").repartition("mark")
+    first_copy = F.min(F.struct("id")).over(Window.partitionBy("mark", "text_hash"))
+    marks = marks.withColumn("copy", ~F.col("id").eqNullSafe(first_copy["id"]))
+    n_others = F.count(F.when(~F.col("copy"), 1)).over(Window.partitionBy("mark"))
+    repeats = marks.withColumn("n", n_others).where("copy or n > 1").groupBy(*row_key)
+    held = stored(repeats.agg(F.max("copy").alias("copy"), F.collect_set(F.when(~F.col("copy"), F.col("mark"))).alias("marks")), "passage_marks")
+    copies = held.where("copy").select("__id", "__text_hash", F.lit(None).cast("array<int>").alias("__places"))
+
+    runs = (
+        rows.join(held.where("not copy"), same_row)
+        .select(F.col("doc_id").alias("id"), F.col("__hash").alias("text_hash"), "text", "marks")
+        .mapInArrow(partial(_run_rows, length=least_words), f"id {id_type}, text_hash long, places array<int>, digest long")
+        .repartition("digest")
     )
+    first = F.min(F.struct("id", "text_hash", F.get("places", F.lit(0)).alias("place"))).over(Window.partitionBy("digest"))
+    in_first = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    later = F.filter("places", lambda place: place >= F.col("first.place") + least_words)
     repeated = (
-        runs.join(first, "digest")
-        .where(~overlaps_first)
-        .groupBy(F.col("id").alias("__id"), F.col("text_hash").alias("__text_hash"))
+        runs.withColumn("first", first)
+        .select(*row_key, F.explode(F.when(in_first, later).otherwise(F.col("places"))).alias("place"))
+        .groupBy("__id", "__text_hash")
         .agg(F.collect_set("place").alias("__places"))
     )
     spans = "array<struct<start:int,end:int>>"
 
     @F.udf(spans)
     def removed(text, places):
-        return None if text is None else passages(text, places, least_words)
+        if text is None:
+            return None
+        return passages(text, range(len(text.split()) - least_words + 1) if places is None else places, least_words)
 
     edges = F.concat(
         F.array(F.lit(0)), F.flatten(F.transform("__removed", lambda span: F.array(span["start"], span["end"]))), F.array(F.length("text"))
@@ -175,10 +185,9 @@ def remove_repeated_passages(documents: DataFrame, least_words: int = PASSAGE_WO
         F.sequence(F.lit(0), F.size("__removed")),
         lambda i: F.substring(F.col("text"), F.get(F.col("__edges"), 2 * i) + 1, F.get(F.col("__edges"), 2 * i + 1) - F.get(F.col("__edges"), 2 * i)),
     )
-    same_row = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__hash") == F.col("__text_hash"))
     return (
-        rows.join(repeated, same_row, "left")
-        .withColumn("__removed", removed(F.when(F.col("__places").isNotNull(), F.col("text")), "__places"))
+        rows.join(repeated.unionByName(copies), same_row, "left")
+        .withColumn("__removed", removed(F.when(F.col("__text_hash").isNotNull(), F.col("text")), "__places"))
         .withColumn("__edges", edges)
         .select(
             *keep,

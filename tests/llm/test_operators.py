@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -251,6 +252,32 @@ def test_repeated_passages_go_wherever_sentences_begin_and_lines_break(spark):
     assert found[5].split() == ["between"]
 
 
+def test_texts_are_sent_once_to_find_and_remove_passages(spark, tmp_path):
+    pick = random.Random(3)
+    text, other = (" ".join(f"w{pick.randrange(10_000)}" for _ in range(80)) for _ in range(2))
+    rows = [(3, text), (2, text), (2, text), (5, f"{other} {text}"), (7, other), (8, text.upper()), (9, "short copy"), (10, "short copy")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/texts")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = passages.remove_repeated_passages(spark.read.parquet(f"{tmp_path}/texts"))
+        found = sorted((r["doc_id"], r["kept_text"].strip()) for r in result.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == [(2, text), (2, text), (3, ""), (5, other), (7, ""), (8, ""), (9, "short copy"), (10, "short copy")]
+    plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    sent = [line for line in plan.splitlines() if " Exchange hashpartitioning(coalesce(doc_id" in line]
+    assert sorted("ReusedExchange" in line for line in sent) == [False, True]
+
+
+def test_a_text_names_each_of_its_runs_of_words_once():
+    text = "ha ho " * 40
+    marks = passages.word_runs([text], 25)[2].view(np.int64).tolist()
+    batch = pa.RecordBatch.from_pydict({"id": [1], "text_hash": [5], "text": [text], "marks": [marks]})
+    (found,) = passages._run_rows(iter([batch]), 25)
+    assert sorted(found.column("places").to_pylist()) == [list(range(0, 56, 2)), list(range(1, 56, 2))]
+
+
 def test_nearest_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(5).normal(size=(300, 8))
     vectors[10] = vectors[11]
